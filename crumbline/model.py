@@ -9,6 +9,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 BRONZE, SILVER, GOLD = "bronze", "silver", "gold"
+QUALITY_LAYER = "quality"   # quality reports and quarantined rows
 LAYERS = (BRONZE, SILVER, GOLD)
 
 # Columns renamed with a supplier_ or franchise_ prefix so the joins do not clash.
