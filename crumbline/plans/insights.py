@@ -238,3 +238,254 @@ def stratified_transaction_sample(spark, source_dir):
 
 def approx_heavy_customers(spark, source_dir):
     return approx.approx_heavy_customers(_read(spark, source_dir, "sales_transactions"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# What each job of the same name returns, over views named after the source tables, in a
+# DuckDB session with TimeZone 'UTC'.
+_SALES = """sales AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY transactionID ORDER BY cardNumber NULLS FIRST) AS rn
+    FROM sales_transactions WHERE transactionID IS NOT NULL) WHERE rn = 1)"""
+_LOCATED = "located AS (SELECT * FROM sales WHERE franchiseID IS NOT NULL AND dateTime IS NOT NULL)"
+_REV = "round(sum(coalesce(totalprice, 0)), 2)::DOUBLE"
+_CENTS = "sum(coalesce(totalprice, 0) * 100)::BIGINT"
+_PRODUCT_KEY = "coalesce(lower(regexp_replace(trim(regexp_replace(product, '\\s', ' ', 'g')), ' +', ' ', 'g')), 'unknown')"
+
+DAILY_FRANCHISE_SALES_SQL = f"""WITH {_SALES}, {_LOCATED}
+SELECT franchiseID, dateTime::DATE AS sale_date, count(*) AS orders,
+       sum(coalesce(quantity, 0))::BIGINT AS units, {_REV} AS revenue
+FROM located GROUP BY 1, 2"""
+
+WEEKLY_REVENUE_ISO_SQL = f"""WITH {_SALES}
+SELECT isoyear(dateTime)::INT AS iso_year, week(dateTime)::INT AS iso_week, count(*) AS orders,
+       {_REV} AS revenue
+FROM sales WHERE dateTime IS NOT NULL GROUP BY 1, 2"""
+
+HOURLY_SALES_PROFILE_SQL = f"""WITH {_SALES}, h AS (
+  SELECT isodow(dateTime)::INT AS day_of_week, hour(dateTime)::INT AS hour, count(*) AS orders,
+         {_CENTS} AS c
+  FROM sales WHERE dateTime IS NOT NULL GROUP BY 1, 2)
+SELECT day_of_week, hour, orders, c::DOUBLE / 100 AS revenue,
+       (sign(c) * ((2 * abs(c) + orders) // (2 * orders)))::DOUBLE / 100 AS avg_sale
+FROM h"""
+
+FRANCHISE_MONTHLY_GROWTH_SQL = f"""WITH {_SALES}, {_LOCATED}, m AS (
+  SELECT franchiseID, year(dateTime)::INT AS year, month(dateTime)::INT AS month, {_CENTS} AS c
+  FROM located GROUP BY 1, 2, 3)
+SELECT m.franchiseID, m.year, m.month, m.c::DOUBLE / 100 AS revenue, p.c::DOUBLE / 100 AS prev_revenue,
+       CASE WHEN p.c IS NULL OR p.c = 0 THEN NULL ELSE (m.c - p.c)::DOUBLE / p.c END AS growth
+FROM m LEFT JOIN m p ON p.franchiseID = m.franchiseID
+  AND p.year * 12 + p.month = m.year * 12 + m.month - 1"""
+
+FRANCHISE_RUNNING_REVENUE_SQL = f"""WITH {_SALES}, {_LOCATED}, d AS (
+  SELECT franchiseID, dateTime::DATE AS sale_date, {_CENTS} AS c FROM located GROUP BY 1, 2)
+SELECT franchiseID, sale_date, c::DOUBLE / 100 AS day_revenue,
+       (sum(c) OVER (PARTITION BY franchiseID ORDER BY sale_date))::DOUBLE / 100 AS running_revenue
+FROM d"""
+
+ROLLING_7DAY_FRANCHISE_REVENUE_SQL = f"""WITH {_SALES}, {_LOCATED}, d AS (
+  SELECT franchiseID, dateTime::DATE AS day, count(*) AS o, {_CENTS} AS c FROM located GROUP BY 1, 2),
+w AS (SELECT franchiseID, (day - s::INT)::TIMESTAMP AS window_start, o, c
+      FROM d, range(0, 7) r(s))
+SELECT franchiseID, window_start, window_start + INTERVAL 7 DAYS AS window_end,
+       sum(o)::BIGINT AS orders, sum(c)::DOUBLE / 100 AS revenue
+FROM w GROUP BY 1, 2"""
+
+RETURNS_SUMMARY_SQL = f"""WITH {_SALES}, {_LOCATED}
+SELECT franchiseID, year(dateTime)::INT AS year, month(dateTime)::INT AS month, count(*) AS return_lines,
+       (-sum(quantity))::BIGINT AS units_returned, (-sum(coalesce(totalprice, 0)))::DOUBLE AS refund_value
+FROM located WHERE quantity < 0 GROUP BY 1, 2, 3"""
+
+UNIT_PRICE_CHANGES_SQL = f"""WITH {_SALES}, p AS (
+  SELECT franchiseID, {_PRODUCT_KEY} AS product_key, transactionID, dateTime, unitprice,
+         lag(unitprice) OVER (PARTITION BY franchiseID, {_PRODUCT_KEY} ORDER BY dateTime, transactionID) AS prev
+  FROM sales WHERE franchiseID IS NOT NULL AND dateTime IS NOT NULL AND unitprice IS NOT NULL)
+SELECT franchiseID, product_key, transactionID, dateTime AS changed_at, prev::DOUBLE AS old_price,
+       unitprice::DOUBLE AS new_price
+FROM p WHERE prev IS NOT NULL AND prev <> unitprice"""
+
+BACKDATED_SALES_SQL = f"""WITH {_SALES}, p AS (
+  SELECT transactionID, franchiseID, dateTime,
+         max(dateTime) OVER (ORDER BY transactionID ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_max
+  FROM sales WHERE dateTime IS NOT NULL)
+SELECT transactionID, franchiseID, dateTime, prior_max,
+       (epoch_us(prior_max) - epoch_us(dateTime)) / 3600000000.0 AS lag_hours
+FROM p WHERE epoch_us(prior_max) - epoch_us(dateTime) > 24 * 3600000000"""
+
+CUSTOMER_SESSIONS_SQL = f"""WITH {_SALES}, o AS (
+  SELECT *, lag(dateTime) OVER (PARTITION BY customerID ORDER BY dateTime, transactionID) AS prev
+  FROM sales WHERE customerID IS NOT NULL AND dateTime IS NOT NULL),
+n AS (SELECT *, sum(CASE WHEN prev IS NULL OR epoch_us(dateTime) - epoch_us(prev) > 1800000000 THEN 1 ELSE 0 END)
+        OVER (PARTITION BY customerID ORDER BY dateTime, transactionID ROWS UNBOUNDED PRECEDING) AS s FROM o)
+SELECT customerID, min(dateTime) AS session_start, max(dateTime) AS session_end, count(*) AS sales,
+       count(DISTINCT franchiseID) AS franchises, {_REV} AS revenue
+FROM n GROUP BY customerID, s"""
+
+CUSTOMER_RFM_SQL = f"""WITH {_SALES}, a AS (SELECT max(dateTime) AS as_of FROM sales)
+SELECT customerID, max(dateTime) AS last_purchase,
+       floor((epoch_us(any_value(as_of)) - epoch_us(max(dateTime))) / 86400000000)::INT AS recency_days,
+       count(*) AS frequency, {_REV} AS monetary
+FROM sales, a WHERE customerID IS NOT NULL GROUP BY customerID"""
+
+CUSTOMER_COHORT_RETENTION_SQL = f"""WITH {_SALES}, act AS (
+  SELECT DISTINCT customerID, year(dateTime) * 12 + month(dateTime) - 1 AS ym
+  FROM sales WHERE customerID IS NOT NULL AND dateTime IS NOT NULL),
+first AS (SELECT customerID, min(ym) AS cohort FROM act GROUP BY 1),
+size AS (SELECT cohort, count(*) AS cohort_size FROM first GROUP BY 1)
+SELECT (cohort // 12)::INT AS cohort_year, (cohort % 12 + 1)::INT AS cohort_month,
+       (ym - cohort)::INT AS months_since, count(*) AS active_customers, any_value(cohort_size) AS cohort_size
+FROM act JOIN first USING (customerID) JOIN size USING (cohort) GROUP BY cohort, ym"""
+
+REPEAT_CUSTOMER_RATE_SQL = f"""WITH {_SALES}, p AS (
+  SELECT franchiseID, customerID, count(*) AS n FROM sales
+  WHERE customerID IS NOT NULL AND franchiseID IS NOT NULL GROUP BY 1, 2)
+SELECT franchiseID, count(*) AS customers, count_if(n >= 2) AS repeat_customers,
+       count_if(n >= 2) / count(*) AS repeat_rate
+FROM p GROUP BY 1"""
+
+CUSTOMER_HOME_FRANCHISE_SQL = f"""WITH {_SALES}, p AS (
+  SELECT customerID, franchiseID, count(*) AS visits FROM sales
+  WHERE customerID IS NOT NULL AND franchiseID IS NOT NULL GROUP BY 1, 2),
+t AS (SELECT customerID, max(visits) AS best, sum(visits) AS total FROM p GROUP BY 1)
+SELECT customerID, franchiseID, visits, visits / total AS share
+FROM p JOIN t USING (customerID) WHERE visits = best"""
+
+CUSTOMER_EMAIL_DUPLICATES_SQL = """WITH c AS (SELECT DISTINCT * FROM sales_customers WHERE customerID IS NOT NULL),
+e AS (SELECT DISTINCT lower(regexp_replace(email_address, '^\\s+|\\s+$', '', 'g')) AS email_key, customerID FROM c),
+k AS (SELECT * FROM e WHERE email_key IS NOT NULL AND email_key <> '')
+SELECT email_key, list_sort(list(customerID)) AS customer_ids, count(*) AS n_customers
+FROM k GROUP BY 1 HAVING count(*) >= 2"""
+
+FILL_CUSTOMER_GAPS_SQL = """SELECT customerID, first_name, last_name, email_address,
+       coalesce(phone_number, '') AS phone_number, address, coalesce(city, 'Unknown') AS city,
+       coalesce(state, 'Unknown') AS state, country, continent, postal_zip_code::VARCHAR AS postal_zip_code,
+       coalesce(gender, 'Unknown') AS gender
+FROM (SELECT DISTINCT * FROM sales_customers WHERE customerID IS NOT NULL)"""
+
+MASKED_CARD_NUMBERS_SQL = """SELECT transactionID, customerID, franchiseID, dateTime, product, quantity,
+       unitprice::DOUBLE AS unitprice, totalprice::DOUBLE AS totalprice, paymentMethod,
+       lpad((abs(cardNumber) % 10000)::VARCHAR, 4, '0') AS card_last4
+FROM (SELECT DISTINCT * FROM sales_transactions WHERE transactionID IS NOT NULL)"""
+
+NORMALIZED_PRODUCT_REVENUE_SQL = f"""WITH {_SALES}
+SELECT {_PRODUCT_KEY} AS product_key, count(*) AS orders, sum(coalesce(quantity, 0))::BIGINT AS units,
+       {_REV} AS revenue
+FROM sales GROUP BY 1"""
+
+NORMALIZED_PAYMENT_USAGE_SQL = f"""WITH {_SALES}
+SELECT coalesce(lower(regexp_replace(paymentMethod, '\\s', '', 'g')), 'unknown') AS method_key,
+       count(*) AS orders, {_REV} AS revenue
+FROM sales GROUP BY 1"""
+
+PRODUCT_PAYMENT_CUBE_SQL = f"""WITH {_SALES}, s AS (
+  SELECT coalesce(product, 'Unknown') AS product, coalesce(paymentMethod, 'Unknown') AS paymentMethod,
+         totalprice FROM sales)
+SELECT product, paymentMethod, grouping(product) = 1 AS all_products,
+       grouping(paymentMethod) = 1 AS all_methods, count(*) AS orders, {_REV} AS revenue
+FROM s GROUP BY CUBE (product, paymentMethod)"""
+
+PRODUCT_QUARTER_PIVOT_SQL = f"""WITH {_SALES}, q AS (
+  SELECT product, year(dateTime)::INT AS year, quarter(dateTime) AS q, totalprice
+  FROM sales WHERE dateTime IS NOT NULL)
+SELECT product, year,
+       (sum(coalesce(totalprice, 0)) FILTER (WHERE q = 1))::DOUBLE AS q1_revenue,
+       (sum(coalesce(totalprice, 0)) FILTER (WHERE q = 2))::DOUBLE AS q2_revenue,
+       (sum(coalesce(totalprice, 0)) FILTER (WHERE q = 3))::DOUBLE AS q3_revenue,
+       (sum(coalesce(totalprice, 0)) FILTER (WHERE q = 4))::DOUBLE AS q4_revenue
+FROM q GROUP BY 1, 2"""
+
+TOP_PRODUCTS_PER_FRANCHISE_SQL = f"""WITH {_SALES}, p AS (
+  SELECT franchiseID, product, {_CENTS} AS c FROM sales WHERE franchiseID IS NOT NULL GROUP BY 1, 2),
+r AS (SELECT *, rank() OVER (PARTITION BY franchiseID ORDER BY c DESC) AS product_rank FROM p)
+SELECT franchiseID, product, c::DOUBLE / 100 AS revenue, product_rank::INT AS product_rank
+FROM r WHERE product_rank <= 3"""
+
+PRODUCT_REVENUE_SHARE_SQL = f"""WITH {_SALES}, p AS (
+  SELECT franchiseID, product, {_CENTS} AS c FROM sales WHERE franchiseID IS NOT NULL GROUP BY 1, 2)
+SELECT franchiseID, product, c::DOUBLE / 100 AS revenue,
+       CASE WHEN sum(c) OVER (PARTITION BY franchiseID) = 0 THEN NULL
+            ELSE c / sum(c) OVER (PARTITION BY franchiseID) END AS share
+FROM p"""
+
+_ONE_FRANCHISE = """fo AS (SELECT franchiseID, any_value(supplierID) AS supplierID FROM sales_franchises
+       WHERE franchiseID IS NOT NULL GROUP BY 1)"""
+_ONE_SUPPLIER = """so AS (SELECT supplierID, any_value(name) AS supplier_name, any_value(ingredient) AS ingredient
+       FROM sales_suppliers WHERE supplierID IS NOT NULL GROUP BY 1)"""
+
+SUPPLIER_REVENUE_EXPOSURE_SQL = f"""WITH {_SALES}, {_ONE_FRANCHISE}, {_ONE_SUPPLIER},
+named AS (SELECT supplierID, count(DISTINCT franchiseID) AS franchises FROM sales_franchises
+          WHERE franchiseID IS NOT NULL AND supplierID IS NOT NULL GROUP BY 1),
+rev AS (SELECT fo.supplierID, count(*) AS o, {_CENTS} AS c FROM sales JOIN fo USING (franchiseID)
+        WHERE fo.supplierID IS NOT NULL GROUP BY 1)
+SELECT named.supplierID, so.supplier_name, named.franchises, coalesce(rev.o, 0) AS orders,
+       coalesce(rev.c, 0)::DOUBLE / 100 AS revenue
+FROM named LEFT JOIN rev USING (supplierID) LEFT JOIN so USING (supplierID)"""
+
+INGREDIENT_REVENUE_SQL = f"""WITH {_SALES}, {_ONE_FRANCHISE}, {_ONE_SUPPLIER}
+SELECT coalesce(ingredient, 'Unknown') AS ingredient, count(*) AS orders, {_REV} AS revenue
+FROM sales LEFT JOIN fo USING (franchiseID) LEFT JOIN so USING (supplierID) GROUP BY 1"""
+
+NAMESAKE_FRANCHISES_SQL = """WITH f AS (SELECT DISTINCT name, franchiseID FROM sales_franchises
+                                WHERE franchiseID IS NOT NULL AND name IS NOT NULL)
+SELECT name AS franchise_name, list_sort(list(franchiseID)) AS franchise_ids, count(*) AS n_franchises
+FROM f GROUP BY 1 HAVING count(*) >= 2"""
+
+FRANCHISE_REVIEW_LISTS_SQL = """WITH ids AS (SELECT DISTINCT franchiseID FROM sales_franchises WHERE franchiseID IS NOT NULL),
+r AS (SELECT franchiseID, list_sort(list(review) FILTER (WHERE review IS NOT NULL)) AS reviews,
+             count(*) AS review_rows
+      FROM media_customer_reviews WHERE new_id IS NOT NULL AND franchiseID IS NOT NULL GROUP BY 1),
+k AS (SELECT franchiseID, count(*) AS chunk_rows FROM media_gold_reviews_chunked
+      WHERE chunk_id IS NOT NULL AND franchiseID IS NOT NULL GROUP BY 1)
+SELECT ids.franchiseID, coalesce(r.reviews, []) AS reviews, coalesce(r.review_rows, 0) AS review_rows,
+       coalesce(k.chunk_rows, 0) AS chunk_rows
+FROM ids LEFT JOIN r USING (franchiseID) LEFT JOIN k USING (franchiseID)"""
+
+FRANCHISE_REVIEW_SUMMARY_SQL = """WITH ids AS (SELECT DISTINCT franchiseID FROM sales_franchises WHERE franchiseID IS NOT NULL),
+r AS (SELECT franchiseID, count(*) AS review_rows,
+             count_if(regexp_matches(coalesce(review, ''), '\\S')) AS reviews_with_text,
+             min(review_date) AS first_review, max(review_date) AS last_review
+      FROM media_customer_reviews WHERE new_id IS NOT NULL AND franchiseID IS NOT NULL GROUP BY 1),
+k AS (SELECT franchiseID, count(*) AS chunk_rows, count(DISTINCT review_uri) AS documents
+      FROM media_gold_reviews_chunked WHERE chunk_id IS NOT NULL AND franchiseID IS NOT NULL GROUP BY 1)
+SELECT ids.franchiseID, coalesce(review_rows, 0) AS review_rows, coalesce(reviews_with_text, 0) AS reviews_with_text,
+       first_review, last_review, coalesce(chunk_rows, 0) AS chunk_rows, coalesce(documents, 0) AS documents
+FROM ids LEFT JOIN r USING (franchiseID) LEFT JOIN k USING (franchiseID)"""
+
+REVIEW_MONTHLY_VOLUME_SQL = """SELECT franchiseID, year(review_date)::INT AS year, month(review_date)::INT AS month,
+       count(*) AS reviews
+FROM media_customer_reviews
+WHERE new_id IS NOT NULL AND franchiseID IS NOT NULL AND review_date IS NOT NULL GROUP BY 1, 2, 3"""
+
+REVIEW_DOCUMENT_STATS_SQL = """WITH k AS (SELECT DISTINCT * FROM media_gold_reviews_chunked WHERE chunk_id IS NOT NULL)
+SELECT review_uri, min(franchiseID)::BIGINT AS franchiseID, count(DISTINCT chunk_id) AS chunks,
+       coalesce(sum(length(chunked_text)), 0)::BIGINT AS characters, min(review_date) AS gold_review_date
+FROM k GROUP BY 1"""
+
+FRANCHISE_REVIEWS_VS_REVENUE_SQL = f"""WITH {_SALES},
+ids AS (SELECT DISTINCT franchiseID FROM sales_franchises WHERE franchiseID IS NOT NULL),
+s AS (SELECT franchiseID, count(*) AS orders, {_REV} AS revenue FROM sales GROUP BY 1),
+r AS (SELECT franchiseID, count(*) AS review_rows FROM media_customer_reviews
+      WHERE new_id IS NOT NULL GROUP BY 1)
+SELECT ids.franchiseID, coalesce(orders, 0) AS orders, coalesce(revenue, 0.0) AS revenue,
+       coalesce(review_rows, 0) AS review_rows,
+       CASE WHEN coalesce(review_rows, 0) = 0 THEN NULL ELSE coalesce(orders, 0) / review_rows END
+         AS orders_per_review
+FROM ids LEFT JOIN s USING (franchiseID) LEFT JOIN r USING (franchiseID)"""
+
+REVIEW_WORD_FREQUENCY_SQL = """WITH w AS (
+  SELECT franchiseID, unnest(regexp_extract_all(lower(review), '\\p{L}+')) AS word
+  FROM media_customer_reviews WHERE new_id IS NOT NULL AND franchiseID IS NOT NULL AND review IS NOT NULL),
+c AS (SELECT franchiseID, word, count(*) AS occurrences FROM w GROUP BY 1, 2),
+r AS (SELECT *, rank() OVER (PARTITION BY franchiseID ORDER BY occurrences DESC) AS word_rank FROM c)
+SELECT franchiseID, word, occurrences, word_rank::INT AS word_rank FROM r WHERE word_rank <= 10"""
+
+FRANCHISE_SUPPLIER_DISTANCE_SQL = """WITH f AS (
+  SELECT DISTINCT franchiseID, latitude AS flat, longitude AS flon, supplierID FROM sales_franchises
+  WHERE franchiseID IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL),
+s AS (SELECT DISTINCT supplierID, latitude AS slat, longitude AS slon FROM sales_suppliers
+      WHERE supplierID IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL)
+SELECT franchiseID, flat AS franchise_latitude, flon AS franchise_longitude, supplierID,
+       min(2 * 6371.0 * asin(least(1.0, sqrt(pow(sin(radians(slat - flat) / 2), 2)
+           + cos(radians(flat)) * cos(radians(slat)) * pow(sin(radians(slon - flon) / 2), 2))))) AS distance_km
+FROM f JOIN s USING (supplierID) GROUP BY 1, 2, 3, 4"""

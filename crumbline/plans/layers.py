@@ -25,7 +25,7 @@ from crumbline.operators.kpis import gold_kpis
 from crumbline.operators.cleaning import stamp_ingestion
 from crumbline.operators.silver import CLEANERS
 from crumbline.session import use_utc
-from crumbline.sources.files import read_sources
+from crumbline.sources.files import read_source, read_sources
 from crumbline.sources.lakehouse import Lakehouse
 
 log = logging.getLogger(__name__)
@@ -155,3 +155,117 @@ def full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
 def layer_scan(spark: SparkSession, layer: str, table: str) -> DataFrame:
     """Read a stored layer table by name."""
     return Lakehouse(spark).read(layer, table)
+
+
+# ---------------------------------------------------------------- single silver entities
+def _silver_entity(spark: SparkSession, source_dir: str, source: str) -> DataFrame:
+    use_utc(spark)
+    entity = next(e for e in ENTITIES if e.source == source)
+    cleaned = CLEANERS[source](read_source(spark, source_dir, source))
+    return Lakehouse(spark).write(cleaned, SILVER, entity.silver)
+
+
+def silver_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clean the sales feed and store it as ``silver.sales_transactions``."""
+    return _silver_entity(spark, source_dir, "sales_transactions")
+
+
+def silver_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clean customers and store them as ``silver.df_customers``."""
+    return _silver_entity(spark, source_dir, "sales_customers")
+
+
+def silver_suppliers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clean suppliers and store them as ``silver.df_suppliers``."""
+    return _silver_entity(spark, source_dir, "sales_suppliers")
+
+
+def silver_franchises(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clean franchises and store them as ``silver.df_franchises``."""
+    return _silver_entity(spark, source_dir, "sales_franchises")
+
+
+def silver_customer_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clean customer reviews and store them as ``silver.df_customer_reviews``."""
+    return _silver_entity(spark, source_dir, "media_customer_reviews")
+
+
+def silver_review_chunks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clean review chunks and store them as ``silver.df_gold_reviews``."""
+    return _silver_entity(spark, source_dir, "media_gold_reviews_chunked")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# What each job of the same name returns, over views named after the source tables.
+SILVER_CUSTOMERS_SQL = """SELECT * REPLACE (postal_zip_code::VARCHAR AS postal_zip_code)
+FROM (SELECT DISTINCT * FROM sales_customers WHERE customerID IS NOT NULL)"""
+
+SILVER_SUPPLIERS_SQL = """SELECT supplierID, name AS supplier_name, ingredient, continent AS supplier_continent,
+       city AS supplier_city, district AS supplier_district, size AS supplier_size,
+       longitude AS supplier_longitude, latitude AS supplier_latitude,
+       CASE WHEN lower(regexp_replace(approved, '^\\s+|\\s+$', '', 'g')) IN ('y', 'yes', 't', 'true', '1') THEN true
+            WHEN lower(regexp_replace(approved, '^\\s+|\\s+$', '', 'g')) IN ('n', 'no', 'f', 'false', '0') THEN false
+       END AS approved
+FROM (SELECT DISTINCT * FROM sales_suppliers WHERE supplierID IS NOT NULL)"""
+
+SILVER_FRANCHISES_SQL = """SELECT franchiseID, name AS franchise_name, city AS franchise_city,
+       district AS franchise_district, zipcode, country AS franchise_country, size AS franchise_size,
+       longitude AS franchise_longitude, latitude AS franchise_latitude, supplierID
+FROM (SELECT DISTINCT * FROM sales_franchises WHERE franchiseID IS NOT NULL)"""
+
+SILVER_CUSTOMER_REVIEWS_SQL = """SELECT new_id::BIGINT AS new_id, franchiseID, review_date AS customer_review_date, review
+FROM media_customer_reviews WHERE new_id IS NOT NULL"""
+
+SILVER_REVIEW_CHUNKS_SQL = """SELECT chunk_id, franchiseID::BIGINT AS franchiseID, review_date AS gold_review_date,
+       chunked_text, review_uri
+FROM media_gold_reviews_chunked WHERE chunk_id IS NOT NULL"""
+
+_KEYS = (("sales_transactions", "transactionID"), ("sales_customers", "customerID"),
+         ("sales_suppliers", "supplierID"), ("sales_franchises", "franchiseID"),
+         ("media_customer_reviews", "new_id"), ("media_gold_reviews_chunked", "chunk_id"))
+
+BRONZE_INGEST_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS table_name, count(*) AS row_count,
+       count(DISTINCT {k}) + max(CASE WHEN {k} IS NULL THEN 1 ELSE 0 END) AS distinct_keys FROM {t}"""
+    for t, k in _KEYS)
+
+_SILVER_COUNTS = """SELECT 'sales_transactions' AS table_name,
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM sales_transactions WHERE transactionID IS NOT NULL)) AS row_count
+UNION ALL SELECT 'df_customers', (SELECT count(*) FROM (SELECT DISTINCT * FROM sales_customers WHERE customerID IS NOT NULL))
+UNION ALL SELECT 'df_suppliers', (SELECT count(*) FROM (SELECT DISTINCT * FROM sales_suppliers WHERE supplierID IS NOT NULL))
+UNION ALL SELECT 'df_franchises', (SELECT count(*) FROM (SELECT DISTINCT * FROM sales_franchises WHERE franchiseID IS NOT NULL))
+UNION ALL SELECT 'df_customer_reviews', (SELECT count(*) FROM media_customer_reviews WHERE new_id IS NOT NULL)
+UNION ALL SELECT 'df_gold_reviews', (SELECT count(*) FROM media_gold_reviews_chunked WHERE chunk_id IS NOT NULL)
+UNION ALL SELECT 'df_final', (SELECT count(DISTINCT transactionID) FROM sales_transactions)"""
+
+SILVER_LAYER_SQL = _SILVER_COUNTS
+
+_ORDERS = "(SELECT count(DISTINCT transactionID) FROM sales_transactions)"
+_SALES = """sales AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY transactionID
+  ORDER BY cardNumber NULLS FIRST) AS rn FROM sales_transactions WHERE transactionID IS NOT NULL) WHERE rn = 1)"""
+_NAMES = """(SELECT count(DISTINCT coalesce(n.name, 'Unknown')) FROM sales LEFT JOIN
+  (SELECT franchiseID, any_value(name) AS name FROM sales_franchises WHERE franchiseID IS NOT NULL GROUP BY 1) n
+  USING (franchiseID))"""
+_GOLD_COUNTS = f"""SELECT 'total_revenue' AS table_name, 1::BIGINT AS row_count
+UNION ALL SELECT 'franchise_revenue', {_NAMES}
+UNION ALL SELECT 'monthly_revenue', (SELECT count(DISTINCT (year(coalesce(dateTime, TIMESTAMPTZ '1900-01-01 00:00:00+00')),
+    month(coalesce(dateTime, TIMESTAMPTZ '1900-01-01 00:00:00+00')))) FROM sales)
+UNION ALL SELECT 'customer_spending', (SELECT count(DISTINCT coalesce(customerID, 0)) FROM sales)
+UNION ALL SELECT 'payment_method', (SELECT count(DISTINCT coalesce(paymentMethod, 'Unknown')) FROM sales)
+UNION ALL SELECT 'avg_order_value', 1
+UNION ALL SELECT 'product_orders', (SELECT count(DISTINCT coalesce(product, 'Unknown')) FROM sales)
+UNION ALL SELECT 'product_performance', (SELECT count(DISTINCT coalesce(product, 'Unknown')) FROM sales)
+UNION ALL SELECT 'total_orders', 1"""
+
+GOLD_LAYER_SQL = f"WITH {_SALES} {_GOLD_COUNTS}"
+
+FULL_REFRESH_SQL = f"""WITH {_SALES}
+SELECT 'bronze' AS layer, table_name, row_count FROM (
+  SELECT 'sales_transactions' AS table_name, (SELECT count(*) FROM sales_transactions) AS row_count
+  UNION ALL SELECT 'sales_customers', (SELECT count(*) FROM sales_customers)
+  UNION ALL SELECT 'sales_suppliers', (SELECT count(*) FROM sales_suppliers)
+  UNION ALL SELECT 'sales_franchises', (SELECT count(*) FROM sales_franchises)
+  UNION ALL SELECT 'media_customer_reviews', (SELECT count(*) FROM media_customer_reviews)
+  UNION ALL SELECT 'media_gold_reviews_chunked', (SELECT count(*) FROM media_gold_reviews_chunked))
+UNION ALL SELECT 'silver', table_name, row_count FROM ({_SILVER_COUNTS})
+UNION ALL SELECT 'gold', table_name, row_count FROM ({_GOLD_COUNTS})"""

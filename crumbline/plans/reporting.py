@@ -144,3 +144,67 @@ def distinct_sale_times(spark: SparkSession, source_dir: str) -> DataFrame:
 def guarded_avg_order_value_write(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write average order value only over a table of the same schema; else fail and keep it."""
     return avg_order_value(spark, source_dir)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Each constant states what the job of the same name returns, over views named after the
+# source tables, in a DuckDB session with TimeZone 'UTC'. Tests compare the two.
+SALES_CTE = """sales AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY transactionID ORDER BY cardNumber NULLS FIRST) AS rn
+    FROM sales_transactions WHERE transactionID IS NOT NULL) WHERE rn = 1)"""
+FRANCHISE_NAMES_CTE = """names AS (
+  SELECT franchiseID, any_value(name) AS franchise_name
+  FROM sales_franchises WHERE franchiseID IS NOT NULL GROUP BY franchiseID)"""
+SALE_TIME = "coalesce(dateTime, TIMESTAMPTZ '1900-01-01 00:00:00+00')"
+REVENUE = "round(sum(coalesce(totalprice, 0)), 2)::DOUBLE"
+
+TOTAL_REVENUE_SQL = f"WITH {SALES_CTE} SELECT {REVENUE} AS total_revenue FROM sales"
+
+FRANCHISE_REVENUE_SQL = f"""WITH {SALES_CTE}, {FRANCHISE_NAMES_CTE}
+SELECT coalesce(franchise_name, 'Unknown') AS franchise_name, {REVENUE} AS franchise_revenue
+FROM sales LEFT JOIN names USING (franchiseID) GROUP BY 1"""
+
+MONTHLY_REVENUE_SQL = f"""WITH {SALES_CTE}
+SELECT year({SALE_TIME})::INT AS year, month({SALE_TIME})::INT AS month, {REVENUE} AS monthly_revenue
+FROM sales GROUP BY 1, 2"""
+
+CUSTOMER_SPENDING_SQL = f"""WITH {SALES_CTE}
+SELECT coalesce(customerID, 0) AS customerID, {REVENUE} AS total_spent FROM sales GROUP BY 1"""
+
+PAYMENT_METHOD_USAGE_SQL = f"""WITH {SALES_CTE}
+SELECT coalesce(paymentMethod, 'Unknown') AS paymentMethod, count(*)::BIGINT AS usage_count
+FROM sales GROUP BY 1"""
+
+AVG_ORDER_VALUE_SQL = f"""WITH {SALES_CTE}, t AS (
+  SELECT sum(coalesce(totalprice, 0) * 100)::BIGINT AS c, count(*)::BIGINT AS n FROM sales)
+SELECT CASE WHEN n = 0 THEN NULL
+            ELSE (sign(c) * ((2 * abs(c) + n) // (2 * n)))::DOUBLE / 100 END AS avg_order_value
+FROM t"""
+
+PRODUCT_ORDERS_SQL = f"""WITH {SALES_CTE}
+SELECT coalesce(product, 'Unknown') AS product, count(*)::BIGINT AS total_orders FROM sales GROUP BY 1"""
+
+PRODUCT_PERFORMANCE_SQL = f"""WITH {SALES_CTE}
+SELECT coalesce(product, 'Unknown') AS product, sum(coalesce(quantity, 0))::BIGINT AS total_quantity,
+       {REVENUE} AS total_revenue
+FROM sales GROUP BY 1"""
+
+TOTAL_ORDERS_SQL = f"WITH {SALES_CTE} SELECT count(*)::BIGINT AS total_orders FROM sales"
+
+FRANCHISE_REVENUE_RANKED_SQL = f"""WITH r AS ({FRANCHISE_REVENUE_SQL})
+SELECT *, (rank() OVER (ORDER BY franchise_revenue DESC))::INT AS revenue_rank FROM r"""
+
+CUSTOMER_SPEND_RANKED_SQL = f"""WITH r AS ({CUSTOMER_SPENDING_SQL})
+SELECT *, (rank() OVER (ORDER BY total_spent DESC))::INT AS spend_rank FROM r"""
+
+PAYMENT_METHOD_RANKED_SQL = f"""WITH r AS ({PAYMENT_METHOD_USAGE_SQL})
+SELECT *, (rank() OVER (ORDER BY usage_count DESC))::INT AS usage_rank FROM r"""
+
+PREVIEW_SALES_SQL = f"""WITH {SALES_CTE}, {FRANCHISE_NAMES_CTE}
+SELECT transactionID, {SALE_TIME} AS dateTime, coalesce(franchise_name, 'Unknown') AS franchise_name,
+       coalesce(product, 'Unknown') AS product, coalesce(quantity, 0) AS quantity,
+       coalesce(totalprice::DOUBLE, 0.0) AS total_price
+FROM sales LEFT JOIN names USING (franchiseID) ORDER BY transactionID LIMIT 20"""
+
+DISTINCT_SALE_TIMES_SQL = f"WITH {SALES_CTE} SELECT DISTINCT {SALE_TIME} AS dateTime FROM sales"

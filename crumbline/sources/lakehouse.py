@@ -44,7 +44,7 @@ class Lakehouse:
         return f"`{layer}`.`{table}`"
 
     def exists(self, layer: str, table: str) -> bool:
-        return self.spark.catalog.tableExists(table, layer)
+        return self.spark.catalog.tableExists(f"{layer}.{table}")
 
     def read(self, layer: str, table: str) -> DataFrame:
         return self.spark.table(self.name(layer, table))
