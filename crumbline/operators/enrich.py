@@ -149,3 +149,33 @@ REPORTING_COLUMNS = (
 def reporting_view(wide: DataFrame) -> DataFrame:
     """The twenty reporting columns the gold KPIs read."""
     return wide.select(*REPORTING_COLUMNS)
+
+
+# ---------------------------------------------------------------- plain left joins
+# The straightforward joins, kept as operators for small inputs and for checking the
+# compact build: each is a left equi-join on one shared column that appears once. The
+# franchise-reviews-chunks join multiplies rows (R x C per franchise); use it only where
+# that product is known to be small.
+def join_franchise_supplier(franchises: DataFrame, suppliers: DataFrame) -> DataFrame:
+    return franchises.join(suppliers, "supplierID", "left")
+
+
+def join_franchise_reviews(profile: DataFrame, reviews: DataFrame) -> DataFrame:
+    return profile.join(reviews, "franchiseID", "left")
+
+
+def join_franchise_chunks(profile: DataFrame, chunks: DataFrame) -> DataFrame:
+    return profile.join(chunks, "franchiseID", "left")
+
+
+def join_transaction_customer(transactions: DataFrame, customers: DataFrame) -> DataFrame:
+    return transactions.join(customers, "customerID", "left")
+
+
+def join_transaction_franchise(sales: DataFrame, profile: DataFrame) -> DataFrame:
+    return sales.join(profile, "franchiseID", "left")
+
+
+def collect_per_key(df: DataFrame, key: str, value: str, out: str) -> DataFrame:
+    """Per key: all non-null ``value`` entries of its rows (with repeats), one row per key."""
+    return df.groupBy(key).agg(F.collect_list(value).alias(out))
