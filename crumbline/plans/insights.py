@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from crumbline.functions.columns import card_last4
 from crumbline.functions.fill import fill_nulls
 from crumbline.operators import analytics as A
-from crumbline.operators import approx, identity, reviews
+from crumbline.operators import approx, identity, models, reviews
 from crumbline.operators.cleaning import one_row_per_key
 from crumbline.model import SALE_COLUMNS
 from crumbline.operators.sales import one_sale_per_id
@@ -489,3 +489,25 @@ SELECT franchiseID, flat AS franchise_latitude, flon AS franchise_longitude, sup
        min(2 * 6371.0 * asin(least(1.0, sqrt(pow(sin(radians(slat - flat) / 2), 2)
            + cos(radians(flat)) * cos(radians(slat)) * pow(sin(radians(slon - flon) / 2), 2))))) AS distance_km
 FROM f JOIN s USING (supplierID) GROUP BY 1, 2, 3, 4"""
+
+
+# ---------------------------------------------------------------- models
+def customer_kmeans_segments(spark, source_dir):
+    return models.customer_kmeans_segments(sales(spark, source_dir, ["customerID", "dateTime", "totalprice"]))
+
+
+def daily_demand_forecast(spark, source_dir):
+    return models.daily_demand_forecast(sales(spark, source_dir, ["franchiseID", "dateTime", "product", "quantity"]))
+
+
+def customer_churn_scores(spark, source_dir):
+    return models.customer_churn_scores(sales(spark, source_dir, ["customerID", "dateTime", "totalprice"]),
+                                        silver_customers(_read(spark, source_dir, "sales_customers")))
+
+
+def product_recommendations(spark, source_dir):
+    return models.product_recommendations(sales(spark, source_dir, ["customerID", "product"]))
+
+
+def review_topic_clusters(spark, source_dir):
+    return models.review_topic_clusters(_reviews(spark, source_dir), _chunks(spark, source_dir))
