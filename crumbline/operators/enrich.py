@@ -38,10 +38,10 @@ def franchise_supplier_rows(franchises: DataFrame, suppliers: DataFrame) -> Data
 
 
 def review_lists(reviews: DataFrame) -> DataFrame:
-    """Per franchise id: the non-null review texts (one entry per row) and the row count."""
+    """Per franchise id: the non-null review texts (one entry per row, sorted) and the row count."""
     return (reviews.where(F.col("franchiseID").isNotNull())
             .groupBy("franchiseID")
-            .agg(F.collect_list("review").alias("review_list"),
+            .agg(F.array_sort(F.collect_list("review")).alias("review_list"),
                  F.count(F.lit(1)).alias("review_rows")))
 
 
@@ -73,36 +73,59 @@ def franchise_profile(franchises: DataFrame, suppliers: DataFrame, reviews: Data
             .join(one_chunk, "franchiseID", "left"))
 
 
+def sale_review_parts(transactions: DataFrame, customers: DataFrame, franchises: DataFrame,
+                      suppliers: DataFrame, reviews: DataFrame, chunks: DataFrame) -> DataFrame:
+    """(transactionID, _parts) for sales whose franchise has reviews.
+
+    ``_parts`` lists, per franchise among the sale's rows, the franchise's sorted review list
+    and how often each review repeats. Only these lists travel through the shuffles; the
+    repeated array is built by ``review_array`` where it is needed.
+    """
+    cust_rows = customers.groupBy("customerID").agg(F.count(F.lit(1)).alias("_ncust"))
+    per_franchise = (franchise_supplier_rows(franchises, suppliers)
+                     .join(review_lists(reviews), "franchiseID")
+                     .join(chunk_counts(chunks), "franchiseID", "left")
+                     .select("franchiseID", "review_list",
+                             (F.col("supplier_rows") * F.greatest(F.coalesce("chunk_rows", F.lit(0)), F.lit(1)))
+                             .alias("_per_row")))
+    per_sale = (transactions.where(F.col("transactionID").isNotNull())
+                .select("transactionID", "customerID", "franchiseID")
+                .join(cust_rows, "customerID", "left")
+                .groupBy("transactionID", "franchiseID")
+                .agg(F.sum(F.greatest(F.coalesce("_ncust", F.lit(0)), F.lit(1))).alias("_w")))
+    parts = (per_sale.join(per_franchise, "franchiseID")
+             .select("transactionID", F.struct("franchiseID", "review_list",
+                                               (F.col("_w") * F.col("_per_row")).cast("int").alias("reps"))
+                     .alias("_part")))
+    return parts.groupBy("transactionID").agg(F.collect_list("_part").alias("_parts"))
+
+
+def review_array(parts: str = "_parts", repeat: bool = True):
+    """The sale's ``reviews``: each review of each part repeated ``reps`` times, sorted
+    (a single part is already in order; several parts are merged and sorted). With
+    ``repeat=False`` each review of the franchise is listed once."""
+    p = F.col(parts)
+    built = F.flatten(F.transform(p, lambda part: F.flatten(F.transform(
+        part["review_list"], lambda r: F.array_repeat(r, part["reps"] if repeat else F.lit(1))))))
+    return (F.when(p.isNull(), F.array().cast("array<string>"))
+            .when(F.size(p) == 1, built)
+            .otherwise(F.array_sort(built)))
+
+
 def sale_review_arrays(transactions: DataFrame, customers: DataFrame, franchises: DataFrame,
                        suppliers: DataFrame, reviews: DataFrame, chunks: DataFrame) -> DataFrame:
     """(transactionID, reviews) for sales whose franchise has reviews, with exact repeats."""
-    combos = (transactions.where(F.col("transactionID").isNotNull())
-              .groupBy("transactionID", "customerID", "franchiseID")
-              .agg(F.count(F.lit(1)).alias("_copies")))
-    cust_rows = customers.groupBy("customerID").agg(F.count(F.lit(1)).alias("_ncust"))
-    weights = (franchise_supplier_rows(franchises, suppliers)
-               .join(review_lists(reviews), "franchiseID")
-               .join(chunk_counts(chunks), "franchiseID", "left")
-               .withColumn("_per_row", F.col("supplier_rows")
-                           * F.greatest(F.coalesce("chunk_rows", F.lit(0)), F.lit(1))))
-    per_franchise = (combos.join(cust_rows, "customerID", "left")
-                     .withColumn("_w", F.col("_copies")
-                                 * F.greatest(F.coalesce("_ncust", F.lit(0)), F.lit(1)))
-                     .groupBy("transactionID", "franchiseID")
-                     .agg(F.sum("_w").alias("_w")))
-    repeated = (per_franchise.join(weights.select("franchiseID", "review_list", "_per_row"),
-                                   "franchiseID")
-                .select("transactionID",
-                        F.flatten(F.array_repeat("review_list",
-                                                 (F.col("_w") * F.col("_per_row")).cast("int")))
-                        .alias("_part")))
-    return (repeated.groupBy("transactionID")
-            .agg(F.array_sort(F.flatten(F.collect_list("_part"))).alias("reviews")))
-
-
-def wide_sales_table(entities: dict[str, DataFrame]) -> DataFrame:
+    parts = sale_review_parts(transactions, customers, franchises, suppliers, reviews, chunks)
+    return parts.select("transactionID", review_array().alias("reviews"))
+
+
+def wide_sales_table(entities: dict[str, DataFrame], repeat_reviews: bool = True) -> DataFrame:
     """One enriched row per distinct non-null transactionID, from the six silver entities.
 
+    ``repeat_reviews=False`` lists each review of the franchise once instead of repeating it
+    as the plain joins would; the array then no longer grows with the franchise's chunks,
+    which matters when stores carry many reviews and chunks.
+
     Columns: the sale (prices renamed unit_price/total_price, no cardNumber), the customer,
     the franchise and its supplier, one review and one chunk of the franchise (line feeds
     flattened), ``reviews`` (sorted), every null filled with its type's default, then
@@ -119,21 +142,19 @@ def wide_sales_table(entities: dict[str, DataFrame]) -> DataFrame:
     sales = one_sale_per_id(txn, sale_cols)
     cust_one = one_row_per_key(cust, "customerID")
     profile = franchise_profile(fr, sup, rv, ch)
-    arrays = sale_review_arrays(txn, cust, fr, sup, rv, ch)
+    parts = sale_review_parts(txn, cust, fr, sup, rv, ch)
 
-    joined = (sales.join(cust_one, "customerID", "left")
-              .join(profile, "franchiseID", "left")
-              .join(arrays, "transactionID", "left"))
+    joined = (sales.join(parts, "transactionID", "left")
+              .join(cust_one, "customerID", "left")
+              .join(profile, "franchiseID", "left"))
     order = (["transactionID"] + sale_cols
              + [c for c in cust_one.columns if c != "customerID"]
-             + [c for c in profile.columns if c != "franchiseID"]
-             + ["reviews"])
+             + [c for c in profile.columns if c != "franchiseID"])
     order = [c for c in order if c not in WIDE_DROPPED]
-    wide = joined.select(*order)
+    wide = joined.select(*order, review_array(repeat=repeat_reviews).alias("reviews"))
     wide = wide.withColumnsRenamed({k: v for k, v in WIDE_RENAMES.items() if k in wide.columns})
     texts = {c: flatten_newlines(c) for c in ("review", "chunked_text") if c in wide.columns}
     wide = wide.withColumns(texts)
-    wide = wide.withColumn("reviews", F.coalesce("reviews", F.array().cast("array<string>")))
     wide = auto_fill_nulls(wide)
     return wide.withColumns(calendar_parts("dateTime"))
 

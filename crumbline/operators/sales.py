@@ -44,10 +44,11 @@ def one_sale_per_id(txn: DataFrame, keep: Iterable[str]) -> DataFrame:
     map-side, so an id repeated many times costs one row per partition.
     """
     keep = [c for c in keep if c != "transactionID"]
-    picked = (txn.where(F.col("transactionID").isNotNull())
-              .groupBy("transactionID")
-              .agg(F.min_by(F.struct(*keep), sale_digest(txn)).alias("_s")))
-    return picked.select("transactionID", *[F.col("_s")[c].alias(c) for c in keep])
+    digest = sale_digest(txn)
+    rows = txn.where(F.col("transactionID").isNotNull()).withColumn("_digest", digest)
+    # One min_by per column over the same digest picks every column from the same row;
+    # with fixed-width columns this stays a hash aggregate.
+    return rows.groupBy("transactionID").agg(*[F.min_by(c, "_digest").alias(c) for c in keep])
 
 
 def sales_view(txn: DataFrame, columns: Iterable[str],
