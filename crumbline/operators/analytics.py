@@ -111,7 +111,7 @@ def unit_price_changes(sales: DataFrame) -> DataFrame:
                         & F.col("unitprice").isNotNull())
             .withColumn("product_key", product_key("product")))
     rows = previous_value(rows, ["franchiseID", "product_key"], ["dateTime", "transactionID"],
-                          F.date_trunc("month", "dateTime"), "unitprice", "old_price")
+                          F.date_trunc("hour", "dateTime"), "unitprice", "old_price")
     return (rows.where(F.col("old_price").isNotNull() & (F.col("old_price") != F.col("unitprice")))
             .select("franchiseID", "product_key", "transactionID", F.col("dateTime").alias("changed_at"),
                     F.col("old_price").cast("double"), F.col("unitprice").cast("double").alias("new_price")))

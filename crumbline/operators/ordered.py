@@ -2,7 +2,7 @@
 
 A window partitioned by a hot key (one franchise or customer holding a large share of the
 sales) sorts that whole key in a single task. These helpers cut each group into chunks
-(a calendar month, a range of ids), run the window inside each chunk, and stitch chunk
+(an hour of sale time, a range of ids), run the window inside each chunk, and stitch chunk
 boundaries from one-row-per-chunk summaries, whose windows are small by construction.
 """
 
@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from crumbline.session import checkpoint_root
+
 
 def previous_value(df: DataFrame, groups: Sequence[str], order: Sequence[str], chunk: Column,
                    value: str, out: str) -> DataFrame:
@@ -36,22 +38,28 @@ def previous_value(df: DataFrame, groups: Sequence[str], order: Sequence[str], c
             .drop("_chunk", "_prev", "_first", "_prev_tail"))
 
 
-def quantile_buckets(df: DataFrame, col: str, buckets: int = 256) -> DataFrame:
-    """Add ``_bucket``: 0.. for ascending ranges of ``col`` cut at approximate quantiles."""
-    fractions = [i / buckets for i in range(1, buckets)]
-    bounds = df.agg(F.percentile_approx(col, fractions, 10000).alias("_b")).scalar()
-    return (df.withColumn("_bounds", bounds)
-            .withColumn("_bucket", F.size(F.filter("_bounds", lambda b: b < F.col(col))))
-            .drop("_bounds"))
+def range_buckets(df: DataFrame, order: Column, buckets: int | None = None) -> DataFrame:
+    """Add ``_bucket``: consecutive ranges of ``order``, numbered from 0 in that order.
+
+    Range partitioning samples the column for boundaries and places each row by binary
+    search, so the number of ranges can grow with the data; it defaults to the session's
+    shuffle partition count. The assignment is checkpointed to the shared checkpoint
+    folder, so every later use (and every recomputation after a lost executor) sees the
+    same buckets; results never depend on where the boundaries fall.
+    """
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartitionByRange(n, order).withColumn("_bucket", F.spark_partition_id()).checkpoint()
 
 
-def prior_max(df: DataFrame, order: str, value: str, out: str, buckets: int = 256) -> DataFrame:
+def prior_max(df: DataFrame, order: str, value: str, out: str, buckets: int | None = None) -> DataFrame:
     """Add ``out``: the largest ``value`` among rows with a strictly smaller ``order``.
 
     The rows are cut into ranges of ``order``; inside a range a running max, across ranges
     the max of all earlier ranges (one row per range).
     """
-    rows = quantile_buckets(df, order, buckets)
+    rows = range_buckets(df, F.col(order).asc(), buckets)
     within = Window.partitionBy("_bucket").orderBy(order).rangeBetween(Window.unboundedPreceding, -1)
     rows = rows.withColumn("_inner", F.max(value).over(within))
     per_bucket = rows.groupBy("_bucket").agg(F.max(value).alias("_bmax"))
@@ -65,12 +73,12 @@ def prior_max(df: DataFrame, order: str, value: str, out: str, buckets: int = 25
 def sessions(df: DataFrame, key: str, ts: str, tiebreak: str, gap_seconds: int) -> DataFrame:
     """Add ``session_no``: per ``key``, a new session when ``ts`` is more than the gap after
     the previous row (a gap of exactly the limit continues the session)."""
-    month = F.date_trunc("month", F.col(ts))
-    rows = previous_value(df, [key], [ts, tiebreak], month, ts, "_prev_ts")
+    hour = F.date_trunc("hour", F.col(ts))
+    rows = previous_value(df, [key], [ts, tiebreak], hour, ts, "_prev_ts")
     rows = rows.withColumn("_start", (F.col("_prev_ts").isNull()
                                       | ((F.unix_micros(ts) - F.unix_micros("_prev_ts"))
                                          > gap_seconds * 1_000_000)).cast("long"))
-    rows = rows.withColumn("_chunk", month)
+    rows = rows.withColumn("_chunk", hour)
     within = (Window.partitionBy(key, "_chunk").orderBy(ts, tiebreak)
               .rowsBetween(Window.unboundedPreceding, 0))
     rows = rows.withColumn("_inner", F.sum("_start").over(within))

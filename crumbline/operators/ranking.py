@@ -3,7 +3,7 @@
 ``rank = 1 + number of rows with a strictly greater value`` (ties share a rank). A window
 without a partition would gather every row in one task. Instead the rows are reduced to
 distinct values with their multiplicity (a hot value becomes one row), the values are cut
-into buckets at approximate quantiles, and each row's rank is the rows in higher buckets
+into consecutive ranges by range partitioning, and each row's rank is the rows in higher buckets
 plus the rows above it inside its own bucket. Only the bucket totals (one row per bucket)
 are ever combined in a single task.
 """
@@ -13,22 +13,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 256
+from crumbline.operators.ordered import range_buckets
 
-
-def rank_desc(df: DataFrame, value: str, rank_col: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def rank_desc(df: DataFrame, value: str, rank_col: str, buckets: int | None = None) -> DataFrame:
     """Add ``rank_col``: 1 + the number of rows whose ``value`` is strictly greater.
 
     Rows with a null value get a null rank.
     """
     values = (df.where(F.col(value).isNotNull())
               .groupBy(value).agg(F.count(F.lit(1)).alias("_n")))
-    fractions = [i / buckets for i in range(1, buckets)]
-    bounds = values.agg(F.percentile_approx(value, fractions, 10000).alias("_b")).scalar()
     # Bucket 0 holds the highest values.
-    values = (values.withColumn("_bounds", bounds)
-              .withColumn("_bucket", F.size(F.filter("_bounds", lambda b: b > F.col(value))))
-              .drop("_bounds"))
+    values = range_buckets(values, F.col(value).desc(), buckets)
     per_bucket = values.groupBy("_bucket").agg(F.sum("_n").alias("_bn"))
     above = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_bucket.select("_bucket",

@@ -45,6 +45,8 @@ def one_sale_per_id(txn: DataFrame, keep: Iterable[str]) -> DataFrame:
     """
     keep = [c for c in keep if c != "transactionID"]
     digest = sale_digest(txn)
+    if not keep:
+        return txn.where(F.col("transactionID").isNotNull()).select("transactionID").distinct()
     rows = txn.where(F.col("transactionID").isNotNull()).withColumn("_digest", digest)
     # One min_by per column over the same digest picks every column from the same row;
     # with fixed-width columns this stays a hash aggregate.

@@ -117,7 +117,7 @@ def stream_silver_transactions(spark: SparkSession, source_dir: str, files_per_b
         stored = _read_batches(spark, paths.output, _SALE_SCHEMA)
         stored = stored.where(F.col("batch") != batch_id).select(*key)
         ids = rows.select("transactionID").distinct()
-        seen = stored.join(F.broadcast(ids), "transactionID", "left_semi")
+        seen = stored.join(ids, "transactionID", "left_semi")
         cond = [rows[c].eqNullSafe(seen[c]) for c in key]
         fresh = rows.join(seen, cond, "left_anti")
         return fresh.withColumn("ingestion_date", F.current_timestamp())

@@ -40,7 +40,7 @@ def test_prior_max_and_sessions_match_pandas(spark):
     pdf = sales.toPandas().sort_values("transactionID")
     pdf["want"] = pdf["dateTime"].cummax().shift(1)
     got = prior_max(sales, "transactionID", "dateTime", "p", buckets=16).toPandas().sort_values("transactionID")
-    assert (got["p"].isna() == pdf["want"].isna()).all()
+    assert (got["p"].isna().values == pdf["want"].isna().values).all()
     assert (got["p"].dropna().values == pdf["want"].dropna().values).all()
 
     rows = sales.where("customerID is not null")
