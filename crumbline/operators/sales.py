@@ -1,9 +1,16 @@
 """Sales: one row per distinct non-null transaction id, as every report counts them.
 
-Exact copies of a sale count once. When one id still has rows that differ, the row with
-the smallest digest of its source values is kept. The digest is computed from the raw
-values (prices as two-decimal amounts), so the raw feed, the silver table and the wide
-table all keep the same survivor and the reports add up to each other.
+Exact copies of a sale count once. When one id still has rows that differ, any one row
+counts; the choice is made by an ordering computed from the rows' values:
+
+* its high bits hash the sale's total (as a two-decimal amount), so every report keeps a
+  row with the same total for a given id and revenue adds up across reports;
+* its low bits hash the columns the report keeps, so the choice is repeatable.
+
+A report therefore reads only its own columns plus the total, and the pick is one
+``min_by`` per kept column over a single long: a hash aggregate with partial aggregation,
+which collapses copies map-side even when one id repeats many times. ``min_by`` keeps the
+first of equal orderings in every column alike, so all kept values come from one row.
 """
 
 from __future__ import annotations
@@ -16,41 +23,41 @@ from pyspark.sql import types as T
 
 from crumbline.functions.columns import calendar_parts, row_digest
 from crumbline.functions.fill import auto_fill_nulls
-from crumbline.model import SALE_COLUMNS
 
 WIDE_RENAMES = {"unitprice": "unit_price", "totalprice": "total_price"}
 _PRICE_TYPES = {"unitprice": T.DecimalType(12, 2), "totalprice": T.DecimalType(14, 2),
                 "unit_price": T.DecimalType(12, 2), "total_price": T.DecimalType(14, 2)}
+_LOW_BITS = (1 << 20) - 1
 
 
-def sale_digest(df: DataFrame) -> Column:
-    """Digest of a sale's source values, the same for raw and silver rows of one sale."""
+def _canonical(df: DataFrame, cols: Iterable[str]) -> list[Column]:
+    """The columns as raw-source values (prices as two-decimal amounts)."""
     types = {f.name: f.dataType for f in df.schema.fields}
-    parts = []
-    for c in SALE_COLUMNS:
-        if c not in types:
-            continue
-        if c in _PRICE_TYPES and types[c] != _PRICE_TYPES[c]:
-            parts.append(F.col(c).cast(_PRICE_TYPES[c]))
+    out = []
+    for c in cols:
+        if c in _PRICE_TYPES and types.get(c) != _PRICE_TYPES[c]:
+            out.append(F.col(c).cast(_PRICE_TYPES[c]))
         else:
-            parts.append(F.col(c))
-    return row_digest(parts)
+            out.append(F.col(c))
+    return out
 
 
-def one_sale_per_id(txn: DataFrame, keep: Iterable[str]) -> DataFrame:
-    """transactionID plus the ``keep`` columns of each sale's surviving row.
+def survivor_order(df: DataFrame, keep: Iterable[str]) -> Column:
+    """Ordering that picks a sale's surviving row: total first, then the kept columns."""
+    total = next(c for c in ("totalprice", "total_price") if c in df.columns)
+    high = row_digest(_canonical(df, [total])).bitwiseAND(F.lit(~_LOW_BITS))
+    low = row_digest(_canonical(df, ["transactionID", *keep])).bitwiseAND(F.lit(_LOW_BITS))
+    return high.bitwiseOR(low)
 
-    Only the kept columns travel through the shuffle; partial aggregation collapses copies
-    map-side, so an id repeated many times costs one row per partition.
-    """
+
+def one_sale_per_id(txn: DataFrame, keep: Iterable[str]) -> DataFrame:
+    """transactionID plus the ``keep`` columns of each sale's surviving row."""
     keep = [c for c in keep if c != "transactionID"]
-    digest = sale_digest(txn)
     if not keep:
         return txn.where(F.col("transactionID").isNotNull()).select("transactionID").distinct()
-    rows = txn.where(F.col("transactionID").isNotNull()).withColumn("_digest", digest)
-    # One min_by per column over the same digest picks every column from the same row;
-    # with fixed-width columns this stays a hash aggregate.
-    return rows.groupBy("transactionID").agg(*[F.min_by(c, "_digest").alias(c) for c in keep])
+    rows = (txn.where(F.col("transactionID").isNotNull())
+            .withColumn("_order", survivor_order(txn, keep)))
+    return rows.groupBy("transactionID").agg(*[F.min_by(c, "_order").alias(c) for c in keep])
 
 
 def sales_view(txn: DataFrame, columns: Iterable[str],
