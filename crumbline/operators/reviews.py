@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from crumbline.functions.columns import has_text, money_sum, row_digest, words
 
@@ -93,23 +96,50 @@ def shingles(tokens: str = "_words", size: int = 3):
         lambda i: F.array_join(F.slice(w, i + 1, size), " ")))
 
 
+_MINHASH_FUNCTIONS = 100
+
+
+def _multipliers(k: int, seed: int = 42):
+    rng = np.random.default_rng(seed)
+    a = rng.integers(1, 2**63, size=k, dtype=np.uint64) | np.uint64(1)
+    b = rng.integers(0, 2**63, size=k, dtype=np.uint64)
+    return a, b
+
+
+_A, _B = _multipliers(_MINHASH_FUNCTIONS)
+
+
+@F.pandas_udf(T.ArrayType(T.LongType()))
+def minhash_signature(shingle_hashes: pd.Series) -> pd.Series:
+    """MinHash signature of each set of 64-bit shingle hashes: for each of the fixed
+    multiply-shift functions (a*x + b, top 32 bits), the minimum over the set."""
+    out = []
+    for hashes in shingle_hashes:
+        x = np.asarray(hashes, dtype=np.int64).view(np.uint64)
+        values = (np.outer(_A, x) + _B[:, None]) >> np.uint64(32)
+        out.append(values.min(axis=1).astype(np.int64))
+    return pd.Series(out)
+
+
 def review_near_duplicates(reviews: DataFrame, bands: int = 20, rows_per_band: int = 5,
                            min_jaccard: float = 0.8) -> DataFrame:
     """Pairs of distinct reviews whose 3-word shingle sets have Jaccard >= ``min_jaccard``.
 
     MinHash with ``bands`` x ``rows_per_band`` hash functions proposes candidates (two
     reviews sharing any band); each candidate's exact Jaccard decides. With 20 x 5 a pair
-    at 0.9 is proposed with probability above 1 - 1e-7.
+    at 0.9 is proposed with probability above 1 - 1e-7. Spark hashes each shingle once; the
+    signature's hash functions run vectorised in numpy, one document at a time.
     """
+    k = bands * rows_per_band
+    if k > _MINHASH_FUNCTIONS:
+        raise ValueError(f"at most {_MINHASH_FUNCTIONS} hash functions")
     one = (reviews.where(F.col("new_id").isNotNull())
            .groupBy("new_id").agg(F.min_by("review", row_digest(["review"])).alias("review")))
     docs = (one.withColumn("_words", words("review"))
             .where(F.size("_words") >= 3)
             .withColumn("_sh", F.array_sort(shingles("_words"))))
-    k = bands * rows_per_band
-    hashes = F.transform(F.sequence(F.lit(1), F.lit(k)),
-                         lambda i: F.array_min(F.transform("_sh", lambda s: F.xxhash64(i, s))))
-    signed = docs.select("new_id", "_sh", hashes.alias("_mh"))
+    signed = docs.select("new_id", "_sh",
+                         minhash_signature(F.transform("_sh", lambda s: F.xxhash64(s))).alias("_mh"))
     keys = signed.select("new_id", F.posexplode(F.transform(
         F.sequence(F.lit(0), F.lit(bands - 1)),
         lambda b: F.xxhash64(F.slice("_mh", b * rows_per_band + 1, rows_per_band)))).alias("_band", "_key"))

@@ -240,7 +240,7 @@ def approx_heavy_customers(spark, source_dir):
     return approx.approx_heavy_customers(_read(spark, source_dir, "sales_transactions"))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected results as DuckDB SQL
 # What each job of the same name returns, over views named after the source tables, in a
 # DuckDB session with TimeZone 'UTC'.
 _SALES = """sales AS (

@@ -195,7 +195,7 @@ def silver_review_chunks(spark: SparkSession, source_dir: str) -> DataFrame:
     return _silver_entity(spark, source_dir, "media_gold_reviews_chunked")
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected results as DuckDB SQL
 # What each job of the same name returns, over views named after the source tables.
 SILVER_CUSTOMERS_SQL = """SELECT * REPLACE (postal_zip_code::VARCHAR AS postal_zip_code)
 FROM (SELECT DISTINCT * FROM sales_customers WHERE customerID IS NOT NULL)"""

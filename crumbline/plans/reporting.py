@@ -146,7 +146,7 @@ def guarded_avg_order_value_write(spark: SparkSession, source_dir: str) -> DataF
     return avg_order_value(spark, source_dir)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected results as DuckDB SQL
 # Each constant states what the job of the same name returns, over views named after the
 # source tables, in a DuckDB session with TimeZone 'UTC'. Tests compare the two.
 SALES_CTE = """sales AS (

@@ -6,8 +6,8 @@ write leaves the previous table in place, a rerun replaces rather than appends,
 reader sees either the old or the new table, never a half-written one. The Parquet format
 is the default; a transactional table format can be chosen with ``fmt``.
 
-Old version folders are kept (they are the previous snapshots); the store removes only
-folders it wrote itself in the same run, when that write fails.
+Old version folders are kept (they are the previous snapshots). A failed write leaves only
+Spark's aborted output in its own new folder, which no table points to.
 """
 
 from __future__ import annotations
@@ -38,6 +38,7 @@ class Lakehouse:
         self.spark = spark
         self.root = root or os.path.join(warehouse_root(spark), "crumbline")
         self.fmt = fmt
+        self._layers: set[str] = set()
 
     # ------------------------------------------------------------ names
     def name(self, layer: str, table: str) -> str:
@@ -50,6 +51,9 @@ class Lakehouse:
         return self.spark.table(self.name(layer, table))
 
     def _ensure_layer(self, layer: str) -> None:
+        if layer in self._layers:
+            return
+        self._layers.add(layer)
         if not self.spark.catalog.databaseExists(layer):
             location = os.path.join(self.root, layer)
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}` LOCATION '{location}'")
@@ -66,22 +70,21 @@ class Lakehouse:
         with other column names or types; the stored table is then left untouched.
         """
         self._ensure_layer(layer)
-        exists = self.exists(layer, table)
-        if keep_schema and exists:
-            stored = self.read(layer, table).schema
-            if not _same_schema(stored, df.schema):
-                raise SchemaMismatch(
-                    f"{layer}.{table} stores {stored.simpleString()}, refusing {df.schema.simpleString()}")
+        stored = self.read(layer, table).schema if self.exists(layer, table) else None
+        if keep_schema and stored is not None and not _same_schema(stored, df.schema):
+            raise SchemaMismatch(
+                f"{layer}.{table} stores {stored.simpleString()}, refusing {df.schema.simpleString()}")
         path = self._new_version_path(layer, table)
         df.write.format(self.fmt).mode("errorifexists").save(path)
-        self._point(layer, table, path, exists)
+        self._point(layer, table, path, stored, df.schema)
         return self.read(layer, table)
 
-    def _point(self, layer: str, table: str, path: str, exists: bool) -> None:
+    def _point(self, layer: str, table: str, path: str, stored: T.StructType | None,
+               written: T.StructType) -> None:
+        """Point the catalog entry at the new folder: in place when the schema is unchanged,
+        otherwise by re-registering the table with the new schema."""
         name = self.name(layer, table)
-        if exists:
-            stored = self.read(layer, table).schema
-            written = self.spark.read.format(self.fmt).load(path).schema
+        if stored is not None:
             if _same_schema(stored, written):
                 self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
                 self.spark.catalog.refreshTable(name)

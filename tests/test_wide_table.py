@@ -10,7 +10,7 @@ from crumbline.operators import enrich
 from crumbline.operators.silver import silver_entities
 from crumbline.sources.files import read_sources
 
-CONTRACT_COLUMNS = [
+WIDE_COLUMNS = [
     "transactionID", "customerID", "franchiseID", "dateTime", "product", "quantity", "unit_price",
     "total_price", "paymentMethod", "ingestion_date", "first_name", "last_name", "email_address",
     "phone_number", "address", "city", "state", "country", "continent", "postal_zip_code", "gender",
@@ -38,7 +38,7 @@ def _fanout_reviews(ents):
 def test_reviews_match_fanout(spark, scale):
     ents = silver_entities(read_sources(spark, data_dir(scale)))
     wide = enrich.wide_sales_table(ents)
-    assert wide.columns == CONTRACT_COLUMNS
+    assert wide.columns == WIDE_COLUMNS
     ours = wide.select("transactionID", "reviews")
     theirs = _fanout_reviews(ents)
     assert ours.count() == theirs.count()
