@@ -6,12 +6,19 @@ or month holding a large share of the sales costs one sketch per partition, not
 
 from __future__ import annotations
 
+import sys
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crumbline.operators.sales import one_sale_per_id
 
+# Python workers receive this module's functions by value, so they need no installed copy
+# of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # HyperLogLog with 2^14 registers: relative standard error about 0.8%, and exact counts
 # for small sets (the sketch keeps the hashed items themselves until it fills up).
 HLL_LG_K = 14

@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from crumbline.functions.columns import has_text, money_sum, row_digest, words
 
+# Python workers receive this module's functions by value, so they need no installed copy
+# of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def franchise_review_lists(franchises: DataFrame, reviews: DataFrame, chunks: DataFrame) -> DataFrame:
     """Per franchise id: its review texts once per review row, and review and chunk row counts."""
