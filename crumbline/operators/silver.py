@@ -11,13 +11,16 @@ from crumbline.operators.cleaning import clean_entity, stamp_ingestion
 
 
 def silver_transactions(raw: DataFrame, at: _dt.datetime | None = None,
-                        lenient_casts: bool = False) -> DataFrame:
+                        lenient_casts: bool = False, drop_card_numbers: bool = False) -> DataFrame:
     """Sales without exact copies or null ids, prices as double, stamped with a load time.
 
     A bronze input keeps its own ``ingestion_date``; a raw input gets one now (or ``at``).
-    Rows sharing an id but differing in any column are all kept.
+    Rows sharing an id but differing in any column are all kept. ``drop_card_numbers``
+    removes card numbers already here (they never reach the wide table either way).
     """
     out = clean_entity(raw, TRANSACTIONS, lenient_casts)
+    if drop_card_numbers:
+        out = out.drop("cardNumber")
     if "ingestion_date" not in out.columns:
         out = stamp_ingestion(out, at)
     return out

@@ -90,7 +90,19 @@ def stream_bronze_transactions(spark: SparkSession, source_dir: str, files_per_b
               .option("checkpointLocation", paths.checkpoint)
               .option("path", paths.output))
     _run(writer)
-    return spark.read.parquet(paths.output)
+    return register_table(spark, "bronze", "sales_transactions_feed", paths.output)
+
+
+def register_table(spark: SparkSession, layer: str, table: str, path: str) -> DataFrame:
+    """Point ``layer.table`` in the catalog at a stream's output folder and return it.
+
+    Readers of a file-sink folder see only files of committed batches.
+    """
+    name = f"`{layer}`.`{table}`"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}`")
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.catalog.createTable(name, path=path, source="parquet")
+    return spark.table(name)
 
 
 # ---------------------------------------------------------------- silver cleaning
@@ -162,7 +174,38 @@ def stream_hourly_franchise_revenue(spark: SparkSession, source_dir: str, latene
 
 def latest_hourly_revenue(spark: SparkSession, path: str) -> DataFrame:
     """The newest row per (franchise, hour) across the batches written so far."""
-    updates = _read_batches(spark, path, _HOURLY_SCHEMA)
+    return latest_window_rows(spark, path, _HOURLY_SCHEMA)
+
+
+# ---------------------------------------------------------------- rolling seven days
+_ROLLING_SCHEMA = "franchiseID bigint, window_start timestamp, window_end timestamp, orders bigint, cents bigint"
+
+
+def stream_rolling_7day_franchise_revenue(spark: SparkSession, source_dir: str, lateness: str = "45 days",
+                                          files_per_batch: int | None = None) -> DataFrame:
+    """Seven-day revenue per franchise in windows starting at every UTC midnight, updated as
+    sales arrive (late sales within ``lateness`` included); the latest row per window wins."""
+    use_utc(spark)
+    paths = FeedPaths(spark, "rolling_7day_franchise_revenue", source_dir)
+    feed = read_feed(spark, source_dir, "sales_transactions", files_per_batch)
+    sales = (feed.where(F.col("transactionID").isNotNull() & F.col("franchiseID").isNotNull()
+                        & F.col("dateTime").isNotNull())
+             .withWatermark("dateTime", lateness)
+             .dropDuplicatesWithinWatermark(["transactionID"]))
+    rolling = (sales.groupBy("franchiseID", F.window("dateTime", "7 days", "1 day").alias("w"))
+               .agg(F.count(F.lit(1)).alias("orders"), sum_cents("totalprice").alias("cents"))
+               .select("franchiseID", F.col("w.start").alias("window_start"),
+                       F.col("w.end").alias("window_end"), "orders", "cents"))
+    writer = (rolling.writeStream.outputMode("update")
+              .foreachBatch(_batch_writer(paths.output, lambda df, _: df))
+              .option("checkpointLocation", paths.checkpoint))
+    _run(writer)
+    return latest_window_rows(spark, paths.output, _ROLLING_SCHEMA)
+
+
+def latest_window_rows(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The newest row per (franchise, window start) across the batches written so far."""
+    updates = _read_batches(spark, path, schema)
     latest = (updates.groupBy("franchiseID", "window_start")
               .agg(F.max_by(F.struct("window_end", "orders", "cents"), "batch").alias("_v")))
     return latest.select("franchiseID", "window_start", "_v.window_end", "_v.orders",

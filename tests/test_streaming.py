@@ -81,3 +81,10 @@ def test_hourly_revenue_matches_batch(spark):
                  F.round(F.sum(F.coalesce("totalprice", F.lit(0))), 2).cast("double").alias("revenue")))
     assert not diff(rows_of_spark(got.select("franchiseID", "window_start", "orders", "revenue")),
                     rows_of_spark(want))
+
+
+def test_rolling_week_stream_matches_batch(spark):
+    src = data_dir("sf0.01")
+    got = feeds.stream_rolling_7day_franchise_revenue(spark, src)
+    want = insights.rolling_7day_franchise_revenue(spark, src)
+    assert not diff(rows_of_spark(got), rows_of_spark(want))
