@@ -97,3 +97,16 @@ def clean_entity(df: DataFrame, entity: Entity, lenient_casts: bool = False) ->
     if entity.prefix:
         out = prefix_columns(out, entity.prefix)
     return out
+
+
+def lookup(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """Left join on one key where rows with a null key bypass the join.
+
+    A null key never matches, and in a shuffled join all null keys hash to one task; a
+    feed where a large share of rows has no customer would load that task alone. The
+    null-key rows are instead passed through beside the join (the shared input is
+    computed once and reused by both branches).
+    """
+    matched = left.where(F.col(key).isNotNull()).join(right, key, "left")
+    passed = left.where(F.col(key).isNull())
+    return matched.unionByName(passed, allowMissingColumns=True)

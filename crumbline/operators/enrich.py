@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from crumbline.functions.columns import calendar_parts, flatten_newlines, row_digest
 from crumbline.functions.fill import auto_fill_nulls
 from crumbline.model import CHUNKS, CUSTOMERS, FRANCHISES, REVIEWS, SUPPLIERS, TRANSACTIONS
-from crumbline.operators.cleaning import one_row_per_key
+from crumbline.operators.cleaning import lookup, one_row_per_key
 from crumbline.operators.sales import one_sale_per_id
 
 # Columns the wide table never carries.
@@ -144,9 +144,8 @@ def wide_sales_table(entities: dict[str, DataFrame], repeat_reviews: bool = True
     profile = franchise_profile(fr, sup, rv, ch)
     parts = sale_review_parts(txn, cust, fr, sup, rv, ch)
 
-    joined = (sales.join(parts, "transactionID", "left")
-              .join(cust_one, "customerID", "left")
-              .join(profile, "franchiseID", "left"))
+    joined = lookup(lookup(sales.join(parts, "transactionID", "left"), cust_one, "customerID"),
+                    profile, "franchiseID")
     order = (["transactionID"] + sale_cols
              + [c for c in cust_one.columns if c != "customerID"]
              + [c for c in profile.columns if c != "franchiseID"])

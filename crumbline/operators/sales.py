@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 
 from crumbline.functions.columns import calendar_parts, row_digest
 from crumbline.functions.fill import auto_fill_nulls
+from crumbline.operators.cleaning import lookup
 
 WIDE_RENAMES = {"unitprice": "unit_price", "totalprice": "total_price"}
 _PRICE_TYPES = {"unitprice": T.DecimalType(12, 2), "totalprice": T.DecimalType(14, 2),
@@ -85,7 +86,7 @@ def sales_view(txn: DataFrame, columns: Iterable[str],
     out = out.withColumns({c: F.col(c).cast("double") for c in WIDE_RENAMES if c in needed})
     out = out.withColumnsRenamed({k: v for k, v in WIDE_RENAMES.items() if k in needed})
     for table, key in lookups:
-        out = out.join(table, key, "left")
+        out = lookup(out, table, key)
     out = auto_fill_nulls(out)
     if calendar:
         parts = calendar_parts("dateTime")
