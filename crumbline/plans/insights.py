@@ -511,3 +511,15 @@ def product_recommendations(spark, source_dir):
 
 def review_topic_clusters(spark, source_dir):
     return models.review_topic_clusters(_reviews(spark, source_dir), _chunks(spark, source_dir))
+
+PRODUCT_PAIR_AFFINITY_SQL = f"""WITH {_SALES},
+b AS (SELECT DISTINCT customerID, dateTime::DATE AS day, {_PRODUCT_KEY} AS product_key
+      FROM sales WHERE customerID IS NOT NULL AND dateTime IS NOT NULL),
+nb AS (SELECT count(*) AS baskets FROM (SELECT DISTINCT customerID, day FROM b)),
+single AS (SELECT product_key, count(*) AS n FROM b GROUP BY 1),
+pairs AS (SELECT x.product_key AS a, y.product_key AS c, count(*) AS k
+          FROM b x JOIN b y ON x.customerID = y.customerID AND x.day = y.day AND x.product_key < y.product_key
+          GROUP BY 1, 2)
+SELECT a AS product_a, c AS product_b, k AS "both", k / baskets AS support, k / sa.n AS confidence_a_b,
+       k / sc.n AS confidence_b_a, (k / baskets) / ((sa.n / baskets) * (sc.n / baskets)) AS lift
+FROM pairs CROSS JOIN nb JOIN single sa ON sa.product_key = a JOIN single sc ON sc.product_key = c"""
