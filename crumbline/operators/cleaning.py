@@ -76,10 +76,12 @@ def one_row_per_key(df: DataFrame, key: str, digest_cols: Iterable[str] | None =
     """
     others = [c for c in df.columns if c != key]
     digest = row_digest(list(digest_cols) if digest_cols is not None else df.columns)
-    picked = (df.where(F.col(key).isNotNull())
-              .groupBy(key)
-              .agg(F.min_by(F.struct(*others), digest).alias("_row")))
-    return picked.select(key, *[F.col("_row")[c].alias(c) for c in others]).select(*df.columns)
+    rows = df.where(F.col(key).isNotNull()).withColumn("_digest", digest)
+    if not others:
+        return rows.select(key).distinct()
+    # One min_by per column over the same digest takes every column from the same row.
+    picked = rows.groupBy(key).agg(*[F.min_by(c, "_digest").alias(c) for c in others])
+    return picked.select(*df.columns)
 
 
 def clean_entity(df: DataFrame, entity: Entity, lenient_casts: bool = False) -> DataFrame:

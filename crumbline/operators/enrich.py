@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crumbline.functions.columns import calendar_parts, flatten_newlines, row_digest
+from crumbline.functions.columns import calendar_parts, flatten_newlines
 from crumbline.functions.fill import auto_fill_nulls
 from crumbline.model import CHUNKS, CUSTOMERS, FRANCHISES, REVIEWS, SUPPLIERS, TRANSACTIONS
 from crumbline.operators.cleaning import lookup, one_row_per_key
@@ -60,12 +60,8 @@ def franchise_profile(franchises: DataFrame, suppliers: DataFrame, reviews: Data
     sup = one_row_per_key(suppliers, "supplierID")
     rv_cols = [c for c in reviews.columns if c not in ("franchiseID",)]
     ch_cols = [c for c in chunks.columns if c not in ("franchiseID",)]
-    one_review = (reviews.where(F.col("franchiseID").isNotNull()).groupBy("franchiseID")
-                  .agg(F.min_by(F.struct(*rv_cols), row_digest(reviews.columns)).alias("_r"))
-                  .select("franchiseID", *[F.col("_r")[c].alias(c) for c in rv_cols]))
-    one_chunk = (chunks.where(F.col("franchiseID").isNotNull()).groupBy("franchiseID")
-                 .agg(F.min_by(F.struct(*ch_cols), row_digest(chunks.columns)).alias("_c"))
-                 .select("franchiseID", *[F.col("_c")[c].alias(c) for c in ch_cols]))
+    one_review = one_row_per_key(reviews, "franchiseID").select("franchiseID", *rv_cols)
+    one_chunk = one_row_per_key(chunks, "franchiseID").select("franchiseID", *ch_cols)
     return (fr.join(sup, "supplierID", "left")
             .select("franchiseID", *[c for c in fr.columns if c != "franchiseID"],
                     *[c for c in sup.columns if c != "supplierID"])
