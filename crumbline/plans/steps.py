@@ -210,3 +210,20 @@ def silver_entity_counts(spark: SparkSession, source_dir: str) -> DataFrame:
         out = out.unionByName(f)
     return out
 
+
+
+def join_franchise_chunks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The franchise profile the wide table joins: per store its supplier, one review and one
+    chunk. The plain join's reviews x chunks rows per store are never materialised."""
+    ents = silver_entities(read_sources(spark, source_dir))
+    return enrich.franchise_profile(ents["sales_franchises"], ents["sales_suppliers"],
+                                    ents["media_customer_reviews"], ents["media_gold_reviews_chunked"])
+
+
+def collect_per_key(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per sale, its store's reviews repeated as the plain joins would give them, built from
+    per-key counts and one review list per store."""
+    ents = silver_entities(read_sources(spark, source_dir))
+    return enrich.sale_review_arrays(*[ents[k] for k in (
+        "sales_transactions", "sales_customers", "sales_franchises", "sales_suppliers",
+        "media_customer_reviews", "media_gold_reviews_chunked")])
