@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from crumbline.functions.columns import has_text, sum_cents, cents_to_money
 from crumbline.model import SALE_COLUMNS
+from crumbline.operators.analytics import customer_sessions
 from crumbline.session import checkpoint_root, use_utc, warehouse_root
 from crumbline.sources.files import SOURCE_SCHEMAS
 
@@ -212,6 +213,50 @@ def latest_window_rows(spark: SparkSession, path: str, schema: str) -> DataFrame
                          cents_to_money(F.col("_v.cents")).alias("revenue"))
 
 
+# ---------------------------------------------------------------- customer sessions
+_SESSION_SALES = ("transactionID bigint, customerID bigint, franchiseID bigint, dateTime timestamp, "
+                  "totalprice decimal(14,2)")
+_SESSIONS = ("customerID bigint, session_start timestamp, session_end timestamp, sales bigint, "
+             "franchises bigint, revenue double")
+
+
+def stream_customer_sessions(spark: SparkSession, source_dir: str, gap_minutes: int = 30,
+                             files_per_batch: int | None = None) -> DataFrame:
+    """Customer visits kept up to date from the sales stream, late sales included.
+
+    Each batch stores its new sales (one per transaction id, ids already stored skipped)
+    and re-derives the sessions of the customers it touched from their stored sales, so a
+    late sale that joins or splits visits is handled exactly. The result takes each
+    customer's sessions from the latest batch that touched the customer.
+    """
+    use_utc(spark)
+    paths = FeedPaths(spark, "customer_sessions", source_dir)
+    sales_path = os.path.join(paths.output, "sales")
+    sessions_path = os.path.join(paths.output, "sessions")
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        rows = (batch.where(F.col("transactionID").isNotNull() & F.col("customerID").isNotNull()
+                            & F.col("dateTime").isNotNull())
+                .select("transactionID", "customerID", "franchiseID", "dateTime", "totalprice")
+                .dropDuplicates(["transactionID"]))
+        stored = _read_batches(spark, sales_path, _SESSION_SALES).where(F.col("batch") != batch_id)
+        fresh = rows.join(stored.select("transactionID"), "transactionID", "left_anti")
+        fresh.write.mode("overwrite").parquet(os.path.join(sales_path, f"batch={batch_id}"))
+        touched = fresh.select("customerID").distinct()
+        history = (_read_batches(spark, sales_path, _SESSION_SALES).drop("batch")
+                   .join(touched, "customerID", "left_semi"))
+        (customer_sessions(history, gap_minutes).write.mode("overwrite")
+         .parquet(os.path.join(sessions_path, f"batch={batch_id}")))
+
+    feed = read_feed(spark, source_dir, "sales_transactions", files_per_batch)
+    writer = (feed.writeStream.foreachBatch(update)
+              .option("checkpointLocation", paths.checkpoint))
+    _run(writer)
+    sessions = _read_batches(spark, sessions_path, _SESSIONS)
+    latest = sessions.groupBy("customerID").agg(F.max("batch").alias("batch"))
+    return sessions.join(latest, ["customerID", "batch"]).drop("batch")
+
+
 # ---------------------------------------------------------------- review counts
 _REVIEW_SCHEMA = "franchiseID bigint, review_day date, reviews bigint, with_text bigint"
 

@@ -88,3 +88,14 @@ def test_rolling_week_stream_matches_batch(spark):
     got = feeds.stream_rolling_7day_franchise_revenue(spark, src)
     want = insights.rolling_7day_franchise_revenue(spark, src)
     assert not diff(rows_of_spark(got), rows_of_spark(want))
+
+
+def test_session_stream_with_restart_matches_batch(spark, feed_dirs):
+    staged, _ = feed_dirs
+    live = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    _publish(staged, live, 2)
+    feeds.stream_customer_sessions(spark, live, files_per_batch=1)
+    _publish(staged, live, PARTS)
+    got = feeds.stream_customer_sessions(spark, live, files_per_batch=1)
+    want = insights.customer_sessions(spark, data_dir("sf0.01"))
+    assert not diff(rows_of_spark(got), rows_of_spark(want))
