@@ -49,63 +49,78 @@ def _chunks(spark, source_dir):
 
 # ---------------------------------------------------------------- calendar
 def daily_franchise_sales(spark, source_dir):
+    """Orders, units and revenue per franchise and UTC day (sales without franchise or time left out)."""
     return A.daily_franchise_sales(sales(spark, source_dir, ["franchiseID", "dateTime", "quantity", "totalprice"]))
 
 
 def weekly_revenue_iso(spark, source_dir):
+    """Orders and revenue per ISO-8601 week-numbering year and week."""
     return A.weekly_revenue_iso(sales(spark, source_dir, ["dateTime", "totalprice"]))
 
 
 def hourly_sales_profile(spark, source_dir):
+    """Orders, revenue and average sale by ISO weekday (1 = Monday) and hour of day."""
     return A.hourly_sales_profile(sales(spark, source_dir, ["dateTime", "totalprice"]))
 
 
 def franchise_monthly_growth(spark, source_dir):
+    """Monthly revenue per franchise with the previous calendar month's revenue and the growth."""
     return A.franchise_monthly_growth(sales(spark, source_dir, ["franchiseID", "dateTime", "totalprice"]))
 
 
 def franchise_running_revenue(spark, source_dir):
+    """Daily and cumulative revenue per franchise."""
     return A.franchise_running_revenue(sales(spark, source_dir, ["franchiseID", "dateTime", "totalprice"]))
 
 
 def rolling_7day_franchise_revenue(spark, source_dir):
+    """Seven-day revenue per franchise in windows starting at every UTC midnight."""
     return A.rolling_7day_franchise_revenue(sales(spark, source_dir, ["franchiseID", "dateTime", "totalprice"]))
 
 
 def returns_summary(spark, source_dir):
+    """Returned lines, units and refunded value per franchise and month (negative quantities)."""
     return A.returns_summary(sales(spark, source_dir, ["franchiseID", "dateTime", "quantity", "totalprice"]))
 
 
 def unit_price_changes(spark, source_dir):
+    """Each sale whose unit price differs from the previous sale of the product at the franchise."""
     return A.unit_price_changes(sales(spark, source_dir, ["franchiseID", "dateTime", "product", "unitprice"]))
 
 
 def backdated_sales(spark, source_dir):
+    """Sales timed more than a day before the latest sale with a smaller id."""
     return A.backdated_sales(sales(spark, source_dir, ["franchiseID", "dateTime"]))
 
 
 def customer_sessions(spark, source_dir):
+    """Visits per customer: runs of sales at most thirty minutes apart."""
     return A.customer_sessions(sales(spark, source_dir, ["customerID", "franchiseID", "dateTime", "totalprice"]))
 
 
 # ---------------------------------------------------------------- customers
 def customer_rfm(spark, source_dir):
+    """Recency, frequency and monetary value per customer, as of the latest sale."""
     return A.customer_rfm(sales(spark, source_dir, ["customerID", "dateTime", "totalprice"]))
 
 
 def customer_cohort_retention(spark, source_dir):
+    """Active customers per first-purchase month and months since."""
     return A.customer_cohort_retention(sales(spark, source_dir, ["customerID", "dateTime"]))
 
 
 def repeat_customer_rate(spark, source_dir):
+    """Per franchise, the share of its customers who bought there at least twice."""
     return A.repeat_customer_rate(sales(spark, source_dir, ["customerID", "franchiseID"]))
 
 
 def customer_home_franchise(spark, source_dir):
+    """Each customer's most visited franchise (ties kept) and its share of visits."""
     return A.customer_home_franchise(sales(spark, source_dir, ["customerID", "franchiseID"]))
 
 
 def customer_email_duplicates(spark, source_dir):
+    """Customer ids sharing a normalised e-mail address."""
     return identity.customer_email_duplicates(silver_customers(_read(spark, source_dir, "sales_customers")))
 
 
@@ -116,6 +131,7 @@ def fill_customer_gaps(spark, source_dir, values=None):
 
 
 def card_identity_clusters(spark, source_dir):
+    """Customer ids linked, transitively, by shared payment cards."""
     checkpoint_root(spark)
     return identity.card_identity_clusters(_read(spark, source_dir, "sales_transactions"))
 
@@ -130,40 +146,49 @@ def masked_card_numbers(spark, source_dir):
 
 # ---------------------------------------------------------------- products and payments
 def normalized_product_revenue(spark, source_dir):
+    """Orders, units and revenue per product name reconciled across spellings."""
     return A.normalized_product_revenue(sales(spark, source_dir, ["product", "quantity", "totalprice"]))
 
 
 def normalized_payment_usage(spark, source_dir):
+    """Orders and revenue per payment method reconciled across spellings."""
     return A.normalized_payment_usage(sales(spark, source_dir, ["paymentMethod", "totalprice"]))
 
 
 def product_payment_cube(spark, source_dir):
+    """Orders and revenue for every product and payment method combination, with subtotals."""
     return A.product_payment_cube(sales(spark, source_dir, ["product", "paymentMethod", "totalprice"]))
 
 
 def product_quarter_pivot(spark, source_dir):
+    """Revenue per product and year, one column per calendar quarter."""
     return A.product_quarter_pivot(sales(spark, source_dir, ["product", "dateTime", "totalprice"]))
 
 
 def top_products_per_franchise(spark, source_dir):
+    """The three best-selling products by revenue in each franchise, ties kept."""
     return A.top_products_per_franchise(sales(spark, source_dir, ["franchiseID", "product", "totalprice"]))
 
 
 def product_revenue_share(spark, source_dir):
+    """Each product's share of its franchise's revenue."""
     return A.product_revenue_share(sales(spark, source_dir, ["franchiseID", "product", "totalprice"]))
 
 
 def product_pair_affinity(spark, source_dir):
+    """Products bought together by a customer on one day: counts, support, confidence, lift."""
     return A.product_pair_affinity(sales(spark, source_dir, ["customerID", "dateTime", "product"]))
 
 
 def revenue_geo_rollup(spark, source_dir):
+    """Revenue by customer country and state with country subtotals and a grand total."""
     customers = one_row_per_key(silver_customers(_read(spark, source_dir, "sales_customers")), "customerID")
     return A.revenue_geo_rollup(sales(spark, source_dir, ["customerID", "totalprice"]), customers)
 
 
 # ---------------------------------------------------------------- suppliers and franchises
 def supplier_revenue_exposure(spark, source_dir):
+    """Revenue of the franchises each supplier supplies."""
     fr = _franchises(spark, source_dir)
     return A.supplier_revenue_exposure(
         sales(spark, source_dir, ["franchiseID", "totalprice"]),
@@ -172,6 +197,7 @@ def supplier_revenue_exposure(spark, source_dir):
 
 
 def ingredient_revenue(spark, source_dir):
+    """Revenue per main ingredient of the selling franchise's supplier."""
     return A.ingredient_revenue(
         sales(spark, source_dir, ["franchiseID", "totalprice"]),
         one_row_per_key(_franchises(spark, source_dir), "franchiseID"),
@@ -179,64 +205,78 @@ def ingredient_revenue(spark, source_dir):
 
 
 def franchise_supplier_distance(spark, source_dir):
+    """Great-circle distance from each franchise to its main supplier."""
     return A.franchise_supplier_distance(_franchises(spark, source_dir), _suppliers(spark, source_dir))
 
 
 def namesake_franchises(spark, source_dir):
+    """Store names used by more than one franchise id."""
     return A.namesake_franchises(_franchises(spark, source_dir))
 
 
 # ---------------------------------------------------------------- reviews
 def franchise_review_lists(spark, source_dir):
+    """Each franchise's review texts listed once, with review and chunk row counts."""
     return reviews.franchise_review_lists(_franchises(spark, source_dir), _reviews(spark, source_dir),
                                           _chunks(spark, source_dir))
 
 
 def franchise_review_summary(spark, source_dir):
+    """Per franchise: review and chunk volume, text share, first and last review."""
     return reviews.franchise_review_summary(_franchises(spark, source_dir), _reviews(spark, source_dir),
                                             _chunks(spark, source_dir))
 
 
 def review_monthly_volume(spark, source_dir):
+    """Customer reviews per franchise and month."""
     return reviews.review_monthly_volume(_reviews(spark, source_dir))
 
 
 def review_word_frequency(spark, source_dir):
+    """The ten most frequent words of each franchise's reviews, ties kept."""
     return reviews.review_word_frequency(_reviews(spark, source_dir))
 
 
 def review_document_stats(spark, source_dir):
+    """Per curated review document: franchise, chunks and total length."""
     return reviews.review_document_stats(_chunks(spark, source_dir))
 
 
 def franchise_reviews_vs_revenue(spark, source_dir):
+    """Each franchise's orders and revenue against its review volume."""
     return reviews.franchise_reviews_vs_revenue(_franchises(spark, source_dir),
                                                 sales(spark, source_dir, ["franchiseID", "totalprice"]),
                                                 _reviews(spark, source_dir))
 
 
 def review_near_duplicates(spark, source_dir):
+    """Pairs of distinct reviews whose texts are near copies (shingle Jaccard)."""
     return reviews.review_near_duplicates(_reviews(spark, source_dir))
 
 
 # ---------------------------------------------------------------- sketches and samples
 def approx_distinct_customers_per_franchise(spark, source_dir):
+    """Approximate distinct customers per franchise (HLL sketch)."""
     return approx.approx_distinct_customers_per_franchise(_read(spark, source_dir, "sales_transactions"))
 
 
 def approx_monthly_active_customers(spark, source_dir):
+    """Approximate distinct active customers per month (HLL sketch)."""
     return approx.approx_monthly_active_customers(_read(spark, source_dir, "sales_transactions"))
 
 
 def approx_order_value_quantiles(spark, source_dir):
+    """Approximate median, 90th and 99th percentile of sale totals per franchise."""
     return approx.approx_order_value_quantiles(sales(spark, source_dir, ["franchiseID", "totalprice"]))
 
 
 def stratified_transaction_sample(spark, source_dir):
+    """A repeatable one-percent sample of sales, drawn per sale so every franchise is represented."""
     return approx.stratified_sample(_read(spark, source_dir, "sales_transactions"))
 
 
 def approx_heavy_customers(spark, source_dir):
+    """Customers holding at least 0.1% of sales rows, found in one pass."""
     return approx.approx_heavy_customers(_read(spark, source_dir, "sales_transactions"))
 
 
@@ -493,23 +533,28 @@ FROM f JOIN s USING (supplierID) GROUP BY 1, 2, 3, 4"""
 
 # ---------------------------------------------------------------- models
 def customer_kmeans_segments(spark, source_dir):
+    """Customer segments from k-means on recency, frequency and spend."""
     return models.customer_kmeans_segments(sales(spark, source_dir, ["customerID", "dateTime", "totalprice"]))
 
 
 def daily_demand_forecast(spark, source_dir):
+    """Units per franchise and product for each of the next fourteen days."""
     return models.daily_demand_forecast(sales(spark, source_dir, ["franchiseID", "dateTime", "product", "quantity"]))
 
 
 def customer_churn_scores(spark, source_dir):
+    """Each customer's probability of no purchase in the next ninety days."""
     return models.customer_churn_scores(sales(spark, source_dir, ["customerID", "dateTime", "totalprice"]),
                                         silver_customers(_read(spark, source_dir, "sales_customers")))
 
 
 def product_recommendations(spark, source_dir):
+    """Top products per customer from implicit-feedback ALS."""
     return models.product_recommendations(sales(spark, source_dir, ["customerID", "product"]))
 
 
 def review_topic_clusters(spark, source_dir):
+    """Topics of reviews and chunks per franchise, labelled praise, complaint or mixed."""
     return models.review_topic_clusters(_reviews(spark, source_dir), _chunks(spark, source_dir))
 
 PRODUCT_PAIR_AFFINITY_SQL = f"""WITH {_SALES},

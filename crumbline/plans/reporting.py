@@ -69,26 +69,31 @@ def preview_sales(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- gold KPIs
 def total_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue over all sales; stored as gold total_revenue."""
     view = kpi_view(spark, source_dir, ["transactionID", "total_price"])
     return _store(spark, kpis.total_revenue(view), "total_revenue")
 
 
 def franchise_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue per franchise name; stored as gold franchise_revenue."""
     view = kpi_view(spark, source_dir, ["transactionID", "franchise_name", "total_price"])
     return _store(spark, kpis.franchise_revenue(view), "franchise_revenue")
 
 
 def monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue per calendar month of sale; stored as gold monthly_revenue."""
     view = kpi_view(spark, source_dir, ["transactionID", "year", "month", "total_price"])
     return _store(spark, kpis.monthly_revenue(view), "monthly_revenue")
 
 
 def customer_spending(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Spend per customer id; stored as gold customer_spending."""
     view = kpi_view(spark, source_dir, ["transactionID", "customerID", "total_price"])
     return _store(spark, kpis.customer_spending(view), "customer_spending")
 
 
 def payment_method_usage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales per payment method string; stored as gold payment_method."""
     view = kpi_view(spark, source_dir, ["transactionID", "paymentMethod"])
     return _store(spark, kpis.payment_method_usage(view), "payment_method")
 
@@ -100,32 +105,38 @@ def avg_order_value(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def product_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales per product string; stored as gold product_orders."""
     view = kpi_view(spark, source_dir, ["transactionID", "product"])
     return _store(spark, kpis.product_orders(view), "product_orders")
 
 
 def product_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Units and revenue per product string; stored as gold product_performance."""
     view = kpi_view(spark, source_dir, ["transactionID", "product", "quantity", "total_price"])
     return _store(spark, kpis.product_performance(view), "product_performance")
 
 
 def total_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Number of sales; stored as gold total_orders."""
     view = kpi_view(spark, source_dir, ["transactionID"])
     return _store(spark, kpis.total_orders(view), "total_orders")
 
 
 # ---------------------------------------------------------------- ranked and ordered
 def franchise_revenue_ranked(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Franchise revenue with each name's rank (ties share a rank)."""
     view = kpi_view(spark, source_dir, ["transactionID", "franchise_name", "total_price"])
     return kpis.franchise_revenue_ranked(kpis.franchise_revenue(view))
 
 
 def customer_spend_ranked(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer spending with each customer's rank (ties share a rank)."""
     view = kpi_view(spark, source_dir, ["transactionID", "customerID", "total_price"])
     return kpis.customer_spend_ranked(kpis.customer_spending(view))
 
 
 def payment_method_ranked(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Payment usage with each method's rank (ties share a rank)."""
     view = kpi_view(spark, source_dir, ["transactionID", "paymentMethod"])
     return kpis.payment_method_ranked(kpis.payment_method_usage(view))
 

@@ -176,11 +176,13 @@ def join_transaction_franchise(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def customers_by_spend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer spending sorted biggest first, ties by customer id."""
     view = reporting.kpi_view(spark, source_dir, ["transactionID", "customerID", "total_price"])
     return kpis.customers_by_spend(kpis.customer_spending(view))
 
 
 def payments_by_usage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Payment method usage sorted most used first, ties by method."""
     view = reporting.kpi_view(spark, source_dir, ["transactionID", "paymentMethod"])
     return kpis.payments_by_usage(kpis.payment_method_usage(view))
 
