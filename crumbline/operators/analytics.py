@@ -15,6 +15,7 @@ from crumbline.functions.columns import (
     cents_to_money, haversine_km, iso_day_of_week, iso_year, money_avg, money_sum, product_key,
     method_key, sum_cents,
 )
+from crumbline.operators.cleaning import lookup
 from crumbline.operators.ordered import prior_max, previous_value, sessions
 
 UNKNOWN = "Unknown"
@@ -235,7 +236,7 @@ def product_revenue_share(sales: DataFrame) -> DataFrame:
 def revenue_geo_rollup(sales: DataFrame, customers: DataFrame) -> DataFrame:
     """Revenue by customer country and state, with country subtotals and a grand total."""
     geo = customers.select("customerID", "country", "state")
-    rows = (sales.join(geo, "customerID", "left")
+    rows = (lookup(sales, geo, "customerID")
             .select(F.coalesce("country", F.lit(UNKNOWN)).alias("country"),
                     F.coalesce("state", F.lit(UNKNOWN)).alias("state"), "totalprice"))
     agg = rows.rollup("country", "state").agg(F.grouping_id().alias("_g"), *_orders_revenue())
@@ -299,7 +300,7 @@ def ingredient_revenue(sales: DataFrame, franchises_one: DataFrame, suppliers_on
     ingredient = (franchises_one.select("franchiseID", "supplierID")
                   .join(suppliers_one.select("supplierID", "ingredient"), "supplierID", "left")
                   .select("franchiseID", "ingredient"))
-    rows = sales.join(ingredient, "franchiseID", "left")
+    rows = lookup(sales, ingredient, "franchiseID")
     return (rows.groupBy(F.coalesce("ingredient", F.lit(UNKNOWN)).alias("ingredient"))
             .agg(*_orders_revenue()))
 
