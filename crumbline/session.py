@@ -58,11 +58,27 @@ def checkpoint_root(spark: SparkSession) -> str:
     warehouse, and registers that folder so ``DataFrame.checkpoint()`` works.
     """
     sc = spark.sparkContext
-    current = sc._jsc.sc().getCheckpointDir()
-    if current.isDefined():
-        return current.get()
+    current = sc.getCheckpointDir()
+    if current:
+        return current
     root = _conf(spark, "spark.checkpoint.dir")
     if not root:
         root = os.path.join(warehouse_root(spark), "_checkpoints")
     sc.setCheckpointDir(root)
-    return sc._jsc.sc().getCheckpointDir().get()
+    return sc.getCheckpointDir()
+
+
+def stream_checkpoint_root(spark: SparkSession) -> str:
+    """Stable shared folder for streaming checkpoints, the same in every new session.
+
+    ``spark.sql.streaming.checkpointLocation`` when set, else ``streams`` under the
+    configured ``spark.checkpoint.dir`` (not the per-application folder Spark creates in
+    it for lineage checkpoints), else a folder inside the shared warehouse.
+    """
+    location = _conf(spark, "spark.sql.streaming.checkpointLocation")
+    if location:
+        return location
+    root = _conf(spark, "spark.checkpoint.dir")
+    if root:
+        return os.path.join(root, "streams")
+    return os.path.join(warehouse_root(spark), "_checkpoints", "streams")

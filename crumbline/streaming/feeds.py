@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from crumbline.functions.columns import has_text, sum_cents, cents_to_money
 from crumbline.model import SALE_COLUMNS
 from crumbline.operators.analytics import customer_sessions
-from crumbline.session import checkpoint_root, use_utc, warehouse_root
+from crumbline.session import stream_checkpoint_root, use_utc, warehouse_root
 from crumbline.sources.files import SOURCE_SCHEMAS
 
 STREAM_LAYER = "streams"
@@ -41,7 +41,7 @@ class FeedPaths:
 
     def __init__(self, spark: SparkSession, name: str, source_dir: str):
         sid = _stream_id(name, source_dir)
-        self.checkpoint = os.path.join(checkpoint_root(spark), "streams", sid)
+        self.checkpoint = os.path.join(stream_checkpoint_root(spark), sid)
         self.output = os.path.join(warehouse_root(spark), "crumbline", STREAM_LAYER, sid)
 
 
