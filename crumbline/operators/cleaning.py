@@ -101,14 +101,23 @@ def clean_entity(df: DataFrame, entity: Entity, lenient_casts: bool = False) ->
     return out
 
 
+NULL_KEY_SPREAD = 1 << 12
+
+
 def lookup(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """Left join on one key where rows with a null key bypass the join.
+    """Left join on one key, with null keys spread out instead of piling into one task.
 
-    A null key never matches, and in a shuffled join all null keys hash to one task; a
-    feed where a large share of rows has no customer would load that task alone. The
-    null-key rows are instead passed through beside the join (the shared input is
-    computed once and reused by both branches).
+    A null key never matches, but in a shuffled join all null keys hash to the same task;
+    a feed where a large share of rows has no customer would load that task alone. The join
+    runs on (key or a salt, key is null): null-key rows get one of ``NULL_KEY_SPREAD`` salt
+    values drawn from their contents and a flag no right-side row carries, so they spread
+    over tasks and still match nothing. Output: the left columns, then the right ones.
     """
-    matched = left.where(F.col(key).isNotNull()).join(right, key, "left")
-    passed = left.where(F.col(key).isNull())
-    return matched.unionByName(passed, allowMissingColumns=True)
+    key_type = dict(left.dtypes)[key]
+    salt = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in left.columns]), F.lit(NULL_KEY_SPREAD))
+    keyed = left.withColumns({"_jk": F.coalesce(F.col(key), salt.cast(key_type)),
+                              "_jnull": F.col(key).isNull()})
+    other = right.withColumnRenamed(key, "_jk").withColumn("_jnull", F.lit(False))
+    joined = keyed.join(other, ["_jk", "_jnull"], "left")
+    return joined.select(*[F.col(f"`{c}`") for c in left.columns],
+                         *[F.col(f"`{c}`") for c in right.columns if c != key])

@@ -14,7 +14,7 @@ summed over the sale's silver rows. All other columns come from one row per key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crumbline.functions.columns import calendar_parts, flatten_newlines
@@ -69,19 +69,18 @@ def franchise_profile(franchises: DataFrame, suppliers: DataFrame, reviews: Data
             .join(one_chunk, "franchiseID", "left"))
 
 
-def sale_review_parts(transactions: DataFrame, customers: DataFrame, franchises: DataFrame,
-                      suppliers: DataFrame, reviews: DataFrame, chunks: DataFrame) -> DataFrame:
-    """(transactionID, _parts) for sales whose franchise has reviews.
-
-    ``_parts`` lists, per franchise among the sale's rows, the franchise's sorted review list
-    and how often each review repeats. Only these lists travel through the shuffles; the
-    repeated array is built by ``review_array`` where it is needed.
-    """
+def sale_review_weights(transactions: DataFrame, customers: DataFrame, franchises: DataFrame,
+                        suppliers: DataFrame, reviews: DataFrame, chunks: DataFrame) -> DataFrame:
+    """(transactionID, franchiseID, reps) for sales whose franchise has review rows: each
+    review of that franchise appears ``reps`` times in the sale's array. Narrow rows only;
+    the review texts are attached later, once per sale."""
     cust_rows = customers.groupBy("customerID").agg(F.count(F.lit(1)).alias("_ncust"))
+    review_rows = (reviews.where(F.col("franchiseID").isNotNull())
+                   .groupBy("franchiseID").agg(F.count(F.lit(1)).alias("_nrev")))
     per_franchise = (franchise_supplier_rows(franchises, suppliers)
-                     .join(review_lists(reviews), "franchiseID")
+                     .join(review_rows, "franchiseID")
                      .join(chunk_counts(chunks), "franchiseID", "left")
-                     .select("franchiseID", "review_list",
+                     .select("franchiseID",
                              (F.col("supplier_rows") * F.greatest(F.coalesce("chunk_rows", F.lit(0)), F.lit(1)))
                              .alias("_per_row")))
     per_sale = (transactions.where(F.col("transactionID").isNotNull())
@@ -89,30 +88,40 @@ def sale_review_parts(transactions: DataFrame, customers: DataFrame, franchises:
                 .join(cust_rows, "customerID", "left")
                 .groupBy("transactionID", "franchiseID")
                 .agg(F.sum(F.greatest(F.coalesce("_ncust", F.lit(0)), F.lit(1))).alias("_w")))
-    parts = (per_sale.join(per_franchise, "franchiseID")
-             .select("transactionID", F.struct("franchiseID", "review_list",
-                                               (F.col("_w") * F.col("_per_row")).cast("int").alias("reps"))
-                     .alias("_part")))
-    return parts.groupBy("transactionID").agg(F.collect_list("_part").alias("_parts"))
+    return (per_sale.join(per_franchise, "franchiseID")
+            .select("transactionID", "franchiseID", (F.col("_w") * F.col("_per_row")).cast("int").alias("reps")))
 
 
-def review_array(parts: str = "_parts", repeat: bool = True):
-    """The sale's ``reviews``: each review of each part repeated ``reps`` times, sorted
-    (a single part is already in order; several parts are merged and sorted). With
-    ``repeat=False`` each review of the franchise is listed once."""
-    p = F.col(parts)
-    built = F.flatten(F.transform(p, lambda part: F.flatten(F.transform(
-        part["review_list"], lambda r: F.array_repeat(r, part["reps"] if repeat else F.lit(1))))))
-    return (F.when(p.isNull(), F.array().cast("array<string>"))
-            .when(F.size(p) == 1, built)
-            .otherwise(F.array_sort(built)))
+def repeat_each(review_list, reps) -> Column:
+    """Each entry of a (sorted) list repeated ``reps`` times, keeping the order."""
+    return F.flatten(F.transform(review_list, lambda r: F.array_repeat(r, reps)))
 
 
 def sale_review_arrays(transactions: DataFrame, customers: DataFrame, franchises: DataFrame,
-                       suppliers: DataFrame, reviews: DataFrame, chunks: DataFrame) -> DataFrame:
-    """(transactionID, reviews) for sales whose franchise has reviews, with exact repeats."""
-    parts = sale_review_parts(transactions, customers, franchises, suppliers, reviews, chunks)
-    return parts.select("transactionID", review_array().alias("reviews"))
+                       suppliers: DataFrame, reviews: DataFrame, chunks: DataFrame,
+                       repeat: bool = True) -> DataFrame:
+    """(transactionID, reviews) for sales whose franchise has reviews, with exact repeats.
+
+    Sales are grouped on narrow (franchise, reps) pairs; each store's sorted review list is
+    then joined once per sale (null franchises bypass the join). A sale whose copies point
+    to several stores (rare) merges and sorts its parts separately.
+    """
+    weights = sale_review_weights(transactions, customers, franchises, suppliers, reviews, chunks)
+    if not repeat:
+        weights = weights.withColumn("reps", F.lit(1))
+    lists = review_lists(reviews).select(F.col("franchiseID").alias("_f"), "review_list")
+    per_sale = (weights.groupBy("transactionID")
+                .agg(F.count(F.lit(1)).alias("_parts"), F.min("franchiseID").alias("_f"),
+                     F.min("reps").alias("_reps")))
+    single = (lookup(per_sale.where(F.col("_parts") == 1), lists, "_f")
+              .select("transactionID", repeat_each(F.coalesce("review_list", F.array().cast("array<string>")),
+                                                   F.col("_reps")).alias("reviews")))
+    several = (weights.join(per_sale.where(F.col("_parts") > 1).select("transactionID"), "transactionID")
+               .join(lists, F.col("franchiseID") == F.col("_f"))
+               .select("transactionID", repeat_each(F.col("review_list"), F.col("reps")).alias("_part"))
+               .groupBy("transactionID")
+               .agg(F.array_sort(F.flatten(F.collect_list("_part"))).alias("reviews")))
+    return single.unionByName(several)
 
 
 def wide_sales_table(entities: dict[str, DataFrame], repeat_reviews: bool = True) -> DataFrame:
@@ -138,15 +147,15 @@ def wide_sales_table(entities: dict[str, DataFrame], repeat_reviews: bool = True
     sales = one_sale_per_id(txn, sale_cols)
     cust_one = one_row_per_key(cust, "customerID")
     profile = franchise_profile(fr, sup, rv, ch)
-    parts = sale_review_parts(txn, cust, fr, sup, rv, ch)
+    arrays = sale_review_arrays(txn, cust, fr, sup, rv, ch, repeat=repeat_reviews)
 
-    joined = lookup(lookup(sales.join(parts, "transactionID", "left"), cust_one, "customerID"),
+    joined = lookup(lookup(sales.join(arrays, "transactionID", "left"), cust_one, "customerID"),
                     profile, "franchiseID")
     order = (["transactionID"] + sale_cols
              + [c for c in cust_one.columns if c != "customerID"]
              + [c for c in profile.columns if c != "franchiseID"])
     order = [c for c in order if c not in WIDE_DROPPED]
-    wide = joined.select(*order, review_array(repeat=repeat_reviews).alias("reviews"))
+    wide = joined.select(*order, F.coalesce("reviews", F.array().cast("array<string>")).alias("reviews"))
     wide = wide.withColumnsRenamed({k: v for k, v in WIDE_RENAMES.items() if k in wide.columns})
     texts = {c: flatten_newlines(c) for c in ("review", "chunked_text") if c in wide.columns}
     wide = wide.withColumns(texts)

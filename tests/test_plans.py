@@ -7,7 +7,7 @@ import pytest
 
 from conftest import data_dir
 from crumbline.operators import kpis
-from crumbline.operators.enrich import franchise_profile, sale_review_parts, wide_sales_table
+from crumbline.operators.enrich import franchise_profile, sale_review_arrays, wide_sales_table
 from crumbline.operators.silver import silver_entities
 from crumbline.plans import reporting
 from crumbline.sources.files import read_sources
@@ -28,9 +28,9 @@ def test_kpi_scan_reads_only_needed_columns(spark):
 
 def test_wide_table_joins_do_not_fan_out(spark):
     ents = silver_entities(read_sources(spark, data_dir("sf0.01")))
-    parts = sale_review_parts(*[ents[k] for k in ("sales_transactions", "sales_customers", "sales_franchises",
-                                                 "sales_suppliers", "media_customer_reviews",
-                                                 "media_gold_reviews_chunked")])
+    parts = sale_review_arrays(*[ents[k] for k in ("sales_transactions", "sales_customers", "sales_franchises",
+                                                  "sales_suppliers", "media_customer_reviews",
+                                                  "media_gold_reviews_chunked")])
     assert parts.count() == parts.select("transactionID").distinct().count()
     profile = franchise_profile(ents["sales_franchises"], ents["sales_suppliers"],
                                 ents["media_customer_reviews"], ents["media_gold_reviews_chunked"])
