@@ -68,3 +68,16 @@ def test_cleaning_chain(spark):
     one = one_row_per_key(df, "k").collect()
     assert sorted(r.k for r in one) == [1, 2]
     assert math.isnan(next(r.v for r in one if r.k == 2))
+
+
+def test_lookup_spreads_null_keys_but_matches_like_a_left_join(spark):
+    from crumbline.operators.cleaning import NULL_KEY_SPREAD, lookup
+
+    left = spark.createDataFrame([(1, "a"), (None, "b"), (2, "c"), (None, "d"), (7, "e")], "k long, v string")
+    # Right-side keys cover every possible salt value, so a null key could only stay
+    # unmatched through the null flag.
+    right = spark.range(NULL_KEY_SPREAD).select(F.col("id").alias("k"), (F.col("id") * 10).alias("w"))
+    got = sorted(((r.k, r.v, r.w) for r in lookup(left, right, "k").collect()), key=repr)
+    want = sorted(((r.k, r.v, r.w) for r in left.join(right, "k", "left").collect()), key=repr)
+    assert got == want
+    assert lookup(left, right, "k").columns == ["k", "v", "w"]
