@@ -99,3 +99,31 @@ def test_session_stream_with_restart_matches_batch(spark, feed_dirs):
     got = feeds.stream_customer_sessions(spark, live, files_per_batch=1)
     want = insights.customer_sessions(spark, data_dir("sf0.01"))
     assert not diff(rows_of_spark(got), rows_of_spark(want))
+
+
+def test_hourly_revenue_over_ordered_batches_keeps_late_sales(spark):
+    """The feed arrives in id order (ids grow with arrival), four files, one per batch; late
+    sales inside the 45-day lateness still count."""
+    src = data_dir("sf0.01")
+    raw = spark.read.parquet(os.path.join(src, "sales_transactions.parquet"))
+    bounds = raw.where("transactionID is not null").approxQuantile("transactionID", [0.25, 0.5, 0.75], 0.0)
+    live = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    edges = [None, *bounds, None]
+    for p in range(4):
+        cond = F.lit(True)
+        if edges[p] is not None:
+            cond = cond & (F.col("transactionID") > edges[p])
+        if edges[p + 1] is not None:
+            cond = cond & (F.col("transactionID") <= edges[p + 1])
+        part = raw.where(cond | (F.col("transactionID").isNull() & F.lit(p == 0)))
+        part.coalesce(1).write.parquet(os.path.join(live, f"stage{p}"))
+        name = next(f for f in os.listdir(os.path.join(live, f"stage{p}")) if f.endswith(".parquet"))
+        shutil.copy(os.path.join(live, f"stage{p}", name), os.path.join(live, f"sales_transactions.part{p}.parquet"))
+    got = feeds.stream_hourly_franchise_revenue(spark, live, files_per_batch=1)
+    sales = insights.sales(spark, src, ["franchiseID", "dateTime", "totalprice"])
+    want = (sales.where("franchiseID is not null and dateTime is not null")
+            .groupBy("franchiseID", F.date_trunc("hour", "dateTime").alias("window_start"))
+            .agg(F.count(F.lit(1)).alias("orders"),
+                 F.round(F.sum(F.coalesce("totalprice", F.lit(0))), 2).cast("double").alias("revenue")))
+    assert not diff(rows_of_spark(got.select("franchiseID", "window_start", "orders", "revenue")),
+                    rows_of_spark(want))
