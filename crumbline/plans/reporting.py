@@ -219,3 +219,6 @@ SELECT transactionID, {SALE_TIME} AS dateTime, coalesce(franchise_name, 'Unknown
 FROM sales LEFT JOIN names USING (franchiseID) ORDER BY transactionID LIMIT 20"""
 
 DISTINCT_SALE_TIMES_SQL = f"WITH {SALES_CTE} SELECT DISTINCT {SALE_TIME} AS dateTime FROM sales"
+
+FRANCHISES_BY_REVENUE_SQL = f"""{FRANCHISE_REVENUE_SQL}
+ORDER BY franchise_revenue DESC, franchise_name"""
