@@ -229,3 +229,59 @@ def collect_per_key(spark: SparkSession, source_dir: str) -> DataFrame:
     return enrich.sale_review_arrays(*[ents[k] for k in (
         "sales_transactions", "sales_customers", "sales_franchises", "sales_suppliers",
         "media_customer_reviews", "media_gold_reviews_chunked")])
+
+
+# ---------------------------------------------------------------- expected results as DuckDB SQL
+# What each job of the same name returns, over views named after the source tables.
+SOURCE_SCAN_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, count(*) AS row_count, {n} AS columns FROM {t}"
+    for t, n in (("sales_transactions", 10), ("sales_customers", 12), ("sales_suppliers", 10),
+                 ("sales_franchises", 10), ("media_customer_reviews", 4), ("media_gold_reviews_chunked", 5)))
+
+CAST_COLUMNS_STEP_SQL = """SELECT * REPLACE (unitprice::DOUBLE AS unitprice, totalprice::DOUBLE AS totalprice)
+FROM sales_transactions"""
+
+RENAME_COLUMNS_STEP_SQL = """SELECT chunk_id, franchiseID, review_date AS gold_review_date, chunked_text, review_uri
+FROM media_gold_reviews_chunked"""
+
+PREFIX_COLUMNS_STEP_SQL = """SELECT supplierID, name AS supplier_name, ingredient, continent AS supplier_continent,
+       city AS supplier_city, district AS supplier_district, size AS supplier_size,
+       longitude AS supplier_longitude, latitude AS supplier_latitude, approved
+FROM sales_suppliers"""
+
+DROP_COLUMNS_STEP_SQL = "SELECT franchiseID, review_date, chunked_text FROM media_gold_reviews_chunked"
+
+DROP_SENSITIVE_SQL = "SELECT * EXCLUDE (cardNumber) FROM sales_transactions"
+
+DROP_NULLS_STEP_SQL = "SELECT * FROM sales_transactions WHERE transactionID IS NOT NULL"
+
+FILL_NULLS_STEP_SQL = """SELECT * REPLACE (coalesce(product, 'Unknown') AS product,
+                  coalesce(paymentMethod, 'Unknown') AS paymentMethod)
+FROM sales_transactions"""
+
+DEDUPE_ROWS_SQL = "SELECT DISTINCT * FROM sales_transactions"
+
+DISTINCT_KEY_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS table_name, count(*) AS row_count,
+       count(DISTINCT {k}) + max(CASE WHEN {k} IS NULL THEN 1 ELSE 0 END) AS distinct_keys FROM {t}"""
+    for t, k in (("sales_transactions", "transactionID"), ("sales_customers", "customerID"),
+                 ("sales_suppliers", "supplierID"), ("sales_franchises", "franchiseID"),
+                 ("media_customer_reviews", "new_id"), ("media_gold_reviews_chunked", "chunk_id")))
+
+_SALES = """sales AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY transactionID
+  ORDER BY cardNumber NULLS FIRST) AS rn FROM sales_transactions WHERE transactionID IS NOT NULL) WHERE rn = 1)"""
+
+CUSTOMERS_BY_SPEND_SQL = f"""WITH {_SALES}
+SELECT coalesce(customerID, 0) AS customerID, round(sum(coalesce(totalprice, 0)), 2)::DOUBLE AS total_spent
+FROM sales GROUP BY 1"""
+
+PAYMENTS_BY_USAGE_SQL = f"""WITH {_SALES}
+SELECT coalesce(paymentMethod, 'Unknown') AS paymentMethod, count(*)::BIGINT AS usage_count FROM sales GROUP BY 1"""
+
+SILVER_ENTITY_COUNTS_SQL = """SELECT 'sales_transactions' AS table_name,
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM sales_transactions WHERE transactionID IS NOT NULL)) AS row_count
+UNION ALL SELECT 'df_customers', (SELECT count(*) FROM (SELECT DISTINCT * FROM sales_customers WHERE customerID IS NOT NULL))
+UNION ALL SELECT 'df_suppliers', (SELECT count(*) FROM (SELECT DISTINCT * FROM sales_suppliers WHERE supplierID IS NOT NULL))
+UNION ALL SELECT 'df_franchises', (SELECT count(*) FROM (SELECT DISTINCT * FROM sales_franchises WHERE franchiseID IS NOT NULL))
+UNION ALL SELECT 'df_customer_reviews', (SELECT count(*) FROM media_customer_reviews WHERE new_id IS NOT NULL)
+UNION ALL SELECT 'df_gold_reviews', (SELECT count(*) FROM media_gold_reviews_chunked WHERE chunk_id IS NOT NULL)"""
