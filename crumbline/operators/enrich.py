@@ -97,31 +97,48 @@ def repeat_each(review_list, reps) -> Column:
     return F.flatten(F.transform(review_list, lambda r: F.array_repeat(r, reps)))
 
 
-def sale_review_arrays(transactions: DataFrame, customers: DataFrame, franchises: DataFrame,
-                       suppliers: DataFrame, reviews: DataFrame, chunks: DataFrame,
-                       repeat: bool = True) -> DataFrame:
-    """(transactionID, reviews) for sales whose franchise has reviews, with exact repeats.
+def sale_review_parts(transactions: DataFrame, customers: DataFrame, franchises: DataFrame,
+                      suppliers: DataFrame, reviews: DataFrame, chunks: DataFrame,
+                      repeat: bool = True) -> DataFrame:
+    """(transactionID, review_store, review_reps, merged_reviews): what a sale's review array is made of.
 
-    Sales are grouped on narrow (franchise, reps) pairs; each store's sorted review list is
-    then joined once per sale (null franchises bypass the join). A sale whose copies point
-    to several stores (rare) merges and sorts its parts separately.
+    Narrow rows: the array is ``review_store``'s list with each entry ``review_reps`` times.
+    Only sales whose copies point to several stores (rare) carry their merged array itself.
     """
     weights = sale_review_weights(transactions, customers, franchises, suppliers, reviews, chunks)
     if not repeat:
         weights = weights.withColumn("reps", F.lit(1))
-    lists = review_lists(reviews).select(F.col("franchiseID").alias("_f"), "review_list")
     per_sale = (weights.groupBy("transactionID")
-                .agg(F.count(F.lit(1)).alias("_parts"), F.min("franchiseID").alias("_f"),
-                     F.min("reps").alias("_reps")))
-    single = (lookup(per_sale.where(F.col("_parts") == 1), lists, "_f")
-              .select("transactionID", repeat_each(F.coalesce("review_list", F.array().cast("array<string>")),
-                                                   F.col("_reps")).alias("reviews")))
+                .agg(F.count(F.lit(1)).alias("_parts"), F.min("franchiseID").alias("review_store"),
+                     F.min("reps").alias("review_reps")))
+    lists = review_lists(reviews).select(F.col("franchiseID").alias("_f"), "review_list")
     several = (weights.join(per_sale.where(F.col("_parts") > 1).select("transactionID"), "transactionID")
                .join(lists, F.col("franchiseID") == F.col("_f"))
                .select("transactionID", repeat_each(F.col("review_list"), F.col("reps")).alias("_part"))
                .groupBy("transactionID")
-               .agg(F.array_sort(F.flatten(F.collect_list("_part"))).alias("reviews")))
-    return single.unionByName(several)
+               .agg(F.array_sort(F.flatten(F.collect_list("_part"))).alias("merged_reviews")))
+    return per_sale.drop("_parts").join(several, "transactionID", "left")
+
+
+def attach_reviews(sales: DataFrame, reviews: DataFrame) -> DataFrame:
+    """``sales`` with ``reviews`` in place of the parts; the store's list joins last and is expanded in the projection.
+
+    Nothing above this join shuffles, so the long arrays never travel. Without reviews the array is empty.
+    """
+    lists = review_lists(reviews).select(F.col("franchiseID").alias("review_store"), "review_list")
+    array = F.coalesce("merged_reviews", repeat_each(F.col("review_list"), F.col("review_reps")),
+                       F.array().cast("array<string>"))
+    return lookup(sales, lists, "review_store").withColumn("reviews", array).drop(
+        "review_store", "review_reps", "merged_reviews", "review_list")
+
+
+def sale_review_arrays(transactions: DataFrame, customers: DataFrame, franchises: DataFrame,
+                       suppliers: DataFrame, reviews: DataFrame, chunks: DataFrame,
+                       repeat: bool = True) -> DataFrame:
+    """(transactionID, reviews) for every sale, with exact repeats; empty for stores without reviews."""
+    parts = sale_review_parts(transactions, customers, franchises, suppliers, reviews, chunks, repeat)
+    sales = transactions.where(F.col("transactionID").isNotNull()).select("transactionID").distinct()
+    return attach_reviews(sales.join(parts, "transactionID", "left"), reviews)
 
 
 def wide_sales_table(entities: dict[str, DataFrame], repeat_reviews: bool = True) -> DataFrame:
@@ -147,15 +164,15 @@ def wide_sales_table(entities: dict[str, DataFrame], repeat_reviews: bool = True
     sales = one_sale_per_id(txn, sale_cols)
     cust_one = one_row_per_key(cust, "customerID")
     profile = franchise_profile(fr, sup, rv, ch)
-    arrays = sale_review_arrays(txn, cust, fr, sup, rv, ch, repeat=repeat_reviews)
+    parts = sale_review_parts(txn, cust, fr, sup, rv, ch, repeat=repeat_reviews)
 
-    joined = lookup(lookup(sales.join(arrays, "transactionID", "left"), cust_one, "customerID"),
-                    profile, "franchiseID")
+    joined = attach_reviews(lookup(lookup(sales.join(parts, "transactionID", "left"), cust_one, "customerID"),
+                                   profile, "franchiseID"), rv)
     order = (["transactionID"] + sale_cols
              + [c for c in cust_one.columns if c != "customerID"]
              + [c for c in profile.columns if c != "franchiseID"])
     order = [c for c in order if c not in WIDE_DROPPED]
-    wide = joined.select(*order, F.coalesce("reviews", F.array().cast("array<string>")).alias("reviews"))
+    wide = joined.select(*order, "reviews")
     wide = wide.withColumnsRenamed({k: v for k, v in WIDE_RENAMES.items() if k in wide.columns})
     texts = {c: flatten_newlines(c) for c in ("review", "chunked_text") if c in wide.columns}
     wide = wide.withColumns(texts)
