@@ -13,7 +13,6 @@ run them as incremental batch jobs; the same queries run continuously with anoth
 
 from __future__ import annotations
 
-import datetime as _dt
 import hashlib
 import os
 from collections.abc import Callable
@@ -25,6 +24,7 @@ from pyspark.sql import functions as F
 from crumbline.functions.columns import has_text, sum_cents, cents_to_money
 from crumbline.model import SALE_COLUMNS
 from crumbline.operators.analytics import customer_sessions
+from crumbline.operators.ordered import prior_max
 from crumbline.session import stream_checkpoint_root, use_utc, warehouse_root
 from crumbline.sources.files import SOURCE_SCHEMAS
 
@@ -293,21 +293,25 @@ _MONITOR_SCHEMA = ("batch_rows bigint, late_rows bigint, max_event_time timestam
 
 def stream_late_sale_monitor(spark: SparkSession, source_dir: str, lateness_hours: int = 72,
                              files_per_batch: int | None = None) -> DataFrame:
-    """Per batch of the sales feed: rows, rows older than the allowed lateness behind the
-    event-time progress seen before the batch, that progress and the resulting watermark."""
+    """Per batch of the sales feed: rows, late rows, event-time progress and watermark after it.
+
+    A row is late if its sale time lies more than the allowed lateness behind the latest time
+    that arrived before it, in earlier batches or in its own. Sale ids number the arrivals; rows without one are counted, but not as late."""
     use_utc(spark)
     paths = FeedPaths(spark, "late_sale_monitor", source_dir)
 
     def monitor(batch: DataFrame, batch_id: int) -> DataFrame:
         before = _read_batches(spark, paths.output, _MONITOR_SCHEMA).where(F.col("batch") < batch_id)
         progress = before.agg(F.max("max_event_time")).first()[0]
-        mark = progress - _dt.timedelta(hours=lateness_hours) if progress is not None else None
-        mark_col = F.lit(mark).cast("timestamp")
-        return batch.agg(
-            F.count(F.lit(1)).alias("batch_rows"),
-            F.count_if(F.col("dateTime") < mark_col).alias("late_rows"),
-            F.greatest(F.lit(progress).cast("timestamp"), F.max("dateTime")).alias("max_event_time"),
-            F.first(mark_col).alias("watermark"))
+        lateness = F.expr(f"INTERVAL {lateness_hours} HOURS")
+        totals = batch.agg(F.count(F.lit(1)).alias("rows"), F.max("dateTime").alias("latest")).first()
+        numbered = batch.where(F.col("transactionID").isNotNull()).select("transactionID", "dateTime")
+        arrived = prior_max(numbered, "transactionID", "dateTime", "seen")
+        seen = F.greatest("seen", F.lit(progress).cast("timestamp"))
+        latest = F.greatest(F.lit(progress).cast("timestamp"), F.lit(totals["latest"]).cast("timestamp"))
+        return arrived.agg(F.count_if(F.col("dateTime") < seen - lateness).alias("late_rows")).select(
+            F.lit(totals["rows"]).cast("long").alias("batch_rows"), "late_rows", latest.alias("max_event_time"),
+            (latest - lateness).alias("watermark"))
 
     feed = read_feed(spark, source_dir, "sales_transactions", files_per_batch)
     writer = (feed.writeStream.foreachBatch(_batch_writer(paths.output, monitor))
