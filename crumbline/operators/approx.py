@@ -6,19 +6,11 @@ or month holding a large share of the sales costs one sketch per partition, not
 
 from __future__ import annotations
 
-import sys
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crumbline.operators.sales import one_sale_per_id
 
-# Python workers receive this module's functions by value, so they need no installed copy
-# of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 # HyperLogLog with 2^14 registers: relative standard error about 0.8%, and exact counts
 # for small sets (the sketch keeps the hashed items themselves until it fills up).
 HLL_LG_K = 14
@@ -68,49 +60,17 @@ def stratified_sample(txn: DataFrame, fraction: float = 0.01, seed: int = 42) ->
 
 
 # ---------------------------------------------------------------- heavy hitters
-def _misra_gries(capacity: int):
-    """Per-partition frequent-items summary: at most ``capacity`` counters, each an
-    undercount by at most (rows seen) / (capacity + 1); plus the partition's row count."""
-
-    def summarise(batches):
-        counts = pd.Series(dtype="int64")
-        total = 0
-        for pdf in batches:
-            vc = pdf["customerID"].value_counts()
-            total += int(vc.sum())
-            counts = vc if counts.empty else counts.add(vc, fill_value=0)
-            if len(counts) > 4 * capacity:
-                counts = _shrink(counts, capacity)
-        counts = _shrink(counts, capacity).astype("int64")
-        yield pd.DataFrame({"customerID": pd.array(list(counts.index) + [None], dtype="Int64"),
-                            "est": list(counts.values) + [total],
-                            "is_total": [False] * len(counts) + [True]})
-
-    return summarise
-
-
-def _shrink(counts: pd.Series, capacity: int) -> pd.Series:
-    """Subtract the (capacity+1)-th largest count from all and keep the positive ones."""
-    if len(counts) <= capacity:
-        return counts
-    cut = counts.nlargest(capacity + 1).iloc[-1]
-    kept = counts[counts > cut] - cut
-    return kept
-
-
 def approx_heavy_customers(txn: DataFrame, share: float = 0.001, slack: float = 0.0005) -> DataFrame:
     """Customers holding at least ``share`` of the sales rows, in one pass over the rows.
 
-    Each partition keeps a Misra-Gries summary with 1/(slack/2) counters (undercount at most
-    slack/2 of its rows); summing the summaries keeps that bound overall. A customer is
-    reported when its estimate reaches share - slack/2 of all rows, so every customer at
-    ``share`` appears, none under ``share - slack`` does, and estimates are within slack.
+    A frequent-items sketch of m counters overcounts by at most 3.5 / m of the rows, so with
+    8 / ``slack`` counters every customer at ``share`` appears, none under ``share - slack``
+    does, and estimates are within ``slack``.
     """
-    capacity = int(2 / slack)
-    rows = txn.where(F.col("customerID").isNotNull()).select("customerID")
-    summaries = rows.mapInPandas(_misra_gries(capacity),
-                                 "customerID long, est long, is_total boolean")
-    merged = summaries.groupBy("is_total", "customerID").agg(F.sum("est").alias("est"))
-    total = merged.where(F.col("is_total")).agg(F.sum("est")).scalar()
-    return (merged.where(~F.col("is_total") & (F.col("est") >= (share - slack / 2) * total))
-            .select("customerID", F.col("est").cast("long").alias("est_rows")))
+    tracked = int(8 / slack)
+    most = min(int(1 / (share - slack)) + 1, tracked)
+    sketch = (txn.where(F.col("customerID").isNotNull())
+              .agg(F.call_function("approx_top_k", F.col("customerID"), F.lit(most), F.lit(tracked)).alias("top"),
+                   F.count(F.lit(1)).alias("total")))
+    return (sketch.select("total", F.inline("top").alias("customerID", "est_rows"))
+            .where(F.col("est_rows") >= share * F.col("total")).select("customerID", "est_rows"))
