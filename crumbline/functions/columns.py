@@ -56,8 +56,8 @@ def money_sum(c: str | Column) -> Column:
 def half_up_quotient(num: Column, den: Column) -> Column:
     """round_half_up(num / den) for longs, exactly (half away from zero), null if den is 0."""
     a = F.abs(num)
-    q = F.floor((a * 2 + den) / (den * 2)).cast("long")
-    return F.when(den == 0, F.lit(None).cast("long")).otherwise(F.signum(num).cast("long") * q)
+    q = F.call_function("div", a * 2 + den, F.nullif(den * 2, F.lit(0)))
+    return F.signum(num).cast("long") * q
 
 
 def money_avg(cents_total: Column, n: Column) -> Column:
@@ -136,9 +136,11 @@ def has_text(c: str | Column) -> Column:
 
 
 def words(c: str | Column) -> Column:
-    """Array of lower-cased words: maximal runs of Unicode letters."""
-    parts = F.split(F.lower(col_(c)), _NOT_LETTER)
-    return F.filter(parts, lambda w: w != "")
+    """Array of words, lower-cased after splitting: maximal runs of Unicode letters.
+
+    Lower case can turn one letter into a letter and a mark, which would split a word.
+    """
+    return F.transform(F.filter(F.split(col_(c), _NOT_LETTER), lambda w: w != ""), F.lower)
 
 
 def card_last4(c: str | Column = "cardNumber") -> Column:

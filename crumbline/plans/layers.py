@@ -84,7 +84,8 @@ def silver_quality_reports(entities: dict[str, DataFrame], raw: dict[str, DataFr
             entities["media_gold_reviews_chunked"]),
         "price_mismatch_count": quality.price_mismatches(wide),
         "unknown_supplier_count": quality.unknown_suppliers(wide),
-        "null_profile": quality.null_counts_wide(wide),
+        "null_profile": quality.null_profile(raw),
+        "wide_null_profile": quality.null_counts_wide(wide),
     }
 
 

@@ -6,6 +6,7 @@ import math
 
 from pyspark.sql import functions as F
 
+from crumbline.functions import columns
 from crumbline.functions.columns import (
     card_last4, email_key, half_up_quotient, method_key, money_sum, parse_flag, product_key, words,
 )
@@ -81,3 +82,14 @@ def test_lookup_spreads_null_keys_but_matches_like_a_left_join(spark):
     want = sorted(((r.k, r.v, r.w) for r in left.join(right, "k", "left").collect()), key=repr)
     assert got == want
     assert lookup(left, right, "k").columns == ["k", "v", "w"]
+
+
+def test_words_are_split_before_they_are_lower_cased(spark):
+    row = spark.sql("SELECT 'İstanbul, ÇAY' AS t").select(columns.words("t")).first()[0]
+    assert row == ["İstanbul".lower(), "çay"]
+
+
+def test_quotients_of_large_amounts_are_exact(spark):
+    df = spark.sql("SELECT 27021597764222979L AS a, 3L AS b UNION ALL SELECT -5L, 2L UNION ALL SELECT 1L, 0L")
+    got = [r[0] for r in df.select(columns.half_up_quotient(F.col("a"), F.col("b"))).collect()]
+    assert got == [9007199254740993, -3, None]
