@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from crumbline.llm.hashing import LETTERS, LOWER, KeyTable, text_chunks
-from crumbline.llm.tables import id_remainder, read_table
+from crumbline.llm.tables import broadcast_if_small, id_remainder, read_table, stored
 
 UNDETERMINED = "und"
 ORDER = 3
@@ -91,7 +91,8 @@ class LanguageModel:
             for j, (keys, counts) in enumerate(counted):
                 contexts, inverse = np.unique(keys >> np.uint64(8), return_inverse=True)
                 seen = np.bincount(inverse, counts) + np.bincount(inverse)
-                escape[model.tables[-1].find(contexts) if size > 1 else 0, j] = np.log2(seen / np.bincount(inverse))
+                rows = model.tables[-1].find(contexts) if size > 1 else contexts * 0
+                escape[rows.astype(np.int64), j] = np.log2(seen / np.bincount(inverse))
                 costs.append((np.searchsorted(known, keys), np.log2(seen[inverse] / counts)))
             if size > 1:
                 model.escapes.append(escape)
@@ -142,8 +143,8 @@ def training_texts(labelled: DataFrame, per_language: int, key: str, text: str,
     rows = labelled.where(F.col(text).isNotNull() & F.col(lang).isNotNull()).select(
         F.col(lang).alias("lang"), F.col(text).alias("text"),
         (F.pmod(F.xxhash64(key), F.lit(1 << 52)) / float(1 << 52)).alias("u"))
-    counts = rows.groupBy(F.col("lang").alias("of")).count()
-    drawn = rows.join(counts, F.col("lang") == F.col("of")).where(F.col("u") < F.lit(2.0 * per_language) / F.col("count"))
+    counts = stored(rows.groupBy(F.col("lang").alias("of")).count())
+    drawn = rows.join(broadcast_if_small(counts), F.col("lang") == F.col("of")).where(F.col("u") < F.lit(2.0 * per_language) / F.col("count"))
     ranked = drawn.withColumn("n", F.row_number().over(Window.partitionBy("lang").orderBy("u", "text")))
     texts: dict[str, list[bytes]] = {}
     for row in ranked.where(F.col("n") <= per_language).select("lang", "text").toLocalIterator():

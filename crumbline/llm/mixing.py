@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from crumbline.llm.tables import read_table, stored
+from crumbline.llm.tables import broadcast_if_small, read_table, stored
 
 WORD = r"[^\x20\x09-\x0D]+"
 SLICES = 4096
@@ -82,9 +82,9 @@ def source_passes(sizes: DataFrame, exponent: float, budget: float | None, seed:
         factor = budget / scale["z"]
     # tokens ** exponent * factor is the source's budget; over tokens, its passes.
     passes = F.round(F.pow("tokens", F.lit(exponent - 1)) * factor, 9)
-    plan = tokens.select("source", passes.alias("passes"), F.floor(passes).cast("int").alias("full"),
-                         ((passes - F.floor(passes)) * F.col("tokens")).alias("rest"))
-    placed = sizes.join(plan, "source").select(
+    plan = stored(tokens.select("source", passes.alias("passes"), F.floor(passes).cast("int").alias("full"),
+                         ((passes - F.floor(passes)) * F.col("tokens")).alias("rest")))
+    placed = sizes.join(broadcast_if_small(plan), "source").select(
         "source", "rest", "tokens", draw(seed, F.col("full"), F.col("doc")).alias("u"))
     placed = placed.withColumn("slice", F.floor(F.col("u") * SLICES))
     before = Window.partitionBy("source").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
@@ -116,7 +116,7 @@ def mix_sources(docs: DataFrame, entropy: float | None = None, max_repeats: floa
     plan = stored(source_passes(sizes, exponent, budget, seed))
     rows = docs.select(F.struct("*").alias("row"), F.col(key).alias("doc"), name.alias("source"))
     used = F.col("full") + (draw(seed, F.col("full"), F.col("doc")) < F.col("cut")).cast("int")
-    turns = (rows.join(plan, "source").where(used > 0)
+    turns = (rows.join(broadcast_if_small(plan), "source").where(used > 0)
              .withColumn("turn", F.explode(F.sequence(F.lit(0), used - 1))))
     drawn = draw(seed, F.col("turn"), F.col("doc"))
     block = F.least(F.floor((F.col("turn") + drawn) / F.col("passes") * blocks), F.lit(blocks - 1)).cast("int")

@@ -26,6 +26,14 @@ def partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def broadcast_if_small(df: DataFrame, rows: int = 1_000_000) -> DataFrame:
+    """``df`` with a broadcast hint if it has at most ``rows`` rows; beyond that joins shuffle it.
+
+    For stored tables of a few numbers a row, which are cheap to count.
+    """
+    return F.broadcast(df) if df.count() <= rows else df
+
+
 def stored(df: DataFrame) -> DataFrame:
     """``df`` written to the shared checkpoint folder as Parquet and read back.
 
