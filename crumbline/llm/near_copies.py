@@ -83,12 +83,21 @@ def share_counts(docs: DataFrame, size: int, percent: int) -> DataFrame:
         used = order[np.repeat(counts > 1, counts) | (keys[order] == 0)]
         used = used[(spare[used] != 0) | (keys[used] == 0)]
         order, begins, _ = repeats(ids[used])
-        add = lambda x: np.add.reduceat(x[used][order].astype(np.int64), begins) if len(begins) else begins
-        return pa.table({"doc": pa.array(ids[used][order[begins]], pa.int64()), "n": add(n), "spare": add(spare)})
+        owners = ids[used][order[begins]]
+        n, spare = (np.add.reduceat(x[used][order], begins) if len(begins) else x[used] for x in (n, spare))
+        return pa.Table.from_batches([packed(fragment_of(mix(owners.astype(np.uint64)), fragments), {
+            "docs": owners, "n": n.astype(np.int32), "spare": spare.astype(np.int32)})])
 
-    found = (docs.mapInArrow(read, "fragment int, keys binary, docs binary, n binary, spare binary")
-             .groupBy("fragment").applyInArrow(compare, "doc long, n long, spare long"))
-    return found.groupBy("doc").agg(F.sum("n").alias("n"), F.sum("spare").alias("spare"))
+    def total(_key: tuple, table: pa.Table) -> pa.Table:
+        ids, n, spare = (unpacked(table, c, t) for c, t in (("docs", np.int64), ("n", np.int32), ("spare", np.int32)))
+        order, begins, _ = repeats(ids)
+        return pa.table({"doc": ids[order[begins]], "n": np.add.reduceat(n[order].astype(np.int64), begins),
+                         "spare": np.add.reduceat(spare[order].astype(np.int64), begins)})
+
+    cells_ = "fragment int, docs binary, n binary, spare binary"
+    return (docs.mapInArrow(read, "fragment int, keys binary, docs binary, n binary, spare binary")
+            .groupBy("fragment").applyInArrow(compare, cells_)
+            .groupBy("fragment").applyInArrow(total, "doc long, n long, spare long"))
 
 
 def document_sets(docs: DataFrame, size: int) -> DataFrame:
