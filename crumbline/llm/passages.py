@@ -22,7 +22,7 @@ from crumbline.llm.packing import cells, fragment_of, packed, repeats, unpacked
 from crumbline.llm.tables import partitions, read_table, stored
 
 CHUNK = 4 << 20
-PLACES = "doc long, places binary"
+PLACES = "fragment int, docs binary, places binary"
 
 
 def anchors(found: Words, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -41,10 +41,20 @@ def anchors(found: Words, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarr
     return starts, where[starts], hashes
 
 
-def by_document(docs: np.ndarray, places: np.ndarray) -> pa.Table:
-    """One row per document with its places as packed 32-bit numbers."""
-    order, begins, _ = repeats(docs)
-    return pa.table({"doc": pa.array(docs[order[begins]], pa.int64()), "places": cells(places.astype(np.int32), order, begins)})
+def to_documents(docs: np.ndarray, places: np.ndarray, fragments: int) -> pa.Table:
+    """Places dealt by document, many documents to a row, for ``by_document``."""
+    return pa.Table.from_batches([packed(fragment_of(mix(docs.astype(np.uint64)), fragments),
+                                         {"docs": docs, "places": places.astype(np.int32)})])
+
+
+def by_document(found: DataFrame) -> DataFrame:
+    """``doc, places``: one row per document with all its places as packed 32-bit numbers."""
+    def gather(_key: tuple, table: pa.Table) -> pa.Table:
+        docs, places = unpacked(table, "docs", np.int64), unpacked(table, "places", np.int32)
+        order, begins, _ = repeats(docs)
+        return pa.table({"doc": docs[order[begins]], "places": cells(places, order, begins)})
+
+    return found.groupBy("fragment").applyInArrow(gather, "doc long, places binary")
 
 
 def entries(keys: np.ndarray, docs: np.ndarray, places: np.ndarray, fragments: int) -> pa.RecordBatch:
@@ -84,9 +94,9 @@ def repeated_runs(docs: DataFrame, window: int) -> DataFrame:
         order, _, counts = repeats(keys)
         again = order[np.repeat(counts > 1, counts) | (keys[order] == 0)]
         again = again[places[again] >= 0]
-        return by_document(ids[again], places[again])
+        return to_documents(ids[again], places[again], fragments)
 
-    return docs.mapInArrow(read, ENTRIES).groupBy("fragment").applyInArrow(compare, PLACES)
+    return by_document(docs.mapInArrow(read, ENTRIES).groupBy("fragment").applyInArrow(compare, PLACES))
 
 
 def digest(text: bytes, removed: np.ndarray) -> str:
@@ -126,7 +136,7 @@ def seen_before(docs: DataFrame, window: int) -> tuple[DataFrame, DataFrame]:
     further such ``doc, places``.
     """
     fragments = partitions(docs.sparkSession)
-    candidates = repeated_runs(docs, window).groupBy("doc").agg(F.collect_list("places").alias("runs"))
+    candidates = repeated_runs(docs, window).withColumnRenamed("places", "runs")
     joined = docs.join(candidates.hint("shuffle_hash"), "doc", "left")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -136,11 +146,12 @@ def seen_before(docs: DataFrame, window: int) -> tuple[DataFrame, DataFrame]:
             marked = np.zeros(len(found.hashes) + 1, bool)
             for i, runs in enumerate(rows.column("runs").to_pylist()):
                 if runs:
-                    marked[np.frombuffer(b"".join(runs), np.int32) + found.first[i]] = True
+                    marked[np.frombuffer(runs, np.int32) + found.first[i]] = True
             starts, at, _ = anchors(found, window)
             starts = starts[marked[at]]
             keys, text = range_hashes(found.hashes, starts, starts + window), found.text[starts]
-            second, places = range_hashes(found.hashes, starts, starts + window, lane=1), starts - found.first[text]
+            second = (range_hashes(found.hashes, starts, starts + window, lane=1) >> np.uint64(32)).astype(np.uint32)
+            places = starts - found.first[text]
             first, later = earliest(keys, second, ids[text], places)
             later = np.sort(later)
             late = cells(places[later].astype(np.int32), np.arange(len(later)),
@@ -165,13 +176,13 @@ def seen_before(docs: DataFrame, window: int) -> tuple[DataFrame, DataFrame]:
 
     def compare(_key: tuple, table: pa.Table) -> pa.Table:
         keys, second, ids, at = (unpacked(table, c, t) for c, t in (
-            ("keys", np.uint64), ("second", np.uint64), ("docs", np.int64), ("at", np.int32)))
+            ("keys", np.uint64), ("second", np.uint32), ("docs", np.int64), ("at", np.int32)))
         _, late = earliest(keys, second, ids, at)
-        return by_document(ids[late], at[late])
+        return to_documents(ids[late], at[late], fragments)
 
     later = (both.where(F.col("fragment").isNotNull()).select("fragment", "keys", "second", "docs", "at")
              .groupBy("fragment").applyInArrow(compare, PLACES))
-    return both.where(F.col("fragment").isNull()).select("doc", "n_words", "kept_sha256", "text", "places"), later
+    return both.where(F.col("fragment").isNull()).select("doc", "n_words", "kept_sha256", "text", "places"), by_document(later)
 
 
 def remove_seen_passages(docs: DataFrame, window: int = 20, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -185,14 +196,14 @@ def remove_seen_passages(docs: DataFrame, window: int = 20, key: str = "doc_id",
     """
     rows = docs.where(F.col(key).isNotNull()).select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text"))
     texts, later = seen_before(rows, window)
-    later = later.groupBy("doc").agg(F.collect_list("places").alias("more"))
+    later = later.withColumnRenamed("places", "more")
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             removed, digests = [], []
             columns = (batch.column(c).to_pylist() for c in ("n_words", "text", "places", "more"))
             for size, text_, places, more in zip(*columns):
-                gone = covered(size, np.frombuffer(b"".join([places, *(more or [])]), np.int32), window)
+                gone = covered(size, np.frombuffer(places + (more or b""), np.int32), window)
                 removed.append(int(gone.sum()))
                 digests.append(digest(text_, gone))
             yield pa.RecordBatch.from_arrays(
