@@ -166,7 +166,11 @@ def sample_pieces(texts: list[bytes], seeds: np.ndarray, vocabulary: Vocabulary)
         group = group_at[place]
         low, high = below[stops[group]], below[stops[group + 1]]
         aim = low + (((noise >> np.uint64(32)) * (high - low)) >> np.uint64(32))
-        edge = np.searchsorted(ticks, aim, side="right")
+        edge = stops[group]
+        short = np.flatnonzero(ticks[edge] <= aim)
+        while len(short):  # likely pieces come first, so few need more than a step or two
+            edge[short] += 1
+            short = short[ticks[edge[short]] <= aim[short]]
         drawn.append((live, ids[edge]))
         place = start[edge]
         more = place > begin[kind[live]]
