@@ -300,9 +300,10 @@ def ingredient_revenue(sales: DataFrame, franchises_one: DataFrame, suppliers_on
     ingredient = (franchises_one.select("franchiseID", "supplierID")
                   .join(suppliers_one.select("supplierID", "ingredient"), "supplierID", "left")
                   .select("franchiseID", "ingredient"))
-    rows = lookup(sales, ingredient, "franchiseID")
-    return (rows.groupBy(F.coalesce("ingredient", F.lit(UNKNOWN)).alias("ingredient"))
-            .agg(*_orders_revenue()))
+    stores = sales.groupBy("franchiseID").agg(F.count(F.lit(1)).alias("_o"), sum_cents("totalprice").alias("_c"))
+    return (lookup(stores, ingredient, "franchiseID")
+            .groupBy(F.coalesce("ingredient", F.lit(UNKNOWN)).alias("ingredient"))
+            .agg(F.sum("_o").alias("orders"), cents_to_money(F.sum("_c")).alias("revenue")))
 
 
 def franchise_supplier_distance(franchises: DataFrame, suppliers: DataFrame) -> DataFrame:

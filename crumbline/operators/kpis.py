@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crumbline.functions.columns import money_avg, money_sum, sum_cents
+from crumbline.functions.columns import cents_to_money, money_avg, money_sum, sum_cents
+from crumbline.operators.cleaning import lookup
 from crumbline.operators.ranking import rank_desc
 
 GOLD_TABLES = ("total_revenue", "franchise_revenue", "monthly_revenue", "customer_spending",
@@ -28,6 +29,17 @@ def franchise_revenue(view: DataFrame) -> DataFrame:
     return view.groupBy("franchise_name").agg(money_sum("total_price").alias("franchise_revenue"))
 
 
+def franchise_revenue_by_store(sales: DataFrame, names: DataFrame) -> DataFrame:
+    """``franchise_revenue`` from raw sales and one name per store id.
+
+    Sales are added up per store first, so the join handles one row a store and no hot store's sales.
+    """
+    stores = sales.groupBy("franchiseID").agg(sum_cents("totalprice").alias("cents"))
+    return (lookup(stores, names, "franchiseID")
+            .groupBy(F.coalesce("franchise_name", F.lit("Unknown")).alias("franchise_name"))
+            .agg(cents_to_money(F.sum("cents")).alias("franchise_revenue")))
+
+
 def monthly_revenue(view: DataFrame) -> DataFrame:
     """Revenue per calendar (year, month) that has sales."""
     return view.groupBy("year", "month").agg(money_sum("total_price").alias("monthly_revenue"))

@@ -13,7 +13,7 @@ from crumbline.model import GOLD, SILVER, WIDE_TABLE
 from crumbline.operators import kpis
 from crumbline.operators.cleaning import one_row_per_key
 from crumbline.operators.enrich import reporting_view, wide_sales_table
-from crumbline.operators.sales import sales_view
+from crumbline.operators.sales import sales_raw, sales_view
 from crumbline.operators.silver import silver_entities, silver_franchises
 from crumbline.session import use_utc
 from crumbline.sources.files import read_source, read_sources
@@ -68,6 +68,12 @@ def preview_sales(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- gold KPIs
+def revenue_by_franchise_name(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue per franchise name, added up per store before names are joined."""
+    stores = sales_raw(_sales(spark, source_dir), ["totalprice", "franchiseID"])
+    return kpis.franchise_revenue_by_store(stores, franchise_names(spark, source_dir))
+
+
 def total_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Revenue over all sales; stored as gold total_revenue."""
     view = kpi_view(spark, source_dir, ["transactionID", "total_price"])
@@ -76,8 +82,7 @@ def total_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def franchise_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Revenue per franchise name; stored as gold franchise_revenue."""
-    view = kpi_view(spark, source_dir, ["transactionID", "franchise_name", "total_price"])
-    return _store(spark, kpis.franchise_revenue(view), "franchise_revenue")
+    return _store(spark, revenue_by_franchise_name(spark, source_dir), "franchise_revenue")
 
 
 def monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -125,8 +130,7 @@ def total_orders(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- ranked and ordered
 def franchise_revenue_ranked(spark: SparkSession, source_dir: str) -> DataFrame:
     """Franchise revenue with each name's rank (ties share a rank)."""
-    view = kpi_view(spark, source_dir, ["transactionID", "franchise_name", "total_price"])
-    return kpis.franchise_revenue_ranked(kpis.franchise_revenue(view))
+    return kpis.franchise_revenue_ranked(revenue_by_franchise_name(spark, source_dir))
 
 
 def customer_spend_ranked(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -143,8 +147,7 @@ def payment_method_ranked(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def franchises_by_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Franchise revenue sorted highest first (ties by name)."""
-    view = kpi_view(spark, source_dir, ["transactionID", "franchise_name", "total_price"])
-    return kpis.franchises_by_revenue(kpis.franchise_revenue(view))
+    return kpis.franchises_by_revenue(revenue_by_franchise_name(spark, source_dir))
 
 
 def distinct_sale_times(spark: SparkSession, source_dir: str) -> DataFrame:

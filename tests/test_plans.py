@@ -26,6 +26,14 @@ def test_kpi_scan_reads_only_needed_columns(spark):
     assert "EvalPython" not in plan and "ArrowEval" not in plan
 
 
+def test_franchise_revenue_joins_names_to_stores_not_sales(spark):
+    plan = reporting.revenue_by_franchise_name(spark, data_dir("sf0.01"))._jdf.queryExecution().optimizedPlan()
+    lines = plan.toString().split("\n")
+    join = next(i for i, line in enumerate(lines) if "Join LeftOuter" in line)
+    below = next(line for line in lines[join + 1:] if "Aggregate" in line)
+    assert "Aggregate [franchiseID" in below
+
+
 def test_wide_table_joins_do_not_fan_out(spark):
     ents = silver_entities(read_sources(spark, data_dir("sf0.01")))
     parts = sale_review_arrays(*[ents[k] for k in ("sales_transactions", "sales_customers", "sales_franchises",
