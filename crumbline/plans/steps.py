@@ -50,12 +50,11 @@ def layer_scan(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def overwrite_replace_schema(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Replace a gold table whose stored schema differs: the new schema wins."""
+    """Store franchise names, then replace the table by names with revenue: the new schema wins."""
     lake = Lakehouse(spark)
-    view = reporting.kpi_view(spark, source_dir, ["transactionID", "franchise_name", "total_price"])
-    revenue = kpis.franchise_revenue(view)
-    lake.write(revenue.select("franchise_name"), GOLD, "franchise_revenue")
-    return lake.write(revenue, GOLD, "franchise_revenue")
+    revenue = reporting.revenue_by_franchise_name(spark, source_dir)
+    lake.write(revenue.select("franchise_name"), GOLD, "franchise_revenue_reshaped")
+    return lake.write(revenue, GOLD, "franchise_revenue_reshaped")
 
 
 def overwrite_keep_schema(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -35,18 +35,30 @@ def use_utc(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
-def _conf(spark: SparkSession, key: str) -> str | None:
+def setting(spark: SparkSession, key: str) -> str | None:
+    """A session setting, else the application's; None when neither is set."""
     value = spark.conf.get(key, None)
     if value:
         return value
     return spark.sparkContext.getConf().get(key, None)
 
 
+def _require_shared(spark: SparkSession, root: str, key: str) -> None:
+    """Refuse a folder under the working directory on a cluster, where executors don't share it."""
+    if root == _default_warehouse() and not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError(f"set {key} to a folder that all executors share")
+
+
+def _default_warehouse() -> str:
+    return os.path.join(os.getcwd(), "spark-warehouse")
+
+
 def warehouse_root(spark: SparkSession) -> str:
     """The shared folder that holds the layered tables: the session's warehouse folder."""
-    root = _conf(spark, "spark.sql.warehouse.dir") or "spark-warehouse"
+    root = setting(spark, "spark.sql.warehouse.dir") or _default_warehouse()
     if root.startswith("file:"):
         root = root[len("file:"):]
+    _require_shared(spark, root, "spark.sql.warehouse.dir")
     return root
 
 
@@ -61,7 +73,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current
-    root = _conf(spark, "spark.checkpoint.dir")
+    root = setting(spark, "spark.checkpoint.dir")
     if not root:
         root = os.path.join(warehouse_root(spark), "_checkpoints")
     sc.setCheckpointDir(root)
@@ -75,10 +87,10 @@ def stream_checkpoint_root(spark: SparkSession) -> str:
     configured ``spark.checkpoint.dir`` (not the per-application folder Spark creates in
     it for lineage checkpoints), else a folder inside the shared warehouse.
     """
-    location = _conf(spark, "spark.sql.streaming.checkpointLocation")
+    location = setting(spark, "spark.sql.streaming.checkpointLocation")
     if location:
         return location
-    root = _conf(spark, "spark.checkpoint.dir")
+    root = setting(spark, "spark.checkpoint.dir")
     if root:
         return os.path.join(root, "streams")
     return os.path.join(warehouse_root(spark), "_checkpoints", "streams")

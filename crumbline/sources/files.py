@@ -1,4 +1,8 @@
-"""Reading the raw sources: one Parquet dataset per table inside a source folder."""
+"""Reading the raw sources: one Parquet dataset per table inside a source folder, or catalog tables.
+
+Wherever a job takes a source folder, ``catalog:<schema>`` (or ``catalog:<catalog>.<schema>``)
+names a catalog schema that holds the six tables instead.
+"""
 
 from __future__ import annotations
 
@@ -77,13 +81,26 @@ SOURCE_SCHEMAS: dict[str, T.StructType] = {
 }
 
 
+CATALOG_PREFIX = "catalog:"
+
+
+def source_table(source: str, table: str) -> str | None:
+    """Quoted catalog name of a source table, or None when ``source`` is a folder."""
+    if not source.startswith(CATALOG_PREFIX):
+        return None
+    return ".".join(f"`{part}`" for part in [*source[len(CATALOG_PREFIX):].split("."), table])
+
+
 def source_path(source_dir: str, table: str) -> str:
     """Location of one source table: ``<dir>/<table>.parquet`` (a file or a folder of parts)."""
     return os.path.join(source_dir, f"{table}.parquet")
 
 
 def read_source(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
-    """Read a source table whole, with the schema stored in its files."""
+    """Read a source table whole, with its stored schema."""
+    name = source_table(source_dir, table)
+    if name:
+        return spark.table(name)
     return spark.read.parquet(source_path(source_dir, table))
 
 

@@ -6,6 +6,13 @@ write leaves the previous table in place, a rerun replaces rather than appends,
 reader sees either the old or the new table, never a half-written one. The Parquet format
 is the default; a transactional table format can be chosen with ``fmt``.
 
+A changed schema needs a new catalog entry. It is registered under a pending name before the old
+entry goes, so a run stopped between the two leaves the new table there, and the next access puts
+it in place.
+
+The layers' schema names come from the settings ``crumbline.layer.bronze``, ``.silver``, ``.gold``
+and ``.quality`` (with or without a leading ``spark.``), so environments can share one catalog.
+
 Old version folders are kept (they are the previous snapshots). A failed write leaves only
 Spark's aborted output in its own new folder, which no table points to.
 """
@@ -19,7 +26,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from crumbline.session import warehouse_root
+from crumbline.session import setting, warehouse_root
+
+PENDING = "__pending"
 
 
 class SchemaMismatch(RuntimeError):
@@ -41,26 +50,39 @@ class Lakehouse:
         self._layers: set[str] = set()
 
     # ------------------------------------------------------------ names
+    def schema_name(self, layer: str) -> str:
+        """The catalog schema that holds a layer: the configured name, else the layer's own."""
+        key = f"crumbline.layer.{layer}"
+        return setting(self.spark, key) or setting(self.spark, f"spark.{key}") or layer
+
     def name(self, layer: str, table: str) -> str:
-        return f"`{layer}`.`{table}`"
+        return f"`{self.schema_name(layer)}`.`{table}`"
 
     def exists(self, layer: str, table: str) -> bool:
-        return self.spark.catalog.tableExists(f"{layer}.{table}")
+        name, pending = self.name(layer, table), self.name(layer, table + PENDING)
+        if self.spark.catalog.tableExists(name):
+            return True
+        if not self.spark.catalog.tableExists(pending):
+            return False
+        self.spark.sql(f"ALTER TABLE {pending} RENAME TO {name}")
+        return True
 
     def read(self, layer: str, table: str) -> DataFrame:
+        self.exists(layer, table)
         return self.spark.table(self.name(layer, table))
 
     def _ensure_layer(self, layer: str) -> None:
         if layer in self._layers:
             return
         self._layers.add(layer)
-        if not self.spark.catalog.databaseExists(layer):
-            location = os.path.join(self.root, layer)
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}` LOCATION '{location}'")
+        schema = self.schema_name(layer)
+        if not self.spark.catalog.databaseExists(schema):
+            location = os.path.join(self.root, schema)
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{schema}` LOCATION '{location}'")
 
     def _new_version_path(self, layer: str, table: str) -> str:
         stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-        return os.path.join(self.root, layer, table, f"v{stamp}-{uuid.uuid4().hex[:8]}")
+        return os.path.join(self.root, self.schema_name(layer), table, f"v{stamp}-{uuid.uuid4().hex[:8]}")
 
     # ------------------------------------------------------------ writes
     def write(self, df: DataFrame, layer: str, table: str, keep_schema: bool = False) -> DataFrame:
@@ -79,17 +101,31 @@ class Lakehouse:
         self._point(layer, table, path, stored, df.schema)
         return self.read(layer, table)
 
+    def register(self, layer: str, table: str, path: str) -> DataFrame:
+        """Point ``layer.table`` at a folder written elsewhere, such as a stream's output, and return it."""
+        self._ensure_layer(layer)
+        stored = self.read(layer, table).schema if self.exists(layer, table) else None
+        self._point(layer, table, path, stored, self.spark.read.format(self.fmt).load(path).schema)
+        name = self.name(layer, table)
+        if any(c.isPartition for c in self.spark.catalog.listColumns(name)):
+            self.spark.catalog.recoverPartitions(name)
+        return self.read(layer, table)
+
     def _point(self, layer: str, table: str, path: str, stored: T.StructType | None,
                written: T.StructType) -> None:
         """Point the catalog entry at the new folder: in place when the schema is unchanged,
-        otherwise by re-registering the table with the new schema."""
-        name = self.name(layer, table)
+        otherwise through a pending entry that takes the old one's place."""
+        name, pending = self.name(layer, table), self.name(layer, table + PENDING)
         if stored is not None:
             if _same_schema(stored, written):
                 self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
                 self.spark.catalog.refreshTable(name)
                 return
+            self.spark.sql(f"DROP TABLE IF EXISTS {pending}")
+            self.spark.catalog.createTable(pending, path=path, source=self.fmt)
             self.spark.sql(f"DROP TABLE {name}")
+            self.exists(layer, table)
+            return
         self.spark.catalog.createTable(name, path=path, source=self.fmt)
 
     def location(self, layer: str, table: str) -> str:

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,17 +23,20 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from crumbline.functions.columns import has_text, sum_cents, cents_to_money
-from crumbline.model import SALE_COLUMNS
+from crumbline.model import BRONZE, SALE_COLUMNS, SILVER
 from crumbline.operators.analytics import customer_sessions
 from crumbline.operators.ordered import prior_max
 from crumbline.session import stream_checkpoint_root, use_utc, warehouse_root
 from crumbline.sources.files import SOURCE_SCHEMAS
+from crumbline.sources.lakehouse import Lakehouse
 
 STREAM_LAYER = "streams"
 
 
 def _stream_id(name: str, source_dir: str) -> str:
-    digest = hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:12]
+    """The stream's name and a digest of its source, the same from every working directory."""
+    absolute = source_dir if re.match(r"[A-Za-z][\w+.-]*:", source_dir) else os.path.abspath(source_dir)
+    digest = hashlib.sha1(absolute.rstrip("/").encode()).hexdigest()[:12]
     return f"{name}-{digest}"
 
 
@@ -46,11 +50,20 @@ class FeedPaths:
 
 
 def read_feed(spark: SparkSession, source_dir: str, table: str, files_per_batch: int | None = None) -> DataFrame:
-    """The source table's files as a stream, with the declared schema."""
+    """The source table's files as a stream, with the declared schema.
+
+    The feed is ``<table>.parquet`` and any ``<table>.<part>.parquet`` or ``<table>-<part>.parquet``.
+    """
     reader = spark.readStream.schema(SOURCE_SCHEMAS[table])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(os.path.join(source_dir, f"{table}*.parquet"))
+    return reader.parquet(os.path.join(source_dir, f"{table}{{,[-.]*}}.parquet"))
+
+
+def keep_state_on_disk(spark: SparkSession) -> None:
+    """Hold streaming state in RocksDB: weeks of sale ids would not fit the executors' heap."""
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass",
+                   "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
 
 
 def _run(writer, timeout_s: int | None = None) -> None:
@@ -76,7 +89,9 @@ def _read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """All batch outputs written under ``path`` so far (empty before the first batch)."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema + ", batch int")
 
 
@@ -91,19 +106,7 @@ def stream_bronze_transactions(spark: SparkSession, source_dir: str, files_per_b
               .option("checkpointLocation", paths.checkpoint)
               .option("path", paths.output))
     _run(writer)
-    return register_table(spark, "bronze", "sales_transactions_feed", paths.output)
-
-
-def register_table(spark: SparkSession, layer: str, table: str, path: str) -> DataFrame:
-    """Point ``layer.table`` in the catalog at a stream's output folder and return it.
-
-    Readers of a file-sink folder see only files of committed batches.
-    """
-    name = f"`{layer}`.`{table}`"
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}`")
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.catalog.createTable(name, path=path, source="parquet")
-    return spark.table(name)
+    return Lakehouse(spark).register(BRONZE, "sales_transactions_feed", paths.output)
 
 
 # ---------------------------------------------------------------- silver cleaning
@@ -116,8 +119,10 @@ def stream_silver_transactions(spark: SparkSession, source_dir: str, files_per_b
     """Clean the sales feed incrementally: drop null ids, keep each distinct row once.
 
     Rows already stored by earlier batches are found with a semi-join of the stored table
-    against this batch's (bounded) ids, so the stored table itself is the memory of what
-    was seen, however far apart copies arrive; nothing grows in streaming state.
+    against this batch's ids, so the stored table itself is the memory of what was seen,
+    however far apart copies arrive; nothing grows in streaming state. The read is bounded
+    by the batch's id range: ids follow arrival, so Parquet statistics skip older history.
+    The result is registered as silver ``sales_transactions_feed``.
     """
     use_utc(spark)
     paths = FeedPaths(spark, "silver_transactions", source_dir)
@@ -128,7 +133,8 @@ def stream_silver_transactions(spark: SparkSession, source_dir: str, files_per_b
                 .withColumns({"unitprice": F.col("unitprice").cast("double"),
                               "totalprice": F.col("totalprice").cast("double")}))
         stored = _read_batches(spark, paths.output, _SALE_SCHEMA)
-        stored = stored.where(F.col("batch") != batch_id).select(*key)
+        low, high = batch.agg(F.min("transactionID"), F.max("transactionID")).first()
+        stored = stored.where((F.col("batch") != batch_id) & F.col("transactionID").between(low, high)).select(*key)
         ids = rows.select("transactionID").distinct()
         seen = stored.join(ids, "transactionID", "left_semi")
         cond = [rows[c].eqNullSafe(seen[c]) for c in key]
@@ -139,7 +145,7 @@ def stream_silver_transactions(spark: SparkSession, source_dir: str, files_per_b
     writer = (feed.writeStream.foreachBatch(_batch_writer(paths.output, clean))
               .option("checkpointLocation", paths.checkpoint))
     _run(writer)
-    return _read_batches(spark, paths.output, _SALE_SCHEMA).drop("batch")
+    return Lakehouse(spark).register(SILVER, "sales_transactions_feed", paths.output).drop("batch")
 
 
 # ---------------------------------------------------------------- hourly revenue
@@ -155,6 +161,7 @@ def stream_hourly_franchise_revenue(spark: SparkSession, source_dir: str, latene
     changed (update mode); the current result is the latest row per hour.
     """
     use_utc(spark)
+    keep_state_on_disk(spark)
     paths = FeedPaths(spark, "hourly_franchise_revenue", source_dir)
     feed = read_feed(spark, source_dir, "sales_transactions", files_per_batch)
     sales = (feed.where(F.col("transactionID").isNotNull() & F.col("franchiseID").isNotNull()
@@ -187,6 +194,7 @@ def stream_rolling_7day_franchise_revenue(spark: SparkSession, source_dir: str,
     """Seven-day revenue per franchise in windows starting at every UTC midnight, updated as
     sales arrive (late sales within ``lateness`` included); the latest row per window wins."""
     use_utc(spark)
+    keep_state_on_disk(spark)
     paths = FeedPaths(spark, "rolling_7day_franchise_revenue", source_dir)
     feed = read_feed(spark, source_dir, "sales_transactions", files_per_batch)
     sales = (feed.where(F.col("transactionID").isNotNull() & F.col("franchiseID").isNotNull()
@@ -239,7 +247,9 @@ def stream_customer_sessions(spark: SparkSession, source_dir: str, gap_minutes:
                             & F.col("dateTime").isNotNull())
                 .select("transactionID", "customerID", "franchiseID", "dateTime", "totalprice")
                 .dropDuplicates(["transactionID"]))
-        stored = _read_batches(spark, sales_path, _SESSION_SALES).where(F.col("batch") != batch_id)
+        low, high = rows.agg(F.min("transactionID"), F.max("transactionID")).first()
+        stored = _read_batches(spark, sales_path, _SESSION_SALES).where(
+            (F.col("batch") != batch_id) & F.col("transactionID").between(low, high))
         fresh = rows.join(stored.select("transactionID"), "transactionID", "left_anti")
         fresh.write.mode("overwrite").parquet(os.path.join(sales_path, f"batch={batch_id}"))
         touched = fresh.select("customerID").distinct()
