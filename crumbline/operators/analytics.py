@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crumbline.functions.columns import (
-    cents_to_money, haversine_km, iso_day_of_week, iso_year, money_avg, money_sum, product_key,
-    method_key, sum_cents,
+    card_last4, cents, cents_to_money, half_up_quotient, haversine_km, iso_day_of_week, iso_year,
+    money_avg, money_sum, product_key, method_key, sum_cents,
 )
+from crumbline.model import SALE_COLUMNS
 from crumbline.operators.cleaning import lookup
-from crumbline.operators.ordered import prior_max, previous_value, sessions
+from crumbline.operators.ordered import latest_value, prior_max, previous_value, sessions
 
 UNKNOWN = "Unknown"
 
@@ -327,3 +328,93 @@ def namesake_franchises(franchises: DataFrame) -> DataFrame:
             .agg(F.array_sort(F.collect_list("franchiseID")).alias("franchise_ids"),
                  F.count(F.lit(1)).alias("n_franchises"))
             .where(F.col("n_franchises") >= 2))
+
+
+# ---------------------------------------------------------------- watch and repair
+def franchise_sales_anomalies(sales: DataFrame, days: int = 28, limit: float = 3.0) -> DataFrame:
+    """Days on which a store's revenue lies ``limit`` standard deviations off its last ``days`` days.
+
+    A store's calendar runs from its first sale to the latest sale of any store; days without
+    sales count as zero. Sums are exact in cents, so a constant level has a spread of exactly 0.
+    """
+    daily = (_located(sales).groupBy("franchiseID", F.to_date("dateTime").alias("sale_date"))
+             .agg(F.count(F.lit(1)).alias("orders"), sum_cents("totalprice").alias("_cents")))
+    latest = daily.agg(F.max("sale_date")).scalar()
+    calendar = (daily.groupBy("franchiseID").agg(F.min("sale_date").alias("_from"))
+                .select("franchiseID", F.explode(F.sequence("_from", latest)).alias("sale_date")))
+    level = calendar.join(daily, ["franchiseID", "sale_date"], "left").select(
+        "franchiseID", "sale_date", F.coalesce("orders", F.lit(0)).cast("long").alias("orders"),
+        F.coalesce("_cents", F.lit(0)).cast("decimal(18,0)").alias("_c"))
+    before = Window.partitionBy("franchiseID").orderBy("sale_date").rowsBetween(-days, -1)
+    level = level.select("*", F.count(F.lit(1)).over(before).alias("_n"), F.sum("_c").over(before).alias("_sum"),
+                         F.sum(F.col("_c") * F.col("_c")).over(before).alias("_squares"))
+    # days * (revenue - expected) and days * spread, both in cents
+    off = (F.col("_c") * days - F.col("_sum")).cast("double")
+    spread = F.sqrt((F.col("_squares") * days - F.col("_sum") * F.col("_sum")).cast("double"))
+    return (level.where(F.col("_n") == days)
+            .select("franchiseID", "sale_date", "orders", cents_to_money(F.col("_c")).alias("revenue"),
+                    (F.col("_sum").cast("double") / (100.0 * days)).alias("expected"),
+                    (off / F.nullif(spread, F.lit(0.0))).alias("deviation"), off.alias("_off"))
+            .where((F.abs("deviation") >= limit) | (F.col("deviation").isNull() & (F.col("_off") != 0)))
+            .drop("_off"))
+
+
+def repaired_sales(txn: DataFrame) -> DataFrame:
+    """Cleaned sales with missing prices and totals filled, and ``repair`` naming what was filled.
+
+    A missing price comes from total and quantity, else from the store's last price of the product
+    by then; a missing total from price and quantity. Present values never change.
+    """
+    keys = ["franchiseID", "_product", "dateTime"]
+    quantity = F.col("quantity")
+    own = cents_to_money(half_up_quotient(cents("totalprice") * F.signum(quantity).cast("long"), F.abs(quantity)))
+    rows = txn.withColumns({"_product": product_key("product"), "_price": F.coalesce("unitprice", own)})
+    placed = rows.where(F.col("franchiseID").isNotNull() & F.col("dateTime").isNotNull())
+    last = latest_value(placed.where(F.col("unitprice").isNotNull()), placed.where(F.col("_price").isNull()),
+                        ["franchiseID", "_product"], "dateTime", "unitprice")
+    price = F.coalesce("_price", "_last_price")
+    total = F.coalesce("totalprice", cents_to_money(cents(price) * quantity))
+    new_price = F.col("unitprice").isNull() & price.isNotNull()
+    new_total = F.col("totalprice").isNull() & total.isNotNull()
+    repair = (F.when(new_price & new_total, "both").when(new_price, "unitprice")
+              .when(new_total, "totalprice").otherwise("none"))
+    filled = {"unitprice": price, "totalprice": total}
+    return (rows.join(last.withColumnRenamed("unitprice", "_last_price"), keys, "left")
+            .select(*[filled[c].alias(c) if c in filled else F.col(c) for c in SALE_COLUMNS],
+                    repair.alias("repair")))
+
+
+FASTEST_KMH = 900
+_FARTHEST_KM = 20_016  # half the way round the earth
+
+
+def card_travel_alerts(txn: DataFrame, franchises: DataFrame) -> DataFrame:
+    """Uses of a card too far from its previous use for the time between them.
+
+    A store with several positions counts with the closest. Pairs so long apart that any distance
+    can be covered, and pairs in one store, leave before distances are computed.
+    """
+    places = (franchises.where(F.col("franchise_latitude").isNotNull() & F.col("franchise_longitude").isNotNull())
+              .groupBy("franchiseID")
+              .agg(F.collect_set(F.struct(F.col("franchise_latitude").alias("lat"),
+                                          F.col("franchise_longitude").alias("lon"))).alias("_places")))
+    use = ["cardNumber", "dateTime", "transactionID", "franchiseID"]
+    uses = (txn.select(*use).dropna().distinct().join(places.select("franchiseID"), "franchiseID", "left_semi")
+            .withColumn("_use", F.struct("dateTime", "transactionID", "franchiseID")))
+    pairs = previous_value(uses, ["cardNumber"], use[1:], F.to_date("dateTime"), "_use", "_before")
+    hours = (F.unix_micros("dateTime") - F.unix_micros("_before.dateTime")) / F.lit(3.6e9)
+    near = (pairs.withColumn("hours", hours)
+            .where((F.col("_before.franchiseID") != F.col("franchiseID"))
+                   & (F.col("hours") * FASTEST_KMH < _FARTHEST_KM))
+            .select(card_last4("cardNumber").alias("card_last4"),
+                    F.col("_before.transactionID").alias("previous_transactionID"),
+                    F.col("_before.franchiseID").alias("previous_franchiseID"),
+                    "transactionID", "franchiseID", "dateTime", "hours"))
+    there = places.select(F.col("franchiseID").alias("previous_franchiseID"), F.col("_places").alias("_from"))
+    distance = F.array_min(F.flatten(F.transform("_from", lambda a: F.transform(
+        "_places", lambda b: haversine_km(a["lat"], a["lon"], b["lat"], b["lon"])))))
+    return (near.join(places, "franchiseID").join(there, "previous_franchiseID")
+            .withColumn("distance_km", distance)
+            .where(F.col("distance_km") > F.col("hours") * FASTEST_KMH)
+            .select("card_last4", "previous_transactionID", "previous_franchiseID", "transactionID",
+                    "franchiseID", "dateTime", "hours", "distance_km"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crumbline.functions.columns import email_key
+from crumbline.functions.columns import cents_to_money, email_key, sum_cents
 
 
 def customer_email_duplicates(customers: DataFrame) -> DataFrame:
@@ -19,37 +19,62 @@ def customer_email_duplicates(customers: DataFrame) -> DataFrame:
             .where(F.col("n_customers") >= 2))
 
 
-def card_identity_clusters(sales: DataFrame, max_rounds: int | None = None) -> DataFrame:
+def smallest_linked_id(edges: DataFrame, node: str, via: str) -> DataFrame:
+    """Per ``node``, the smallest node reachable through shared ``via`` values, as ``label``.
+
+    Label propagation: every node starts with its own id, each round a ``via`` value takes the
+    smallest label of its nodes and each node the smallest label of its values, until nothing
+    changes (the rounds needed grow with the diameter of the largest group). ``edges`` holds
+    distinct pairs without nulls. Labels are checkpointed every round so lineage does not grow.
+    """
+    shared = (edges.groupBy(via).agg(F.count(F.lit(1)).alias("_n"))
+              .where(F.col("_n") >= 2).select(via))
+    edges = edges.join(shared, via).checkpoint()
+    labels = edges.select(node, F.col(node).alias("label")).distinct()
+    while True:
+        smallest = edges.join(labels, node).groupBy(via).agg(F.min("label").alias("label"))
+        following = (edges.join(smallest, via).groupBy(node).agg(F.min("label").alias("label"))).checkpoint()
+        changed = (following.join(labels.withColumnRenamed("label", "_old"), node)
+                   .where(F.col("label") != F.col("_old")).limit(1).count())
+        labels = following
+        if not changed:
+            return labels
+
+
+def card_identity_clusters(sales: DataFrame) -> DataFrame:
     """Connected groups of customer ids that paid with a shared card.
 
-    Label propagation on the customer-card graph: every customer starts with its own id,
-    each round a card takes the smallest label of its customers and each customer the
-    smallest label of its cards, until nothing changes (the rounds needed grow with the
-    diameter of the largest group). Edges are distinct (customer, card) pairs, so a card
-    used in a large share of the sales is still one small group of edges. Labels are
-    checkpointed every round so lineage does not grow with the rounds.
+    The links are distinct (customer, card) pairs, so a card used in a large share of the sales
+    is still one small group of them.
     """
     edges = (sales.where(F.col("customerID").isNotNull() & F.col("cardNumber").isNotNull())
              .select("customerID", "cardNumber").distinct())
-    shared = (edges.groupBy("cardNumber").agg(F.count(F.lit(1)).alias("_n"))
-              .where(F.col("_n") >= 2).select("cardNumber"))
-    edges = edges.join(shared, "cardNumber").checkpoint()
-    labels = edges.groupBy("cardNumber").agg(F.min("customerID").alias("label"))
-    cust = (edges.join(labels, "cardNumber").groupBy("customerID")
-            .agg(F.min("label").alias("label"))).checkpoint()
-    rounds = 0
-    while True:
-        rounds += 1
-        card_label = (edges.join(cust, "customerID").groupBy("cardNumber")
-                      .agg(F.min("label").alias("label")))
-        nxt = (edges.join(card_label, "cardNumber").groupBy("customerID")
-               .agg(F.min("label").alias("label"))).checkpoint()
-        changed = (nxt.join(cust.withColumnRenamed("label", "_old"), "customerID")
-                   .where(F.col("label") != F.col("_old")).limit(1).count())
-        cust = nxt
-        if changed == 0 or (max_rounds is not None and rounds >= max_rounds):
-            break
+    cust = smallest_linked_id(edges, "customerID", "cardNumber")
     sizes = cust.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return (cust.join(sizes, "label").where(F.col("cluster_size") >= 2)
             .select("customerID", F.col("label").alias("cluster_id"),
                     F.col("cluster_size").cast("long")))
+
+
+def customer_master(customers: DataFrame, sales: DataFrame) -> DataFrame:
+    """One row per person: customer ids linked by e-mail addresses, also through further ids.
+
+    ``master_id`` is the smallest id. Names and addresses come together from one of the person's
+    rows. Sales are added up per customer id before they meet the people.
+    """
+    rows = customers.select("customerID", "first_name", "last_name", "email_address", "address",
+                            email_key("email_address").alias("_key"))
+    labels = smallest_linked_id(rows.where(F.col("_key").isNotNull()).select("customerID", "_key").distinct(),
+                                "customerID", "_key")
+    details = ["first_name", "last_name", "email_address", "address"]
+    ids = (rows.groupBy("customerID").agg(F.min(F.struct(*details)).alias("_details"))
+           .join(labels, "customerID", "left")
+           .withColumn("master_id", F.coalesce("label", "customerID")))
+    spent = (sales.where(F.col("customerID").isNotNull()).groupBy("customerID")
+             .agg(F.count(F.lit(1)).alias("_orders"), sum_cents("totalprice").alias("_cents")))
+    people = (ids.join(spent, "customerID", "left").groupBy("master_id")
+              .agg(F.array_sort(F.collect_list("customerID")).alias("customer_ids"),
+                   F.coalesce(F.sum("_orders"), F.lit(0)).cast("long").alias("orders"),
+                   cents_to_money(F.coalesce(F.sum("_cents"), F.lit(0))).alias("revenue"),
+                   F.min("_details").alias("_details")))
+    return people.select("master_id", "customer_ids", "orders", "revenue", "_details.*")

@@ -38,6 +38,31 @@ def previous_value(df: DataFrame, groups: Sequence[str], order: Sequence[str], c
             .drop("_chunk", "_prev", "_first", "_prev_tail"))
 
 
+def latest_value(known: DataFrame, wanted: DataFrame, groups: Sequence[str], ts: str,
+                 value: str) -> DataFrame:
+    """Each distinct (``groups``, ``ts``) of ``wanted`` with the latest ``value`` known by then.
+
+    ``known`` holds the same columns and ``value``; at equal times the highest value counts. No
+    column may be null. Rows with nothing known yet get null. Each group is scanned day by day.
+    """
+    g = list(groups)
+    events = (known.select(*g, ts, value, F.lit(False).alias("_wanted"))
+              .unionByName(wanted.select(*g, ts, F.lit(True).alias("_wanted")), allowMissingColumns=True)
+              .groupBy(*g, ts).agg(F.max(value).alias(value), F.max("_wanted").alias("_wanted"))
+              .withColumn("_day", F.to_date(ts)))
+    days = (events.where(F.col(value).isNotNull()).groupBy(*g, "_day")
+            .agg(F.max_by(value, ts).alias("_last")))
+    asked = events.where("_wanted").select(*g, "_day").distinct()
+    days = days.join(asked, [*g, "_day"], "full")
+    earlier = Window.partitionBy(*g).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    days = days.select(*g, "_day", F.last("_last", ignorenulls=True).over(earlier).alias("_before"))
+    so_far = (Window.partitionBy(*g, "_day").orderBy(ts)
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (events.withColumn("_now", F.last(value, ignorenulls=True).over(so_far)).where("_wanted")
+            .join(days, [*g, "_day"])
+            .select(*g, ts, F.coalesce("_now", "_before").alias(value)))
+
+
 def range_buckets(df: DataFrame, order: Column, buckets: int | None = None) -> DataFrame:
     """Add ``_bucket``: consecutive ranges of ``order``, numbered from 0 in that order.
 

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import math
 import sys
+from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -69,6 +71,65 @@ def review_word_frequency(reviews: DataFrame, top: int = 10) -> DataFrame:
             .select("franchiseID", "word", "occurrences", F.col("word_rank").cast("int")))
 
 
+# Words that mark a review as praise or as a complaint, compared whole and in lower case.
+PRAISE_WORDS = ("good", "great", "excellent", "delicious", "tasty", "lovely", "friendly", "fresh", "warm",
+                "clean", "pleasant")
+COMPLAINT_WORDS = ("bad", "awful", "stale", "dry", "hard", "burnt", "slow", "dirty", "rude", "waited", "steep")
+
+
+def occurrences(tokens: str, listed: Sequence[str]) -> Column:
+    """How many words of an array column are among the listed ones."""
+    return F.size(F.filter(tokens, lambda w: w.isin(*listed)))
+
+
+def review_sentiment_by_month(reviews: DataFrame) -> DataFrame:
+    """Praise and complaints per franchise and month: which kind of word a review has more of."""
+    rows = (reviews.where(F.col("franchiseID").isNotNull() & F.col("customer_review_date").isNotNull())
+            .select("franchiseID", "customer_review_date", words(F.coalesce("review", F.lit(""))).alias("_words"))
+            .withColumn("_balance", occurrences("_words", PRAISE_WORDS) - occurrences("_words", COMPLAINT_WORDS)))
+    return (rows.groupBy("franchiseID", F.year("customer_review_date").alias("year"),
+                         F.month("customer_review_date").alias("month"))
+            .agg(F.count(F.lit(1)).alias("reviews"), F.count_if(F.col("_balance") > 0).alias("praise"),
+                 F.count_if(F.col("_balance") < 0).alias("complaints"))
+            .withColumn("praise_share", F.col("praise") / F.col("reviews"))
+            .withColumn("complaint_share", F.col("complaints") / F.col("reviews")))
+
+
+def review_search(chunks: DataFrame, questions: Sequence[str], top: int = 10) -> DataFrame:
+    """The ``top`` passages per question by BM25 relevance (k1 1.2, b 0.75), ties included.
+
+    Two scans and no shuffle of texts: one counts passages, their mean length and those with each
+    word asked for; the other scores each passage where it lies and passes on only each task's best.
+    """
+    spark = chunks.sparkSession
+    asked = spark.createDataFrame([(q,) for q in dict.fromkeys(questions)], "question string")
+    terms_of = {r.question: r.terms for r in asked.select(
+        "question", F.array_sort(F.array_distinct(words("question"))).alias("terms")).collect()}
+    terms = sorted({t for found in terms_of.values() for t in found})
+    passages = chunks.distinct()
+    counted = (passages.withColumn("_words", words(F.coalesce("chunked_text", F.lit(""))))
+               .select(*passages.columns, F.size("_words").alias("_length"),
+                       *[occurrences("_words", [t]).alias(f"_f{i}") for i, t in enumerate(terms)]))
+    corpus = counted.agg(F.count(F.lit(1)).alias("n"), F.avg("_length").alias("mean"),
+                         *[F.count_if(F.col(f"_f{i}") > 0).alias(f"n{i}") for i in range(len(terms))]).first()
+
+    def relevance(i: int) -> Column:
+        rarity = math.log(1 + (corpus.n - corpus[f"n{i}"] + 0.5) / (corpus[f"n{i}"] + 0.5))
+        f = F.col(f"_f{i}")
+        length = F.col("_length") / F.lit(corpus.mean or 1.0)
+        return F.lit(rarity * 2.2) * f / (f + 1.2 * (0.25 + 0.75 * length))
+
+    scores = [F.struct(F.lit(q).alias("question"),
+                       F.round(sum((relevance(terms.index(t)) for t in found), F.lit(0.0)), 6).alias("score"))
+              for q, found in terms_of.items()]
+    best = Window.partitionBy("question").orderBy(F.desc("score"))
+    return (counted.select(F.explode(F.array(*scores)).alias("_s"), *passages.columns)
+            .select("_s.*", *passages.columns).where(F.col("score") > 0)
+            .withColumn("position", F.rank().over(best)).where(F.col("position") <= top)
+            .select("question", "position", "score", "chunk_id", "franchiseID", "gold_review_date",
+                    "chunked_text", "review_uri"))
+
+
 def review_document_stats(chunks: DataFrame) -> DataFrame:
     rows = chunks.distinct()
     return (rows.groupBy("review_uri")

@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 
 from crumbline.functions.columns import calendar_parts, row_digest
 from crumbline.functions.fill import auto_fill_nulls
+from crumbline.model import SALE_COLUMNS
 from crumbline.operators.cleaning import lookup
 
 WIDE_RENAMES = {"unitprice": "unit_price", "totalprice": "total_price"}
@@ -61,6 +62,21 @@ def one_sale_per_id(txn: DataFrame, keep: Iterable[str]) -> DataFrame:
     return rows.groupBy("transactionID").agg(*[F.min_by(c, "_order").alias(c) for c in keep])
 
 
+def first_sale_per_id(txn: DataFrame, keep: Iterable[str]) -> DataFrame:
+    """transactionID plus the ``keep`` columns of each sale's first row by its other columns.
+
+    Rows compare column by column in table order, ascending, nulls last, text by code point. For
+    reports that name the row that counts among an id's differing rows; the others use the cheaper
+    ``one_sale_per_id``.
+    """
+    keep = [c for c in keep if c != "transactionID"]
+    order = [part for c in SALE_COLUMNS if c != "transactionID"
+             for part in (F.col(c).isNull().alias(f"no_{c}"), F.col(c))]
+    first = (txn.where(F.col("transactionID").isNotNull())
+             .groupBy("transactionID").agg(F.min(F.struct(*order)).alias("_first")))
+    return first.select("transactionID", *[F.col(f"_first.{c}").alias(c) for c in keep])
+
+
 def sales_view(txn: DataFrame, columns: Iterable[str],
                lookups: Iterable[tuple[DataFrame, str]] = ()) -> DataFrame:
     """Sales in the wide table's terms, for just the requested columns.

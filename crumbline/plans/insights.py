@@ -11,7 +11,7 @@ from crumbline.operators import analytics as A
 from crumbline.operators import approx, identity, models, reviews
 from crumbline.operators.cleaning import one_row_per_key
 from crumbline.model import SALE_COLUMNS
-from crumbline.operators.sales import one_sale_per_id
+from crumbline.operators.sales import first_sale_per_id, one_sale_per_id
 from crumbline.operators.silver import (
     silver_customer_reviews, silver_customers, silver_franchises, silver_review_chunks,
     silver_suppliers, silver_transactions,
@@ -280,6 +280,47 @@ def approx_heavy_customers(spark, source_dir):
     return approx.approx_heavy_customers(_read(spark, source_dir, "sales_transactions"))
 
 
+# ---------------------------------------------------------------- people, repairs and alerts
+def _first_sales(spark, source_dir, columns):
+    return first_sale_per_id(_read(spark, source_dir, "sales_transactions"), columns)
+
+
+def customer_master(spark, source_dir):
+    """One row per person: ids linked by e-mail address, with their combined sales."""
+    checkpoint_root(spark)
+    customers = silver_customers(_read(spark, source_dir, "sales_customers"))
+    return identity.customer_master(customers, _first_sales(spark, source_dir, ["customerID", "totalprice"]))
+
+
+def repaired_sales(spark, source_dir):
+    """Cleaned sales with missing prices and totals reconstructed."""
+    return A.repaired_sales(silver_transactions(_read(spark, source_dir, "sales_transactions")))
+
+
+def card_travel_alerts(spark, source_dir):
+    """Cards used in two stores too far apart for the time between the sales."""
+    return A.card_travel_alerts(_read(spark, source_dir, "sales_transactions"), _franchises(spark, source_dir))
+
+
+def franchise_sales_anomalies(spark, source_dir):
+    """Days on which a store's revenue departs strongly from its last 28 days."""
+    return A.franchise_sales_anomalies(
+        _first_sales(spark, source_dir, ["franchiseID", "dateTime", "totalprice"]))
+
+
+def review_sentiment_by_month(spark, source_dir):
+    """Shares of praise and complaints among each franchise's reviews per month."""
+    return reviews.review_sentiment_by_month(_reviews(spark, source_dir))
+
+
+QUESTIONS = ("slow service", "dry croissant", "friendly staff")
+
+
+def review_search(spark, source_dir, questions=QUESTIONS):
+    """The review passages that best match each question."""
+    return reviews.review_search(_chunks(spark, source_dir), questions)
+
+
 # ---------------------------------------------------------------- expected results as DuckDB SQL
 # What each job of the same name returns, over views named after the source tables, in a
 # DuckDB session with TimeZone 'UTC'.
@@ -530,6 +571,100 @@ SELECT franchiseID, flat AS franchise_latitude, flon AS franchise_longitude, sup
            + cos(radians(flat)) * cos(radians(slat)) * pow(sin(radians(slon - flon) / 2), 2))))) AS distance_km
 FROM f JOIN s USING (supplierID) GROUP BY 1, 2, 3, 4"""
 
+_FIRST_SALES = """sales AS (
+  SELECT * FROM sales_transactions WHERE transactionID IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY transactionID ORDER BY customerID NULLS LAST,
+    franchiseID NULLS LAST, dateTime NULLS LAST, product NULLS LAST, quantity NULLS LAST,
+    unitprice NULLS LAST, totalprice NULLS LAST, paymentMethod NULLS LAST, cardNumber NULLS LAST) = 1)"""
+
+# Without names and addresses, which may come from any of a person's rows.
+CUSTOMER_MASTER_TOTALS_SQL = f"""WITH RECURSIVE {_FIRST_SALES}, c AS (
+  SELECT DISTINCT customerID, nullif(lower(regexp_replace(email_address, '^\\s+|\\s+$', '', 'g')), '') AS k
+  FROM sales_customers WHERE customerID IS NOT NULL),
+link AS (SELECT DISTINCT a.customerID AS a, b.customerID AS b FROM c a JOIN c b USING (k)),
+reach(a, b) AS (SELECT customerID, customerID FROM c UNION SELECT reach.a, link.b FROM reach JOIN link ON reach.b = link.a),
+person AS (SELECT a AS customerID, min(b) AS master_id FROM reach GROUP BY 1)
+SELECT master_id, list_sort(list(DISTINCT person.customerID)) AS customer_ids, count(transactionID) AS orders,
+       round(coalesce(sum(coalesce(totalprice, 0)), 0), 2)::DOUBLE AS revenue
+FROM person LEFT JOIN sales USING (customerID) GROUP BY 1"""
+
+REPAIRED_SALES_SQL = f"""WITH t AS (
+  SELECT *, {_PRODUCT_KEY} AS k FROM (SELECT DISTINCT * FROM sales_transactions WHERE transactionID IS NOT NULL)),
+known AS (SELECT franchiseID, k, dateTime, max(unitprice) AS p FROM t
+          WHERE unitprice IS NOT NULL AND dateTime IS NOT NULL AND franchiseID IS NOT NULL GROUP BY 1, 2, 3),
+priced AS (
+  SELECT t.*, coalesce(t.unitprice, CASE WHEN quantity <> 0 AND totalprice IS NOT NULL THEN
+      sign(totalprice) * sign(quantity) * ((2 * abs(totalprice * 100)::HUGEINT + abs(quantity)) // (2 * abs(quantity))) / 100.0
+    ELSE known.p END) AS price
+  FROM t ASOF LEFT JOIN known ON t.franchiseID = known.franchiseID AND t.k = known.k AND t.dateTime >= known.dateTime),
+r AS (SELECT *, coalesce(totalprice, price * quantity) AS total FROM priced)
+SELECT transactionID, customerID, franchiseID, dateTime, product, quantity, price::DOUBLE AS unitprice,
+       total::DOUBLE AS totalprice, paymentMethod, cardNumber,
+       CASE WHEN unitprice IS NULL AND price IS NOT NULL AND totalprice IS NULL AND total IS NOT NULL THEN 'both'
+            WHEN unitprice IS NULL AND price IS NOT NULL THEN 'unitprice'
+            WHEN totalprice IS NULL AND total IS NOT NULL THEN 'totalprice' ELSE 'none' END AS repair
+FROM r"""
+
+CARD_TRAVEL_ALERTS_SQL = """WITH place AS (
+  SELECT DISTINCT franchiseID, latitude AS lat, longitude AS lon FROM sales_franchises
+  WHERE franchiseID IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL),
+u AS (SELECT DISTINCT cardNumber, dateTime, transactionID, franchiseID FROM sales_transactions
+      WHERE cardNumber IS NOT NULL AND dateTime IS NOT NULL AND transactionID IS NOT NULL
+        AND franchiseID IN (SELECT franchiseID FROM place)),
+p AS (SELECT *, lag(transactionID) OVER w AS pt, lag(franchiseID) OVER w AS pf,
+             (epoch_us(dateTime) - epoch_us(lag(dateTime) OVER w)) / 3.6e9 AS hours
+      FROM u WINDOW w AS (PARTITION BY cardNumber ORDER BY dateTime, transactionID, franchiseID)),
+d AS (SELECT a.franchiseID AS pf, b.franchiseID AS franchiseID,
+             CASE WHEN a.franchiseID = b.franchiseID THEN 0 ELSE
+             min(2 * 6371.0 * asin(least(1.0, sqrt(pow(sin(radians(b.lat - a.lat) / 2), 2)
+                 + cos(radians(a.lat)) * cos(radians(b.lat)) * pow(sin(radians(b.lon - a.lon) / 2), 2))))) END AS km
+      FROM place a, place b GROUP BY 1, 2)
+SELECT lpad((abs(cardNumber) % 10000)::VARCHAR, 4, '0') AS card_last4, pt AS previous_transactionID,
+       pf AS previous_franchiseID, transactionID, franchiseID, dateTime, hours, km AS distance_km
+FROM p JOIN d USING (pf, franchiseID) WHERE km > 900 * hours"""
+
+FRANCHISE_SALES_ANOMALIES_SQL = f"""WITH {_FIRST_SALES}, {_LOCATED}, d AS (
+  SELECT franchiseID, dateTime::DATE AS sale_date, count(*) AS orders, {_CENTS} AS c FROM located GROUP BY 1, 2),
+cal AS (SELECT franchiseID, unnest(generate_series(min(sale_date), (SELECT max(sale_date) FROM d), INTERVAL 1 DAY))::DATE AS sale_date
+        FROM d GROUP BY 1),
+l AS (SELECT franchiseID, sale_date, coalesce(orders, 0) AS orders, coalesce(c, 0)::HUGEINT AS c
+      FROM cal LEFT JOIN d USING (franchiseID, sale_date)),
+w AS (SELECT *, count(*) OVER w AS n, sum(c) OVER w AS s, sum(c * c) OVER w AS q FROM l
+      WINDOW w AS (PARTITION BY franchiseID ORDER BY sale_date ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING)),
+r AS (SELECT franchiseID, sale_date, orders, c::DOUBLE / 100 AS revenue, s::DOUBLE / 2800 AS expected,
+             (28 * c - s)::DOUBLE / nullif(sqrt((28 * q - s * s)::DOUBLE), 0) AS deviation
+      FROM w WHERE n = 28)
+SELECT * FROM r WHERE abs(deviation) >= 3 OR (deviation IS NULL AND abs(revenue - expected) > 0.0001)"""
+
+REVIEW_SENTIMENT_BY_MONTH_SQL = """WITH w AS (
+  SELECT franchiseID, year(review_date)::INT AS year, month(review_date)::INT AS month,
+         regexp_extract_all(lower(coalesce(review, '')), '\\p{L}+') AS ws
+  FROM media_customer_reviews WHERE new_id IS NOT NULL AND franchiseID IS NOT NULL AND review_date IS NOT NULL),
+b AS (SELECT *, len(list_filter(ws, lambda x: x IN ('good', 'great', 'excellent', 'delicious', 'tasty', 'lovely',
+                      'friendly', 'fresh', 'warm', 'clean', 'pleasant')))
+              - len(list_filter(ws, lambda x: x IN ('bad', 'awful', 'stale', 'dry', 'hard', 'burnt', 'slow',
+                      'dirty', 'rude', 'waited', 'steep'))) AS balance FROM w)
+SELECT franchiseID, year, month, count(*) AS reviews, count(*) FILTER (balance > 0) AS praise,
+       count(*) FILTER (balance < 0) AS complaints, count(*) FILTER (balance > 0) / count(*) AS praise_share,
+       count(*) FILTER (balance < 0) / count(*) AS complaint_share
+FROM b GROUP BY 1, 2, 3"""
+
+REVIEW_SEARCH_SQL = """WITH p AS (
+  SELECT row_number() OVER () AS id, *, regexp_extract_all(lower(chunked_text), '\\p{L}+') AS ws
+  FROM (SELECT DISTINCT * FROM media_gold_reviews_chunked WHERE chunk_id IS NOT NULL)),
+s AS (SELECT count(*) AS n_all, avg(len(ws)) AS mean FROM p),
+q AS (SELECT question, unnest(string_split(question, ' ')) AS word
+      FROM (VALUES ('slow service'), ('dry croissant'), ('friendly staff')) v(question)),
+f AS (SELECT id, word, count(*) AS f FROM (SELECT id, unnest(ws) AS word FROM p) GROUP BY 1, 2),
+n AS (SELECT word, count(*) AS n FROM f GROUP BY 1),
+r AS (SELECT question, id, round(sum(ln(1 + (n_all - n + 0.5) / (n + 0.5)) * 2.2 * f
+                                     / (f + 1.2 * (0.25 + 0.75 * len(ws) / mean))), 6) AS score
+      FROM q JOIN f USING (word) JOIN n USING (word) JOIN p USING (id), s GROUP BY 1, 2),
+k AS (SELECT *, rank() OVER (PARTITION BY question ORDER BY score DESC)::INT AS position FROM r)
+SELECT question, position, score, chunk_id, franchiseID::BIGINT AS franchiseID, review_date AS gold_review_date,
+       chunked_text, review_uri
+FROM k JOIN p USING (id) WHERE position <= 10"""
+
 
 # ---------------------------------------------------------------- models
 def customer_kmeans_segments(spark, source_dir):
