@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from crumbline.model import BRONZE, ENTITIES, GOLD, QUALITY_LAYER, SILVER, WIDE_TABLE
 from crumbline.operators import quality
 from crumbline.operators.enrich import reporting_view, wide_sales_table
-from crumbline.operators.kpis import gold_kpis
+from crumbline.operators.kpis import GOLD_TABLES, gold_kpis
 from crumbline.operators.cleaning import stamp_ingestion
 from crumbline.operators.silver import CLEANERS
 from crumbline.session import use_utc
@@ -100,11 +100,10 @@ def run_silver(lake: Lakehouse, raw: dict[str, DataFrame], write_reports: bool =
     wide = lake.write(wide_sales_table(stored), SILVER, WIDE_TABLE)
     result = {entity.silver: stored[entity.source] for entity in ENTITIES}
     result[WIDE_TABLE] = wide
-    reports = silver_quality_reports(stored, raw, wide)
+    reports = silver_quality_reports(stored, raw, wide) if write_reports else {}
     for name, report in reports.items():
         try:
-            if write_reports:
-                lake.write(report, QUALITY, name)
+            lake.write(report, QUALITY, name)
         except Exception as exc:  # reports never stop the load
             log.warning("quality report %s failed: %s", name, exc)
     return result
@@ -137,20 +136,27 @@ def gold_layer(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- all layers
-def full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+REFRESHED_TABLES = ([(BRONZE, e.source) for e in ENTITIES]
+                    + [(SILVER, name) for name in (*(e.silver for e in ENTITIES), WIDE_TABLE)]
+                    + [(GOLD, name) for name in GOLD_TABLES])
+
+
+def refresh(lake: Lakehouse, sources: dict[str, DataFrame], write_reports: bool = True) -> DataFrame:
     """Bronze, then silver from the bronze tables, then gold from the stored wide table.
 
     Returns one row per table written (22): layer, table_name, row_count.
     """
-    use_utc(spark)
-    lake = Lakehouse(spark)
-    bronze = run_bronze(lake, read_sources(spark, source_dir))
-    silver = run_silver(lake, bronze)
-    gold = run_gold(lake, lake.read(SILVER, WIDE_TABLE))
-    rows = ([(BRONZE, n, _row_count(df)) for n, df in bronze.items()]
-            + [(SILVER, n, _row_count(df)) for n, df in silver.items()]
-            + [(GOLD, n, _row_count(df)) for n, df in gold.items()])
-    return _report(spark, rows)
+    use_utc(lake.spark)
+    bronze = run_bronze(lake, sources)
+    run_silver(lake, bronze, write_reports)
+    run_gold(lake, lake.read(SILVER, WIDE_TABLE))
+    return _report(lake.spark, [(layer, name, _row_count(lake.read(layer, name)))
+                                for layer, name in REFRESHED_TABLES])
+
+
+def full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All three layers from the sources, under the session's layer names: rows per table written."""
+    return refresh(Lakehouse(spark), read_sources(spark, source_dir))
 
 
 def layer_scan(spark: SparkSession, layer: str, table: str) -> DataFrame:

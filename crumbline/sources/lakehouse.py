@@ -11,10 +11,12 @@ entry goes, so a run stopped between the two leaves the new table there, and the
 it in place.
 
 The layers' schema names come from the settings ``crumbline.layer.bronze``, ``.silver``, ``.gold``
-and ``.quality`` (with or without a leading ``spark.``), so environments can share one catalog.
+and ``.quality`` (with or without a leading ``spark.``), or from ``schemas``, so environments can
+share one catalog.
 
-Old version folders are kept (they are the previous snapshots). A failed write leaves only
-Spark's aborted output in its own new folder, which no table points to.
+Old version folders are kept (they are the previous snapshots) until ``drop_superseded``, which removes
+only folders that the running application wrote itself. A failed write leaves only Spark's aborted
+output in its own new folder, which no table points to.
 """
 
 from __future__ import annotations
@@ -22,6 +24,8 @@ from __future__ import annotations
 import datetime as _dt
 import os
 import uuid
+from collections import defaultdict
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -30,6 +34,9 @@ from crumbline.session import setting, warehouse_root
 
 PENDING = "__pending"
 
+# Version folders this application wrote, oldest first, by table folder; True once complete.
+_written: dict[str, dict[str, bool]] = defaultdict(dict)
+
 
 class SchemaMismatch(RuntimeError):
     """A write was refused because the stored table has another schema."""
@@ -43,15 +50,19 @@ def _same_schema(a: T.StructType, b: T.StructType) -> bool:
 class Lakehouse:
     """Reads and writes ``<layer>.<table>`` tables under one shared root folder."""
 
-    def __init__(self, spark: SparkSession, root: str | None = None, fmt: str = "parquet"):
+    def __init__(self, spark: SparkSession, root: str | None = None, fmt: str = "parquet",
+                 schemas: Mapping[str, str] | None = None):
         self.spark = spark
         self.root = root or os.path.join(warehouse_root(spark), "crumbline")
         self.fmt = fmt
+        self.schemas = dict(schemas or {})
         self._layers: set[str] = set()
 
     # ------------------------------------------------------------ names
     def schema_name(self, layer: str) -> str:
         """The catalog schema that holds a layer: the configured name, else the layer's own."""
+        if layer in self.schemas:
+            return self.schemas[layer]
         key = f"crumbline.layer.{layer}"
         return setting(self.spark, key) or setting(self.spark, f"spark.{key}") or layer
 
@@ -80,9 +91,12 @@ class Lakehouse:
             location = os.path.join(self.root, schema)
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{schema}` LOCATION '{location}'")
 
+    def _table_folder(self, layer: str, table: str) -> str:
+        return os.path.join(self.root, self.schema_name(layer), table)
+
     def _new_version_path(self, layer: str, table: str) -> str:
         stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-        return os.path.join(self.root, self.schema_name(layer), table, f"v{stamp}-{uuid.uuid4().hex[:8]}")
+        return os.path.join(self._table_folder(layer, table), f"v{stamp}-{uuid.uuid4().hex[:8]}")
 
     # ------------------------------------------------------------ writes
     def write(self, df: DataFrame, layer: str, table: str, keep_schema: bool = False) -> DataFrame:
@@ -97,7 +111,10 @@ class Lakehouse:
             raise SchemaMismatch(
                 f"{layer}.{table} stores {stored.simpleString()}, refusing {df.schema.simpleString()}")
         path = self._new_version_path(layer, table)
+        versions = _written[self._table_folder(layer, table)]
+        versions[path] = False
         df.write.format(self.fmt).mode("errorifexists").save(path)
+        versions[path] = True
         self._point(layer, table, path, stored, df.schema)
         return self.read(layer, table)
 
@@ -134,3 +151,33 @@ class Lakehouse:
             if r[0] == "Location":
                 return r[1]
         raise KeyError(f"{layer}.{table} has no location")
+
+    # ------------------------------------------------------------ old versions
+    def _hadoop(self, path: str):
+        """A path and its file system, whichever store it is in."""
+        folder = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        return folder, folder.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+    def versions(self, layer: str, table: str) -> list[str]:
+        """Names of the version folders in storage, oldest first."""
+        folder, store = self._hadoop(self._table_folder(layer, table))
+        if not store.exists(folder):
+            return []
+        return sorted(f.getPath().getName() for f in store.listStatus(folder) if f.isDirectory())
+
+    def drop_superseded(self, layer: str, table: str, keep: int = 1) -> None:
+        """Remove a table's versions beyond the newest ``keep`` (the current one included) and leftovers
+        of failed writes, as far as this application wrote them; others are left to their owner.
+
+        The table must not be written meanwhile, and readers of a removed version fail.
+        """
+        if keep < 1:
+            raise ValueError("the current version always stays")
+        current = os.path.basename(self.location(layer, table).rstrip("/"))
+        written = _written[self._table_folder(layer, table)]
+        earlier = [path for path, complete in written.items() if complete and os.path.basename(path) != current]
+        kept = set(earlier[len(earlier) - (keep - 1):])
+        for path in [p for p in written if p not in kept and os.path.basename(p) != current]:
+            folder, store = self._hadoop(path)
+            store.delete(folder, True)
+            del written[path]
