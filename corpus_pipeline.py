@@ -20,8 +20,8 @@ def known_languages(spark: SparkSession, docs: DataFrame, source_dir: str) -> Da
 
 
 def own_lines(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Documents without boilerplate lines, their length brought up to date."""
-    return line_dedup.drop_widespread_lines(docs).withColumn("n_chars", F.length("text").cast("long"))
+    """Documents without boilerplate lines, their length brought up to date; those of nothing else go."""
+    return line_dedup.drop_widespread_lines(docs, keep_emptied=False).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

@@ -51,13 +51,14 @@ def widespread_lines(lines: DataFrame, min_sites: int, lg_k: int = 8, margin: fl
 
 
 def drop_widespread_lines(docs: DataFrame, min_sites: int = 10, key: str = "doc_id", text: str = "text",
-                          site: str = "source") -> DataFrame:
+                          site: str = "source", keep_emptied: bool = True) -> DataFrame:
     """``docs`` with every line that occurs on ``min_sites`` sites or more left only where it came first.
 
     The document with the smallest key keeps its copy, so no content is lost altogether.
     Lines compare without surrounding blanks; blank lines stay. All columns are returned, in
     order, with ``text`` rewritten; null and empty texts, and rows with a null key, are
-    returned unchanged. A table without rows gives one without rows.
+    returned unchanged. A table without rows gives one without rows. Without ``keep_emptied``,
+    documents that lose all their words go, such as further copies of a text found on many sites.
     """
     lines = document_lines(docs.where(F.col(key).isNotNull()), key, text, site)
     wide = stored(widespread_lines(lines, min_sites))
@@ -67,6 +68,8 @@ def drop_widespread_lines(docs: DataFrame, min_sites: int = 10, key: str = "doc_
     kept = F.array_join(F.filter(F.split(F.col("row")[text], "\n", -1),
                                  lambda s: ~F.array_contains(F.col("drop"), line_key(s))), "\n")
     joined = rows.join(hits.hint("shuffle_hash"), rows["id"] == hits["doc"], "left")
+    if not keep_emptied:
+        joined = joined.where(F.col("drop").isNull() | kept.rlike(r"\S"))
     cleaned = F.when(F.col("drop").isNull(), F.col("row")[text]).otherwise(kept)
     return joined.select(*[cleaned.alias(c) if c == text else F.col("row")[c].alias(c) for c in docs.columns])
 

@@ -14,6 +14,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from crumbline.llm import (fingerprints, language, line_dedup, mixing, near_copies, neighbours, passages, pieces,
                            sharding, toxicity)
 from crumbline.llm.components import connected_components
@@ -108,6 +109,14 @@ def test_lines_of_many_sites_stay_only_where_they_came_first(spark):
     assert all(got[i] == f"own line {i}\n\nshared by {i % 3}" for i in range(1, 36))
 
 
+def test_a_text_copied_on_many_sites_leaves_one_document(spark):
+    text = f"{prose(random.Random(6), 30)}\n\n{prose(random.Random(7), 30)}"
+    rows = [(i, text, f"site{i}") for i in range(14)] + [(20, "", "site1"), (21, None, "site2"), (22, f"{text}\nown line", "site3")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    left = corpus_pipeline.distinct_documents(spark, corpus_pipeline.own_lines(spark, docs, ""), "")
+    assert {r.doc_id: r.text for r in left.collect()} == {0: text, 20: "", 21: None, 22: "\nown line"}
+
+
 def test_line_spread_near_the_threshold_is_exact(spark):
     rows = [(n * 1000 + s, f"line {n}", f"site{s}") for n in range(60, 141) for s in range(n)]
     lines = line_dedup.document_lines(spark.createDataFrame(rows, "d long, t string, s string"), "d", "t", "s")
