@@ -25,6 +25,8 @@ from crumbline.llm.tables import broadcast_if_small, id_remainder, read_table, s
 
 UNDETERMINED = "und"
 ORDER = 3
+#: Bits of a byte for a code that knows nothing.
+BLIND = 8.0
 
 
 def normal_text(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -123,10 +125,12 @@ class LanguageModel:
             cost[missing] = self.escaped(packed[missing], size)
         return cost
 
-    def code_lengths(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """Bits of each text per language, and its number of letter bytes."""
+    def code_lengths(self, texts: list[bytes], most: float = np.inf) -> tuple[np.ndarray, np.ndarray]:
+        """Bits of each text per language, at ``most`` so many for a byte, and its number of letter bytes."""
         data, first = normal_text(texts)
         cost = self.bits(runs(data, first, len(self.tables)), len(self.tables))
+        if most < np.inf:
+            np.minimum(cost, np.float32(most), out=cost)
         sums = np.zeros((len(cost) + 1, len(self.languages)))
         np.cumsum(cost, axis=0, dtype=np.float64, out=sums[1:])
         letters = np.concatenate([[0], np.cumsum(data != 32)])
@@ -152,13 +156,36 @@ def training_texts(labelled: DataFrame, per_language: int, key: str, text: str,
     return texts
 
 
-def predict(model: LanguageModel | None, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Language and score of each text; ``und`` and 0 without a letter or a model."""
+def cost_limits(texts: dict[str, list[bytes]]) -> np.ndarray:
+    """Most bits a letter that a text of each language, by name, may cost before it counts as foreign.
+
+    Half of the texts teach a model that codes the other half. A limit lies midway between what
+    texts usually cost in their own language and in the best of the others, which stand for
+    languages never learned; without others, ``BLIND`` bits do. No byte costs more than that, so a
+    text goes if most of it is foreign, not for a foreign passage. A language with no text to
+    code gets the highest limit of the others.
+    """
+    model = LanguageModel.train({name: some[::2] for name, some in texts.items()})
+    limits = np.full(len(model.languages), np.nan)
+    for j, name in enumerate(model.languages):
+        bits, letters = model.code_lengths(texts[name][1::2], BLIND)
+        each = bits[letters > 0] / letters[letters > 0, None]
+        if len(each):
+            others = np.delete(each, j, axis=1).min(axis=1, initial=np.inf)
+            foreign = np.median(others) if len(limits) > 1 else BLIND
+            limits[j] = (np.median(each[:, j]) + foreign) / 2
+    return np.where(np.isnan(limits), np.nanmax(limits) if np.isfinite(limits).any() else np.inf, limits)
+
+
+def predict(model: LanguageModel | None, texts: list[bytes], limits: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Language and score of each text; ``und`` and 0 without a letter or a model, or above its language's limit."""
     names, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
     if model is not None:
-        bits, letters = model.code_lengths(texts)
+        bits, letters = model.code_lengths(texts, np.inf if limits is None else BLIND)
         share = 1 / np.exp2(bits.min(axis=1, keepdims=True) - bits).sum(axis=1)
         sure = np.array([bool(n) and has_letter(t) for n, t in zip(letters, texts)], bool)
+        if limits is not None:
+            sure &= bits.min(axis=1) <= limits[bits.argmin(axis=1)] * letters
         names[sure], scores[sure] = np.array(model.languages, object)[bits.argmin(axis=1)[sure]], share[sure]
     return names, scores
 
@@ -192,16 +219,18 @@ def keep_known_languages(docs: DataFrame, least: float = 0.5, per_language: int
     """Rows of ``docs`` whose text is in a language that its labelled rows teach, all columns kept.
 
     Texts that are null or have no letter go, and those for which no language scores ``least``.
+    So do texts that even the best language codes badly, as it does those of a language it isn't.
     A missing ``lang`` is filled with the prediction. Without any labelled text all rows are kept.
     """
     texts = training_texts(docs, per_language, key, text, lang)
     if not texts:
         return docs
-    model = docs.sparkSession.sparkContext.broadcast(LanguageModel.train(texts))
+    model = docs.sparkSession.sparkContext.broadcast((LanguageModel.train(texts), cost_limits(texts)))
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, chunk in text_chunks(batches, text):
-            names, scores = predict(model.value, chunk)
+            learned, limits = model.value
+            names, scores = predict(learned, chunk, limits)
             at = rows.schema.get_field_index(lang)
             filled = pc.coalesce(rows.column(at), pa.array(names, rows.schema.field(at).type))
             yield rows.set_column(at, rows.schema.field(at), filled).filter(pa.array((scores > 0) & (scores >= least)))

@@ -136,6 +136,15 @@ def test_languages_are_told_apart_on_held_out_texts(spark):
     assert 900 not in kept and 901 not in kept and kept[903].lang == "aa"
 
 
+def test_texts_in_a_language_never_learned_go(spark):
+    rng = random.Random(8)
+    rows = [(i, prose(rng, 60, ("aeioumn", "krstzpx")[i % 2]), ("aa", "kk")[i % 2]) for i in range(200)]
+    foreign = [(i, prose(rng, 60, "bdfghjlw"), None) for i in range(500, 520)]
+    mixed = [(600, f"{prose(rng, 60, 'aeioumn')} {prose(rng, 12, 'bdfghjlw')}", None)]
+    docs = spark.createDataFrame(rows + foreign + mixed, "doc_id long, text string, lang string")
+    assert {r.doc_id: r.lang for r in language.keep_known_languages(docs).collect()} == {**{i: l for i, _, l in rows}, 600: "aa"}
+
+
 def test_code_lengths_do_not_depend_on_neighbours():
     model = language.LanguageModel.train({"a": [b"banana bandana"], "b": [b"kiwi kayak"]})
     alone, _ = model.code_lengths([b"ana kay"])
