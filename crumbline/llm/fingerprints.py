@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from crumbline.llm.hashing import mix, range_hashes, text_chunks
 from crumbline.llm.tables import partitions, read_table
@@ -101,6 +102,17 @@ def fingerprints(texts: list[bytes]) -> Fingerprints:
     return Fingerprints(digests[new], lengths[new], np.searchsorted(text[new], np.arange(len(texts) + 1)))
 
 
+def add_fingerprints(docs: DataFrame, text: str = "text", name: str = "fingerprint") -> DataFrame:
+    """``docs`` with the fingerprint of each text in a further column ``name``; null texts count as empty."""
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, chunk in text_chunks(batches, text):
+            found = pa.array(fingerprints(chunk).strings(), pa.string())
+            yield pa.RecordBatch.from_arrays([*rows.columns, found], [*rows.schema.names, name])
+
+    kept = docs.drop(name)
+    return kept.mapInArrow(add, T.StructType([*kept.schema.fields, T.StructField(name, T.StringType())]))
+
+
 def with_next_text(docs: DataFrame, key: str, text: str) -> DataFrame:
     """``docs`` dealt into ranges of ``key`` and sorted, each range closed by a copy of the next one's first row.
 

@@ -9,12 +9,13 @@ That leaves a sixth of the runs to compare.
 
 from __future__ import annotations
 
-import hashlib
+import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crumbline.llm.hashing import Words, mix, range_hashes, text_chunks, words
@@ -99,12 +100,17 @@ def repeated_runs(docs: DataFrame, window: int) -> DataFrame:
     return by_document(docs.mapInArrow(read, ENTRIES).groupBy("fragment").applyInArrow(compare, PLACES))
 
 
-def digest(text: bytes, removed: np.ndarray) -> str:
-    """SHA-256 of the words left, joined by one space; ``removed`` marks the others."""
-    left = text.split()
-    if removed.any():
-        left = [left[i] for i in np.flatnonzero(~removed).tolist()]
-    return hashlib.sha256(b" ".join(left)).hexdigest()
+def without(text: bytes, removed: np.ndarray) -> bytes:
+    """The text without the words marked in ``removed`` and the white space after them."""
+    if not removed.any():
+        return text
+    pieces = re.findall(rb"\S+\s*", text)
+    return text[:len(text) - len(text.lstrip())] + b"".join(pieces[i] for i in np.flatnonzero(~removed).tolist())
+
+
+def words_digest(text: Column) -> Column:
+    """SHA-256 of a text's words joined by one space; null has no words."""
+    return F.sha2(F.trim(F.regexp_replace(F.coalesce(text, F.lit("")), r"\s+", " ")), 256)
 
 
 def covered(size: int, starts: np.ndarray, window: int) -> np.ndarray:
@@ -131,9 +137,9 @@ def earliest(keys: np.ndarray, second: np.ndarray, docs: np.ndarray, places: np.
 def seen_before(docs: DataFrame, window: int) -> tuple[DataFrame, DataFrame]:
     """Second level: every document's words, and the windows that began earlier elsewhere.
 
-    The first table has ``doc, n_words, text, places``: text only for documents with windows
-    that may repeat, places where windows are known to have begun earlier. The second has
-    further such ``doc, places``.
+    The first table has ``doc, n_words, text, places``: places where windows are known to have
+    begun earlier, null for documents without windows that may repeat. The second has further
+    such ``doc, places``.
     """
     fragments = partitions(docs.sparkSession)
     candidates = repeated_runs(docs, window).withColumnRenamed("places", "runs")
@@ -156,22 +162,21 @@ def seen_before(docs: DataFrame, window: int) -> tuple[DataFrame, DataFrame]:
             later = np.sort(later)
             late = cells(places[later].astype(np.int32), np.arange(len(later)),
                          np.searchsorted(text[later], np.arange(len(chunk))))
-            open_ = np.bincount(text, minlength=len(chunk)) > 0
+            open_ = pa.array(np.bincount(text, minlength=len(chunk)) > 0)
             none = pa.nulls(len(chunk), pa.binary())
             yield pa.RecordBatch.from_arrays([
-                rows.column("doc"), pa.array(sizes, pa.int64()),
-                pa.array([None if o else digest(t, np.zeros(0, bool)) for t, o in zip(chunk, open_)], pa.string()),
-                pa.array([t if o else None for t, o in zip(chunk, open_)], pa.binary()), late,
+                rows.column("doc"), pa.array(sizes, pa.int64()), rows.column("text").cast(pa.binary()),
+                pc.if_else(open_, late, pa.scalar(None, pa.binary())),
                 pa.nulls(len(chunk), pa.int32()), none, none, none, none], names)
             dealt = packed(fragment_of(keys[first], fragments), {
                 "keys": keys[first], "second": second[first], "docs": ids[text[first]], "at": places[first].astype(np.int32)})
             n = dealt.num_rows
             yield pa.RecordBatch.from_arrays([
-                pa.nulls(n, pa.int64()), pa.nulls(n, pa.int64()), pa.nulls(n, pa.string()), pa.nulls(n, pa.binary()),
-                pa.nulls(n, pa.binary()), *dealt.columns], names)
+                pa.nulls(n, pa.int64()), pa.nulls(n, pa.int64()), pa.nulls(n, pa.binary()), pa.nulls(n, pa.binary()),
+                *dealt.columns], names)
 
-    names = ["doc", "n_words", "kept_sha256", "text", "places", "fragment", "keys", "second", "docs", "at"]
-    both = stored(joined.mapInArrow(read, "doc long, n_words long, kept_sha256 string, text binary, places binary, "
+    names = ["doc", "n_words", "text", "places", "fragment", "keys", "second", "docs", "at"]
+    both = stored(joined.mapInArrow(read, "doc long, n_words long, text binary, places binary, "
                                           "fragment int, keys binary, second binary, docs binary, at binary"))
 
     def compare(_key: tuple, table: pa.Table) -> pa.Table:
@@ -182,16 +187,16 @@ def seen_before(docs: DataFrame, window: int) -> tuple[DataFrame, DataFrame]:
 
     later = (both.where(F.col("fragment").isNotNull()).select("fragment", "keys", "second", "docs", "at")
              .groupBy("fragment").applyInArrow(compare, PLACES))
-    return both.where(F.col("fragment").isNull()).select("doc", "n_words", "kept_sha256", "text", "places"), by_document(later)
+    return both.where(F.col("fragment").isNull()).select("doc", "n_words", "text", "places"), by_document(later)
 
 
 def remove_seen_passages(docs: DataFrame, window: int = 20, key: str = "doc_id", text: str = "text") -> DataFrame:
     """What is left of each text without the passages of ``window`` words or more that came earlier.
 
-    Returns ``<key>, n_words, n_removed, kept_sha256`` (of the words left, joined by one space).
-    Words are split at ASCII white space. A word goes if any window that covers it also begins earlier: in
+    Returns ``<key>, n_words, n_removed, kept``: the words of the text, how many of them went, and
+    the text left, with its white space. Words are split at ASCII white space. A word goes if any window that covers it also begins earlier: in
     a document with a smaller key, or before in the same one. Windows are judged on the texts
-    as given. Null texts have no words. Rows with a null key have no place in the order and are left out; rows that
+    as given. Null texts have no words and stay null. Rows with a null key have no place in the order and are left out; rows that
     share a key count as one document, so they take nothing from each other at equal places.
     """
     rows = docs.where(F.col(key).isNotNull()).select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text"))
@@ -200,23 +205,25 @@ def remove_seen_passages(docs: DataFrame, window: int = 20, key: str = "doc_id",
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            removed, digests = [], []
+            removed, kept = [], []
             columns = (batch.column(c).to_pylist() for c in ("n_words", "text", "places", "more"))
             for size, text_, places, more in zip(*columns):
                 gone = covered(size, np.frombuffer(places + (more or b""), np.int32), window)
                 removed.append(int(gone.sum()))
-                digests.append(digest(text_, gone))
+                kept.append(without(text_, gone))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc"), batch.column("n_words"), pa.array(removed, pa.int64()), pa.array(digests, pa.string())],
-                ["doc", "n_words", "n_removed", "kept_sha256"])
+                [batch.column("doc"), batch.column("n_words"), pa.array(removed, pa.int64()), pa.array(kept, pa.binary())],
+                ["doc", "n_words", "n_removed", "kept"])
 
-    whole = texts.where(F.col("text").isNull()).select("doc", "n_words", F.lit(0).cast("long").alias("n_removed"), "kept_sha256")
-    cut = (texts.where(F.col("text").isNotNull()).select("doc", "n_words", "text", "places")
+    whole = texts.where(F.col("places").isNull()).select(
+        "doc", "n_words", F.lit(0).cast("long").alias("n_removed"), F.col("text").alias("kept"))
+    cut = (texts.where(F.col("places").isNotNull())
            .join(later.hint("shuffle_hash"), "doc", "left")
-           .mapInArrow(finish, "doc long, n_words long, n_removed long, kept_sha256 string"))
-    return whole.unionByName(cut).withColumnRenamed("doc", key)
+           .mapInArrow(finish, "doc long, n_words long, n_removed long, kept binary"))
+    return whole.unionByName(cut).select(F.col("doc").alias(key), "n_words", "n_removed", F.col("kept").cast("string").alias("kept"))
 
 
 def document_passages(spark: SparkSession, source_dir: str) -> DataFrame:
-    """All ``documents`` without passages of 20 words or more that an earlier one has."""
-    return remove_seen_passages(read_table(spark, source_dir, "documents"))
+    """Digests of all ``documents`` without passages of 20 words or more that an earlier one has."""
+    return remove_seen_passages(read_table(spark, source_dir, "documents")).select(
+        "doc_id", "n_words", "n_removed", words_digest(F.col("kept")).alias("kept_sha256"))

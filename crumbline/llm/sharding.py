@@ -33,18 +33,20 @@ def least_loaded(items: list[tuple[int, object]], shards: int) -> dict[object, i
 
 def assign_shards(docs: DataFrame, shards: int, key: str = "doc_id", text: str = "text",
                   bundles_per_shard: int = 250, slices: int = 256) -> DataFrame:
-    """Shard and slot of every document: ``doc_id, size, text_crc32, shard, slot``.
+    """Every document, all columns kept, with its shard and slot: ``size, text_crc32, shard, slot`` are added.
 
     ``size`` is the text's UTF-8 bytes plus 16. Documents with equal texts share a shard; null
     and empty texts count as equal. Slots number the rows of a shard from 0 without gaps.
     Groups larger than one bundle's fair share are scheduled singly: at most
     ``shards * bundles_per_shard`` of them can exist. Numbering runs inside ``slices`` parts
-    of each shard and is shifted by the counts of the parts before.
+    of each shard and is shifted by the counts of the parts before. Columns of ``docs`` that
+    have the name of an added one are replaced.
     """
     spark = docs.sparkSession
     bytes_ = F.coalesce(F.encode(F.col(text), "UTF-8"), F.lit(b""))
+    own = {f"own_{i}": c for i, c in enumerate(docs.columns) if c not in ("size", "text_crc32", "shard", "slot")}
     rows = docs.select(
-        F.col(key).alias("doc_id"), (F.length(bytes_) + ROW_OVERHEAD).cast("long").alias("size"),
+        *[F.col(c).alias(name) for name, c in own.items()], F.col(key).alias("id"), (F.length(bytes_) + ROW_OVERHEAD).cast("long").alias("size"),
         F.crc32(bytes_).alias("text_crc32"), F.xxhash64(bytes_).alias("a"), F.xxhash64(F.lit(1), bytes_).alias("b"))
     n = shards * bundles_per_shard
     groups = rows.groupBy("a", "b").agg(F.sum("size").alias("size"))
@@ -64,15 +66,15 @@ def assign_shards(docs: DataFrame, shards: int, key: str = "doc_id", text: str =
     shared = table("bundle", ["bundle"]).withColumnRenamed("shard", "bundle_shard")
     sharded = (rows.withColumn("bundle", F.pmod("a", F.lit(n)))
                .join(F.broadcast(single), ["a", "b"], "left").join(F.broadcast(shared), "bundle", "left")
-               .select("doc_id", "size", "text_crc32", F.coalesce("own_shard", "bundle_shard").alias("shard"),
-                       F.pmod(F.xxhash64("doc_id", "a"), F.lit(slices)).cast("int").alias("part")))
+               .select(*own, "id", "size", "text_crc32", F.coalesce("own_shard", "bundle_shard").alias("shard"),
+                       F.pmod(F.xxhash64("id", "a"), F.lit(slices)).cast("int").alias("part")))
     before = Window.partitionBy("shard").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (sharded.groupBy("shard", "part").agg(F.count("*").alias("rows"))
                .select("shard", "part", F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("offset")))
-    order = Window.partitionBy("shard", "part").orderBy("doc_id", "text_crc32")
+    order = Window.partitionBy("shard", "part").orderBy("id", "text_crc32")
     return (sharded.withColumn("place", F.row_number().over(order) - 1)
             .join(F.broadcast(offsets), ["shard", "part"])
-            .select("doc_id", "size", "text_crc32", "shard", (F.col("offset") + F.col("place")).alias("slot")))
+            .select(*[F.col(name).alias(c) for name, c in own.items()], "size", "text_crc32", "shard", (F.col("offset") + F.col("place")).alias("slot")))
 
 
 def document_shards(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -67,8 +67,14 @@ def test_passages_match_a_plain_scan(docs, texts):
             seen.add(window)
         left = b" ".join(w for w, g in zip(words, gone) if not g)
         want[i] = (len(words), sum(gone), hashlib.sha256(left).hexdigest())
-    got = {i: (r.n_words, r.n_removed, r.kept_sha256) for i, r in by_id(passages.remove_seen_passages(docs)).items()}
-    assert got == want
+    left = passages.remove_seen_passages(docs).withColumn("kept_sha256", passages.words_digest(F.col("kept"))).persist()
+    assert {i: (r.n_words, r.n_removed, r.kept_sha256) for i, r in by_id(left).items()} == want
+    assert all(r.kept == texts[i] for i, r in by_id(left).items() if not r.n_removed)
+
+
+def test_text_around_a_removed_passage_keeps_its_lines():
+    gone = np.array([False, True, True, False, False])
+    assert passages.without(b" one\ntwo three\n\nfour\tfive\n", gone) == b" one\nfour\tfive\n"
 
 
 def test_near_copies_match_all_pairs(docs, texts):
@@ -178,6 +184,8 @@ def test_shards_are_even_gapless_and_keep_copies_together(docs, spark):
     loads = rows.groupby("shard")["size"].sum()
     assert loads.max() / loads.min() < 1.01 and rows[rows.doc_id.between(9000, 9049)].shard.nunique() == 1
     assert all(sorted(s) == list(range(len(s))) for _, s in rows.groupby("shard").slot)
+    assert {r.doc_id: r.text for r in sharding.assign_shards(docs, 4).collect()} == {r.doc_id: r.text for r in docs.collect()}
+    assert sharding.assign_shards(docs, 4).columns == [*docs.columns, "size", "text_crc32", "shard", "slot"]
     assert sharding.least_loaded([(5, "a"), (4, "b"), (3, "c"), (3, "d")], 2) == {"a": 0, "b": 1, "c": 1, "d": 0}
 
 
@@ -189,6 +197,9 @@ def test_fingerprints_follow_edits(docs, texts):
         edited = own[:len(own) - half] + other[:half]
         assert (got[i].n_chars, got[i].edited_sha256) == (len(own), hashlib.sha256(edited.encode()).hexdigest())
         assert 0 <= got[i].near_next <= 1 and 0 <= got[i].near_edited <= 1
+    added = fingerprints.add_fingerprints(docs)
+    assert added.columns == [*docs.columns, "fingerprint"]
+    assert {i: (r.text, r.fingerprint) for i, r in by_id(added).items()} == {i: (texts[i], got[i].fingerprint) for i in texts}
     assert got[1].fingerprint == got[2].fingerprint and got[1].near_next == 1
     assert 0.4 < got[60].near_edited < 0.6 and got[60].near_next < 0.05
 
