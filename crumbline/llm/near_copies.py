@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from crumbline.llm.components import connected_components
 from crumbline.llm.hashing import LOWER, NOT_SPACE, mix, range_hashes, text_chunks, words
 from crumbline.llm.packing import cells, fragment_of, packed, repeats, unpacked
-from crumbline.llm.tables import partitions, read_table, stored
+from crumbline.llm.tables import numbered, partitions, read_table, stored
 
 CHUNK = 4 << 20
 #: Documents compared in one task at a time, and n-grams counted in one matrix product.
@@ -255,37 +255,50 @@ def links_within(gathered: DataFrame, percent: int) -> DataFrame:
     return dealt.groupBy("gathering", "i", "j").applyInArrow(compare, "a long, b long")
 
 
-def near_copy_groups(docs: DataFrame, size: int = 5, percent: int = 75, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Groups of documents that links connect: ``<key>, n_shingles, component_id``.
-
-    Two documents link when their sets of ``size``-word n-grams (A-Z lower-cased, words split at ASCII white
-    space) have a Jaccard similarity of at least ``percent`` %. ``component_id`` is the smallest key
-    reachable by links. A text with fewer words has them all as its one n-gram; a null text
-    or one without words has none and links with nothing. Documents with equal sets are compared
-    as one. Rows with a null key are left out; rows that share a key count as one document.
-    """
-    rows = docs.where(F.col(key).isNotNull()).select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text"))
+def linked_groups(rows: DataFrame, size: int, percent: int) -> DataFrame:
+    """``doc, n, component`` for ``doc, text``, where each ``doc`` is there once: the smallest one that links reach."""
     counts = stored(share_counts(rows, size, percent))
     open_ = counts.where((F.col("spare") >= 0) & (F.col("n") > 0)).select("doc")
     sets = stored(document_sets(rows.join(open_.hint("shuffle_hash"), "doc"), size))
     classes = stored(sets.groupBy("a", "b").agg(F.min("doc").alias("leader")))
     members = sets.select("doc", "a", "b").join(classes, ["a", "b"]).select("doc", "leader")
-    leaders = sets.join(classes.select(F.col("leader").alias("doc")), "doc").dropDuplicates(["doc"])
+    leaders = sets.join(classes.select(F.col("leader").alias("doc")), "doc")
     gathered = connected_components(gatherings(stored(set_chunks(leaders)), percent))
     within = leaders.select("doc", "n", "hashes").join(
         gathered.select(F.col("node").alias("doc"), F.col("component").alias("gathering")), "doc")
     groups = connected_components(links_within(within, percent))
     joined = members.join(groups, F.col("leader") == F.col("node"), "left").select(
         "doc", F.coalesce("component", "leader").alias("component"))
-    return counts.join(joined, "doc", "left").select(
-        F.col("doc").alias(key), F.col("n").alias("n_shingles"), F.coalesce("component", "doc").alias("component_id"))
+    return counts.join(joined, "doc", "left").select("doc", "n", F.coalesce("component", "doc").alias("component"))
+
+
+def near_copy_groups(docs: DataFrame, size: int = 5, percent: int = 75, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """Groups of documents that links connect: ``<key>, n_shingles, component_id``.
+
+    Two documents link when their sets of ``size``-word n-grams (A-Z lower-cased, words split at ASCII white
+    space) have a Jaccard similarity of at least ``percent`` %. ``component_id`` is the smallest key
+    reachable by links. A text with fewer words has them all as its one n-gram; a null text
+    or one without words has none and links with nothing. Documents with equal sets are compared
+    as one. Rows with a null key are left out; rows that share a key are documents of their own,
+    and each has its row in the result.
+    """
+    rows, renumbered = numbered(docs.select(key, text), key, text)
+    rows = rows.where(F.col("doc").isNotNull())
+    groups = linked_groups(rows.select("doc", F.col("row")[text].alias("text")), size, percent)
+    if renumbered:
+        keys = rows.select("doc", F.col("row")[key].cast("long").alias("key"))
+        first = keys.select(F.col("doc").alias("component"), F.col("key").alias("first"))
+        groups = groups.join(keys, "doc").join(first, "component").select(
+            F.col("key").alias("doc"), "n", F.col("first").alias("component"))
+    return groups.select(F.col("doc").alias(key), F.col("n").alias("n_shingles"), F.col("component").alias("component_id"))
 
 
 def drop_near_copies(docs: DataFrame, size: int = 5, percent: int = 75, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` with only the smallest key of each group of near copies; rows with a null key stay."""
-    groups = near_copy_groups(docs, size, percent, key, text)
-    dropped = groups.where(F.col("component_id") != F.col(key)).select(F.col(key).alias("dropped"))
-    return docs.join(dropped, docs[key] == dropped["dropped"], "left_anti")
+    """``docs`` with one row of each group of near copies, of those with the smallest key; rows with a null key stay."""
+    rows, _ = numbered(docs, key, text)
+    groups = linked_groups(rows.where(F.col("doc").isNotNull()).select("doc", F.col("row")[text].alias("text")), size, percent)
+    dropped = groups.where(F.col("component") != F.col("doc")).select(F.col("doc").alias("dropped"))
+    return rows.join(dropped, F.col("doc") == F.col("dropped"), "left_anti").select("row.*")
 
 
 def document_near_copies(spark: SparkSession, source_dir: str) -> DataFrame:

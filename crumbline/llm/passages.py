@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from crumbline.llm.hashing import Words, mix, range_hashes, text_chunks, words
 from crumbline.llm.packing import cells, fragment_of, packed, repeats, unpacked
-from crumbline.llm.tables import partitions, read_table, stored
+from crumbline.llm.tables import numbered, partitions, read_table, stored
 
 CHUNK = 4 << 20
 PLACES = "fragment int, docs binary, places binary"
@@ -196,10 +196,12 @@ def remove_seen_passages(docs: DataFrame, window: int = 20, key: str = "doc_id",
     Returns ``<key>, n_words, n_removed, kept``: the words of the text, how many of them went, and
     the text left, with its white space. Words are split at ASCII white space. A word goes if any window that covers it also begins earlier: in
     a document with a smaller key, or before in the same one. Windows are judged on the texts
-    as given. Null texts have no words and stay null. Rows with a null key have no place in the order and are left out; rows that
-    share a key count as one document, so they take nothing from each other at equal places.
+    as given. Null texts have no words and stay null. Rows with a null key have no place in the order and are left out. Rows
+    that share a key are documents of their own, one after the other in a fixed order, and each has its row in the result.
     """
-    rows = docs.where(F.col(key).isNotNull()).select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text"))
+    every, renumbered = numbered(docs.select(key, text), key, text)
+    every = every.where(F.col("doc").isNotNull())
+    rows = every.select("doc", F.col("row")[text].alias("text"))
     texts, later = seen_before(rows, window)
     later = later.withColumnRenamed("places", "more")
 
@@ -220,7 +222,10 @@ def remove_seen_passages(docs: DataFrame, window: int = 20, key: str = "doc_id",
     cut = (texts.where(F.col("places").isNotNull())
            .join(later.hint("shuffle_hash"), "doc", "left")
            .mapInArrow(finish, "doc long, n_words long, n_removed long, kept binary"))
-    return whole.unionByName(cut).select(F.col("doc").alias(key), "n_words", "n_removed", F.col("kept").cast("string").alias("kept"))
+    left = whole.unionByName(cut)
+    if renumbered:
+        left = left.join(every.select("doc", F.col("row")[key].cast("long").alias("key")), "doc").drop("doc").withColumnRenamed("key", "doc")
+    return left.select(F.col("doc").alias(key), "n_words", "n_removed", F.col("kept").cast("string").alias("kept"))
 
 
 def document_passages(spark: SparkSession, source_dir: str) -> DataFrame:

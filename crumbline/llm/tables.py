@@ -44,3 +44,19 @@ def stored(df: DataFrame) -> DataFrame:
     path = posixpath.join(checkpoint_root(spark), f"table-{uuid.uuid4().hex}")
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def numbered(docs: DataFrame, key: str, text: str) -> tuple[DataFrame, bool]:
+    """``doc, row``: every row of ``docs`` with a number of its own, and whether that differs from its key.
+
+    Numbers sort like the keys; rows that share a key are in the order of a hash of their text.
+    Keys that never repeat are the numbers themselves. Rows with a null key get none.
+    """
+    rows = docs.select(F.col(key).cast("long").alias("doc"), F.struct("*").alias("row"))
+    known = rows.where(F.col("doc").isNotNull())
+    if (known.groupBy("doc").count().agg(F.max("count")).first()[0] or 0) <= 1:
+        return rows, False
+    order = ["doc", F.xxhash64(F.col("row")[text])]
+    ranges = rows.repartitionByRange(partitions(docs.sparkSession), *order).sortWithinPartitions(*order)
+    return stored(ranges.select(
+        F.when(F.col("doc").isNotNull(), F.monotonically_increasing_id()).alias("doc"), "row")), True

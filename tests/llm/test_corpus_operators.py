@@ -100,6 +100,31 @@ def test_one_near_copy_of_each_group_stays(docs):
     assert 1 in kept and 2 not in kept and 7 not in kept and {3, 4, 5, 6, 8} <= kept
 
 
+@pytest.fixture(scope="module")
+def repeated(spark):
+    """Ids that occur on several rows, with equal and with different texts; the parts of the texts."""
+    rng = random.Random(9)
+    a, b, c, d = (prose(rng, n) for n in (40, 100, 60, 30))
+    rows = [(1, a), (2, f"{d} {b}"), (2, c), (3, c), (4, d), (4, d), (5, b), (5, "few words"), (6, None), (6, None), (None, a)]
+    return spark.createDataFrame(rows, "doc_id long, text string").repartition(3), (a, b, c, d)
+
+
+def test_passages_of_rows_that_share_an_id(repeated):
+    docs, (a, b, c, d) = repeated
+    got = sorted((r.doc_id, r.n_words, r.n_removed, r.kept or "") for r in passages.remove_seen_passages(docs).collect())
+    assert got == sorted([(1, 40, 0, a), (2, 130, 0, f"{d} {b}"), (2, 60, 0, c), (3, 60, 60, ""), (4, 30, 30, ""), (4, 30, 30, ""),
+                          (5, 100, 100, ""), (5, 2, 0, "few words"), (6, 0, 0, ""), (6, 0, 0, "")])
+
+
+def test_near_copies_of_rows_that_share_an_id(repeated):
+    docs, (a, b, c, d) = repeated
+    got = sorted(tuple(r) for r in near_copies.near_copy_groups(docs).collect())
+    assert got == sorted([(1, 36, 1), (2, 126, 2), (2, 56, 2), (3, 56, 2), (4, 26, 4), (4, 26, 4), (5, 96, 2), (5, 1, 5), (6, 0, 6), (6, 0, 6)])
+    kept = [tuple(r) for r in near_copies.drop_near_copies(docs).collect()]
+    assert sorted(kept, key=str) == sorted(
+        [(1, a), (2, f"{d} {b}"), (2, c), (4, d), (5, "few words"), (6, None), (6, None), (None, a)], key=str)
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(100, 160)] + [(7, i) for i in range(8, 40)] + [(5, 5)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
