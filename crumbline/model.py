@@ -54,6 +54,10 @@ ENTITIES = (TRANSACTIONS, CUSTOMERS, SUPPLIERS, FRANCHISES, REVIEWS, CHUNKS)
 BY_SOURCE = {e.source: e for e in ENTITIES}
 
 WIDE_TABLE = "df_final"
+KPI_SUMS = "kpi_sums"       # gold: orders, units and cents per block, from which the KPIs are added up
+
+# Partition column of tables that grow with the sales: the block of transaction ids a row belongs to.
+BLOCK = "sale_block"
 
 # Source columns of the sales feed, in order; a sale's identity for copy detection.
 SALE_COLUMNS = ("transactionID", "customerID", "franchiseID", "dateTime", "product", "quantity",

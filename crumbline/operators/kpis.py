@@ -7,7 +7,7 @@ partial aggregation before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crumbline.functions.columns import cents_to_money, money_avg, money_sum, sum_cents
@@ -78,18 +78,45 @@ def total_orders(view: DataFrame) -> DataFrame:
     return view.agg(F.count("transactionID").alias("total_orders"))
 
 
-def gold_kpis(view: DataFrame) -> dict[str, DataFrame]:
-    """The nine gold tables by name."""
+# ---------------------------------------------------------------- all nine from one scan
+# What the nine KPIs group sales by; every sale counts once in each of these groupings.
+GROUPINGS = {"all": (), "franchise": ("franchise_name",), "month": ("year", "month"), "customer": ("customerID",),
+             "payment": ("paymentMethod",), "product": ("product",)}
+
+
+def kpi_sums(view: DataFrame, by: str) -> DataFrame:
+    """Orders, units and cents of the sales in ``view`` for each grouping and each value of column ``by``.
+
+    One pass over the sales (grouping sets). Columns: ``grouped_by``, the groupings' columns (null where a row isn't
+    grouped by them), ``orders, units, cents``, ``by``. Sums of different parts of the sales can be added up.
+    """
+    columns = [c for keys in GROUPINGS.values() for c in keys]
+    # A column outside a row's grouping has grouping() = 1; the first column of each grouping tells them apart.
+    name = F.coalesce(*[F.when(F.grouping(keys[0]) == 0, F.lit(name)) for name, keys in GROUPINGS.items() if keys], F.lit("all"))
+    sets = [[F.col(by), *map(F.col, keys)] for keys in GROUPINGS.values()]
+    sums = view.groupingSets(sets, by, *columns).agg(
+        name.alias("grouped_by"), F.count("transactionID").alias("orders"),
+        F.coalesce(F.sum("quantity"), F.lit(0)).cast("long").alias("units"), sum_cents("total_price").alias("cents"))
+    return sums.select("grouped_by", *columns, "orders", "units", "cents", by)
+
+
+def gold_kpis(sums: DataFrame) -> dict[str, DataFrame]:
+    """The nine gold tables by name, added up from ``kpi_sums``."""
+    def added(grouping: str, **values: Column) -> DataFrame:
+        return (sums.where(F.col("grouped_by") == grouping).groupBy(*GROUPINGS[grouping])
+                .agg(*[value.alias(name) for name, value in values.items()]))
+
+    orders, units, cents = F.sum("orders"), F.sum("units"), F.sum("cents")
     return {
-        "total_revenue": total_revenue(view),
-        "franchise_revenue": franchise_revenue(view),
-        "monthly_revenue": monthly_revenue(view),
-        "customer_spending": customer_spending(view),
-        "payment_method": payment_method_usage(view),
-        "avg_order_value": avg_order_value(view),
-        "product_orders": product_orders(view),
-        "product_performance": product_performance(view),
-        "total_orders": total_orders(view),
+        "total_revenue": added("all", total_revenue=cents_to_money(cents)),
+        "franchise_revenue": added("franchise", franchise_revenue=cents_to_money(cents)),
+        "monthly_revenue": added("month", monthly_revenue=cents_to_money(cents)),
+        "customer_spending": added("customer", total_spent=cents_to_money(cents)),
+        "payment_method": added("payment", usage_count=orders),
+        "avg_order_value": added("all", avg_order_value=money_avg(cents, orders)),
+        "product_orders": added("product", total_orders=orders),
+        "product_performance": added("product", total_quantity=units, total_revenue=cents_to_money(cents)),
+        "total_orders": added("all", total_orders=F.coalesce(orders, F.lit(0))),
     }
 
 

@@ -3,7 +3,10 @@
 * bronze: each source copied unchanged with a load time, then rows and distinct keys reported;
 * silver: six cleaned entities, the wide per-sale table built from the stored entities, the
   quality reports (stored under the ``quality`` layer, never stopping the run);
-* gold: the nine KPIs from the stored wide table.
+* gold: sums from one scan of the stored wide table, and the nine KPIs added up from them.
+
+Sales and the wide table are stored in blocks of consecutive transaction ids, so that a later
+delivery (``plans.upkeep``) renews only the blocks it touches.
 
 Each table is written through ``Lakehouse``: a new version folder, then the catalog swap, so
 a failed or interrupted run keeps the previous tables and a rerun replaces them. Reading the
@@ -17,11 +20,12 @@ import datetime as _dt
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from crumbline.model import BRONZE, ENTITIES, GOLD, QUALITY_LAYER, SILVER, WIDE_TABLE
+from crumbline.model import BLOCK, BRONZE, ENTITIES, GOLD, KPI_SUMS, QUALITY_LAYER, SILVER, TRANSACTIONS, WIDE_TABLE
 from crumbline.operators import quality
-from crumbline.operators.enrich import reporting_view, wide_sales_table
-from crumbline.operators.kpis import GOLD_TABLES, gold_kpis
+from crumbline.operators.enrich import wide_sales_table
+from crumbline.operators.kpis import GOLD_TABLES, gold_kpis, kpi_sums
 from crumbline.operators.cleaning import stamp_ingestion
 from crumbline.operators.silver import CLEANERS
 from crumbline.session import use_utc
@@ -71,6 +75,20 @@ def bronze_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- silver
+IDS_PER_BLOCK = 5_000_000
+
+
+def with_block(sales: DataFrame, ids_per_block: int) -> DataFrame:
+    """Add the block of each sale, named ``<ids per block>_<number>``: the name tells later runs the block size."""
+    number = F.floor(F.col("transactionID") / ids_per_block)
+    return sales.withColumn(BLOCK, F.format_string("%d_%d", F.lit(ids_per_block), number))
+
+
+def gathered(sales: DataFrame, blocks: int) -> DataFrame:
+    """Bring the rows of each block together, so that every block gets few and large files."""
+    return sales.hint("rebalance", BLOCK) if blocks > 1 else sales
+
+
 def silver_quality_reports(entities: dict[str, DataFrame], raw: dict[str, DataFrame],
                            wide: DataFrame) -> dict[str, DataFrame]:
     """The quality reports of the silver job, by name."""
@@ -90,14 +108,20 @@ def silver_quality_reports(entities: dict[str, DataFrame], raw: dict[str, DataFr
 
 
 def run_silver(lake: Lakehouse, raw: dict[str, DataFrame], write_reports: bool = True,
-               at: _dt.datetime | None = None) -> dict[str, DataFrame]:
+               at: _dt.datetime | None = None, ids_per_block: int = IDS_PER_BLOCK) -> dict[str, DataFrame]:
     """Clean and store the six entities, then build and store the wide table from them."""
+    first, last = raw[TRANSACTIONS.source].agg(F.min("transactionID"), F.max("transactionID")).first()
+    blocks = 1 + (last or 0) // ids_per_block - (first or 0) // ids_per_block
     stored = {}
     for entity in ENTITIES:
         clean = CLEANERS[entity.source]
-        df = clean(raw[entity.source], at) if entity.key == "transactionID" else clean(raw[entity.source])
-        stored[entity.source] = lake.write(df, SILVER, entity.silver)
-    wide = lake.write(wide_sales_table(stored), SILVER, WIDE_TABLE)
+        if entity is TRANSACTIONS:
+            df = gathered(with_block(clean(raw[entity.source], at), ids_per_block), blocks)
+        else:
+            df = clean(raw[entity.source])
+        stored[entity.source] = lake.write(df, SILVER, entity.silver).drop(BLOCK)
+    wide = gathered(with_block(wide_sales_table(stored), ids_per_block), blocks)
+    wide = lake.write(wide, SILVER, WIDE_TABLE).drop(BLOCK)
     result = {entity.silver: stored[entity.source] for entity in ENTITIES}
     result[WIDE_TABLE] = wide
     reports = silver_quality_reports(stored, raw, wide) if write_reports else {}
@@ -117,21 +141,24 @@ def silver_layer(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- gold
-def run_gold(lake: Lakehouse, wide: DataFrame) -> dict[str, DataFrame]:
-    """Compute the nine KPIs from the wide table and store them; average order value keeps its schema."""
-    view = reporting_view(wide)
-    stored = {}
-    for name, df in gold_kpis(view).items():
-        stored[name] = lake.write(df, GOLD, name, keep_schema=(name == "avg_order_value"))
-    return stored
+def run_gold(lake: Lakehouse) -> dict[str, DataFrame]:
+    """Add up the stored wide table once and store the sums, then the nine KPIs from them."""
+    wide = lake.read(SILVER, WIDE_TABLE)
+    return store_kpis(lake, lake.write(kpi_sums(wide, BLOCK), GOLD, KPI_SUMS))
+
+
+def store_kpis(lake: Lakehouse, sums: DataFrame) -> dict[str, DataFrame]:
+    """Store the nine KPIs from their sums; average order value keeps its schema."""
+    return {name: lake.write(df, GOLD, name, keep_schema=(name == "avg_order_value"))
+            for name, df in gold_kpis(sums).items()}
 
 
 def gold_layer(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build and store the wide table, then the nine gold tables from it; rows per gold table."""
     use_utc(spark)
     lake = Lakehouse(spark)
-    silver = run_silver(lake, read_sources(spark, source_dir), write_reports=False)
-    tables = run_gold(lake, silver[WIDE_TABLE])
+    run_silver(lake, read_sources(spark, source_dir), write_reports=False)
+    tables = run_gold(lake)
     return _report(spark, [(GOLD, name, _row_count(df)) for name, df in tables.items()]).drop("layer")
 
 
@@ -141,15 +168,16 @@ REFRESHED_TABLES = ([(BRONZE, e.source) for e in ENTITIES]
                     + [(GOLD, name) for name in GOLD_TABLES])
 
 
-def refresh(lake: Lakehouse, sources: dict[str, DataFrame], write_reports: bool = True) -> DataFrame:
+def refresh(lake: Lakehouse, sources: dict[str, DataFrame], write_reports: bool = True,
+            ids_per_block: int = IDS_PER_BLOCK) -> DataFrame:
     """Bronze, then silver from the bronze tables, then gold from the stored wide table.
 
     Returns one row per table written (22): layer, table_name, row_count.
     """
     use_utc(lake.spark)
     bronze = run_bronze(lake, sources)
-    run_silver(lake, bronze, write_reports)
-    run_gold(lake, lake.read(SILVER, WIDE_TABLE))
+    run_silver(lake, bronze, write_reports, ids_per_block=ids_per_block)
+    run_gold(lake)
     return _report(lake.spark, [(layer, name, _row_count(lake.read(layer, name)))
                                 for layer, name in REFRESHED_TABLES])
 

@@ -10,6 +10,10 @@ A changed schema needs a new catalog entry. It is registered under a pending nam
 entry goes, so a run stopped between the two leaves the new table there, and the next access puts
 it in place.
 
+Tables with a ``sale_block`` column are partitioned by it, and ``replace_blocks`` renews single
+partitions: their new files go to a version folder too, and then the partitions are pointed at it
+one by one. The other partitions, and their files, stay as they are.
+
 The layers' schema names come from the settings ``crumbline.layer.bronze``, ``.silver``, ``.gold``
 and ``.quality`` (with or without a leading ``spark.``), or from ``schemas``, so environments can
 share one catalog.
@@ -30,6 +34,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from crumbline.model import BLOCK
 from crumbline.session import setting, warehouse_root
 
 PENDING = "__pending"
@@ -60,11 +65,11 @@ class Lakehouse:
 
     # ------------------------------------------------------------ names
     def schema_name(self, layer: str) -> str:
-        """The catalog schema that holds a layer: the configured name, else the layer's own."""
-        if layer in self.schemas:
-            return self.schemas[layer]
-        key = f"crumbline.layer.{layer}"
-        return setting(self.spark, key) or setting(self.spark, f"spark.{key}") or layer
+        """The catalog schema that holds a layer: the configured name, else the layer's own. Looked up once."""
+        if layer not in self.schemas:
+            key = f"crumbline.layer.{layer}"
+            self.schemas[layer] = setting(self.spark, key) or setting(self.spark, f"spark.{key}") or layer
+        return self.schemas[layer]
 
     def name(self, layer: str, table: str) -> str:
         return f"`{self.schema_name(layer)}`.`{table}`"
@@ -110,12 +115,32 @@ class Lakehouse:
         if keep_schema and stored is not None and not _same_schema(stored, df.schema):
             raise SchemaMismatch(
                 f"{layer}.{table} stores {stored.simpleString()}, refusing {df.schema.simpleString()}")
+        self._point(layer, table, self._save(df, layer, table), stored, df.schema)
+        return self.read(layer, table)
+
+    def _save(self, df: DataFrame, layer: str, table: str) -> str:
+        """Write ``df`` to a new version folder of the table and return its path."""
         path = self._new_version_path(layer, table)
         versions = _written[self._table_folder(layer, table)]
         versions[path] = False
-        df.write.format(self.fmt).mode("errorifexists").save(path)
+        writer = df.write.format(self.fmt).mode("errorifexists")
+        (writer.partitionBy(BLOCK) if BLOCK in df.columns else writer).save(path)
         versions[path] = True
-        self._point(layer, table, path, stored, df.schema)
+        return path
+
+    def replace_blocks(self, df: DataFrame, layer: str, table: str) -> DataFrame:
+        """Put the rows of ``df`` in place of the blocks that occur in it; other blocks stay untouched.
+
+        Each block changes at once, several change one after the other: after a stop, repeat the call.
+        """
+        path = self._save(df, layer, table)
+        name = self.name(layer, table)
+        for row in self.spark.read.format(self.fmt).load(path).select(BLOCK).distinct().collect():
+            block = f"PARTITION ({BLOCK}='{row[0]}')"
+            folder = f"{path}/{BLOCK}={row[0]}"
+            self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {block} LOCATION '{folder}'")
+            self.spark.sql(f"ALTER TABLE {name} {block} SET LOCATION '{folder}'")
+        self.spark.catalog.refreshTable(name)
         return self.read(layer, table)
 
     def register(self, layer: str, table: str, path: str) -> DataFrame:
@@ -131,19 +156,27 @@ class Lakehouse:
     def _point(self, layer: str, table: str, path: str, stored: T.StructType | None,
                written: T.StructType) -> None:
         """Point the catalog entry at the new folder: in place when the schema is unchanged,
-        otherwise through a pending entry that takes the old one's place."""
+        otherwise, or if the table has partitions, through a pending entry that takes the old one's place."""
         name, pending = self.name(layer, table), self.name(layer, table + PENDING)
         if stored is not None:
-            if _same_schema(stored, written):
+            if _same_schema(stored, written) and BLOCK not in written.names:
                 self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
                 self.spark.catalog.refreshTable(name)
                 return
             self.spark.sql(f"DROP TABLE IF EXISTS {pending}")
-            self.spark.catalog.createTable(pending, path=path, source=self.fmt)
+            self._create(pending, path, written)
             self.spark.sql(f"DROP TABLE {name}")
             self.exists(layer, table)
             return
-        self.spark.catalog.createTable(name, path=path, source=self.fmt)
+        self._create(name, path, written)
+
+    def _create(self, name: str, path: str, written: T.StructType) -> None:
+        if BLOCK not in written.names:
+            self.spark.catalog.createTable(name, path=path, source=self.fmt)
+            return
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in written)
+        self.spark.sql(f"CREATE TABLE {name} ({columns}) USING {self.fmt} PARTITIONED BY ({BLOCK}) LOCATION '{path}'")
+        self.spark.catalog.recoverPartitions(name)
 
     def location(self, layer: str, table: str) -> str:
         rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name(layer, table)}").collect()
@@ -173,11 +206,13 @@ class Lakehouse:
         """
         if keep < 1:
             raise ValueError("the current version always stays")
-        current = os.path.basename(self.location(layer, table).rstrip("/"))
         written = _written[self._table_folder(layer, table)]
-        earlier = [path for path, complete in written.items() if complete and os.path.basename(path) != current]
+        current = {os.path.basename(self.location(layer, table).rstrip("/"))}
+        if BLOCK in self.read(layer, table).columns:  # blocks may lie in several versions
+            current |= {part for file in self.read(layer, table).inputFiles() for part in file.split("/")[-3:-2]}
+        earlier = [path for path, complete in written.items() if complete and os.path.basename(path) not in current]
         kept = set(earlier[len(earlier) - (keep - 1):])
-        for path in [p for p in written if p not in kept and os.path.basename(p) != current]:
+        for path in [p for p in written if p not in kept and os.path.basename(p) not in current]:
             folder, store = self._hadoop(path)
             store.delete(folder, True)
             del written[path]
