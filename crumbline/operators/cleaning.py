@@ -102,22 +102,42 @@ def clean_entity(df: DataFrame, entity: Entity, lenient_casts: bool = False) ->
 
 
 NULL_KEY_SPREAD = 1 << 12
+HOT_KEY_PARTS = 64
 
 
-def lookup(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """Left join on one key, with null keys spread out instead of piling into one task.
+def frequent_keys(df: DataFrame, columns: Iterable[str], share: float = 0.01) -> dict[str, list]:
+    """For each column, the values that hold at least ``share`` of the rows: at most ``1 / share`` or so.
 
-    A null key never matches, but in a shuffled join all null keys hash to the same task;
-    a feed where a large share of rows has no customer would load that task alone. The join
-    runs on (key or a salt, key is null): null-key rows get one of ``NULL_KEY_SPREAD`` salt
-    values drawn from their contents and a flag no right-side row carries, so they spread
-    over tasks and still match nothing. Output: the left columns, then the right ones.
+    One pass with a frequent-items sketch per column, which misses none and overcounts slightly.
     """
-    key_type = dict(left.dtypes)[key]
-    salt = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in left.columns]), F.lit(NULL_KEY_SPREAD))
-    keyed = left.withColumns({"_jk": F.coalesce(F.col(key), salt.cast(key_type)),
+    columns, most = list(columns), int(2 / share)
+    sketches = [F.call_function("approx_top_k", F.col(c), F.lit(most), F.lit(20 * most)).alias(c) for c in columns]
+    found = df.agg(F.count(F.lit(1)).alias("rows"), *sketches).first()
+    return {c: [x["item"] for x in found[c] or () if x["item"] is not None and x["count"] >= share * found["rows"]]
+            for c in columns}
+
+
+def lookup(left: DataFrame, right: DataFrame, key: str, hot: Iterable = ()) -> DataFrame:
+    """Left join on one key that spreads null keys, and frequent ones, over many tasks.
+
+    In a shuffled join all rows of a key meet in one task. Null keys never match but would pile up
+    there too, so the join runs on (key or a salt, key is null): null-key rows get one of
+    ``NULL_KEY_SPREAD`` salt values drawn from their contents and a flag no right-side row carries. The left rows
+    of the ``hot`` keys (see ``frequent_keys``) are dealt to ``HOT_KEY_PARTS`` parts, and each part
+    meets its own copy of the key's right-side rows. Output: the left columns, then the right ones.
+    """
+    hot, key_type = list(hot), dict(left.dtypes)[key]
+    content = F.xxhash64(*[F.col(f"`{c}`") for c in left.columns])
+    on = ["_jk", "_jnull"]
+    keyed = left.withColumns({"_jk": F.coalesce(F.col(key), F.pmod(content, F.lit(NULL_KEY_SPREAD)).cast(key_type)),
                               "_jnull": F.col(key).isNull()})
     other = right.withColumnRenamed(key, "_jk").withColumn("_jnull", F.lit(False))
-    joined = keyed.join(other, ["_jk", "_jnull"], "left")
+    if hot:
+        on.append("_jpart")
+        parts, single = F.sequence(F.lit(0), F.lit(HOT_KEY_PARTS - 1)), F.array(F.lit(0))
+        keyed = keyed.withColumn("_jpart", F.when(F.col(key).isin(hot), F.pmod(content, F.lit(HOT_KEY_PARTS)).cast("int"))
+                                 .otherwise(0))
+        other = other.withColumn("_jpart", F.explode(F.when(F.col("_jk").isin(hot), parts).otherwise(single)))
+    joined = keyed.join(other, on, "left")
     return joined.select(*[F.col(f"`{c}`") for c in left.columns],
                          *[F.col(f"`{c}`") for c in right.columns if c != key])

@@ -14,6 +14,9 @@ summed over the sale's silver rows. All other columns come from one row per key.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Mapping
+from types import MappingProxyType
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -70,7 +73,8 @@ def franchise_profile(franchises: DataFrame, suppliers: DataFrame, reviews: Data
 
 
 def sale_review_weights(transactions: DataFrame, customers: DataFrame, franchises: DataFrame,
-                        suppliers: DataFrame, reviews: DataFrame, chunks: DataFrame) -> DataFrame:
+                        suppliers: DataFrame, reviews: DataFrame, chunks: DataFrame,
+                        hot: Mapping[str, Iterable] = MappingProxyType({})) -> DataFrame:
     """(transactionID, franchiseID, reps) for sales whose franchise has review rows: each
     review of that franchise appears ``reps`` times in the sale's array. Narrow rows only;
     the review texts are attached later, once per sale."""
@@ -85,10 +89,10 @@ def sale_review_weights(transactions: DataFrame, customers: DataFrame, franchise
                              .alias("_per_row")))
     per_sale = (transactions.where(F.col("transactionID").isNotNull())
                 .select("transactionID", "customerID", "franchiseID")
-                .join(cust_rows, "customerID", "left")
+                .transform(lookup, cust_rows, "customerID", hot.get("customerID", ()))
                 .groupBy("transactionID", "franchiseID")
                 .agg(F.sum(F.greatest(F.coalesce("_ncust", F.lit(0)), F.lit(1))).alias("_w")))
-    return (per_sale.join(per_franchise, "franchiseID")
+    return (lookup(per_sale, per_franchise, "franchiseID", hot.get("franchiseID", ())).where(F.col("_per_row").isNotNull())
             .select("transactionID", "franchiseID", (F.col("_w") * F.col("_per_row")).cast("int").alias("reps")))
 
 
@@ -99,13 +103,13 @@ def repeat_each(review_list, reps) -> Column:
 
 def sale_review_parts(transactions: DataFrame, customers: DataFrame, franchises: DataFrame,
                       suppliers: DataFrame, reviews: DataFrame, chunks: DataFrame,
-                      repeat: bool = True) -> DataFrame:
+                      repeat: bool = True, hot: Mapping[str, Iterable] = MappingProxyType({})) -> DataFrame:
     """(transactionID, review_store, review_reps, merged_reviews): what a sale's review array is made of.
 
     Narrow rows: the array is ``review_store``'s list with each entry ``review_reps`` times.
     Only sales whose copies point to several stores (rare) carry their merged array itself.
     """
-    weights = sale_review_weights(transactions, customers, franchises, suppliers, reviews, chunks)
+    weights = sale_review_weights(transactions, customers, franchises, suppliers, reviews, chunks, hot)
     if not repeat:
         weights = weights.withColumn("reps", F.lit(1))
     per_sale = (weights.groupBy("transactionID")
@@ -120,7 +124,7 @@ def sale_review_parts(transactions: DataFrame, customers: DataFrame, franchises:
     return per_sale.drop("_parts").join(several, "transactionID", "left")
 
 
-def attach_reviews(sales: DataFrame, reviews: DataFrame) -> DataFrame:
+def attach_reviews(sales: DataFrame, reviews: DataFrame, hot: Iterable = ()) -> DataFrame:
     """``sales`` with ``reviews`` in place of the parts; the store's list joins last and is expanded in the projection.
 
     Nothing above this join shuffles, so the long arrays never travel. Without reviews the array is empty.
@@ -128,7 +132,7 @@ def attach_reviews(sales: DataFrame, reviews: DataFrame) -> DataFrame:
     lists = review_lists(reviews).select(F.col("franchiseID").alias("review_store"), "review_list")
     array = F.coalesce("merged_reviews", repeat_each(F.col("review_list"), F.col("review_reps")),
                        F.array().cast("array<string>"))
-    return lookup(sales, lists, "review_store").withColumn("reviews", array).drop(
+    return lookup(sales, lists, "review_store", hot).withColumn("reviews", array).drop(
         "review_store", "review_reps", "merged_reviews", "review_list")
 
 
@@ -141,12 +145,14 @@ def sale_review_arrays(transactions: DataFrame, customers: DataFrame, franchises
     return attach_reviews(sales.join(parts, "transactionID", "left"), reviews)
 
 
-def wide_sales_table(entities: dict[str, DataFrame], repeat_reviews: bool = True) -> DataFrame:
+def wide_sales_table(entities: dict[str, DataFrame], repeat_reviews: bool = True,
+                     hot: Mapping[str, Iterable] = MappingProxyType({})) -> DataFrame:
     """One enriched row per distinct non-null transactionID, from the six silver entities.
 
     ``repeat_reviews=False`` lists each review of the franchise once instead of repeating it
     as the plain joins would; the array then no longer grows with the franchise's chunks,
-    which matters when stores carry many reviews and chunks.
+    which matters when stores carry many reviews and chunks. ``hot`` names frequent ``customerID``
+    and ``franchiseID`` values, whose sales are then spread over many tasks.
 
     Columns: the sale (prices renamed unit_price/total_price, no cardNumber), the customer,
     the franchise and its supplier, one review and one chunk of the franchise (line feeds
@@ -164,10 +170,11 @@ def wide_sales_table(entities: dict[str, DataFrame], repeat_reviews: bool = True
     sales = one_sale_per_id(txn, sale_cols)
     cust_one = one_row_per_key(cust, "customerID")
     profile = franchise_profile(fr, sup, rv, ch)
-    parts = sale_review_parts(txn, cust, fr, sup, rv, ch, repeat=repeat_reviews)
+    parts = sale_review_parts(txn, cust, fr, sup, rv, ch, repeat=repeat_reviews, hot=hot)
 
-    joined = attach_reviews(lookup(lookup(sales.join(parts, "transactionID", "left"), cust_one, "customerID"),
-                                   profile, "franchiseID"), rv)
+    stores = hot.get("franchiseID", ())
+    joined = lookup(sales.join(parts, "transactionID", "left"), cust_one, "customerID", hot.get("customerID", ()))
+    joined = attach_reviews(lookup(joined, profile, "franchiseID", stores), rv, stores)
     order = (["transactionID"] + sale_cols
              + [c for c in cust_one.columns if c != "customerID"]
              + [c for c in profile.columns if c != "franchiseID"])
@@ -210,12 +217,18 @@ def join_franchise_chunks(profile: DataFrame, chunks: DataFrame) -> DataFrame:
     return profile.join(chunks, "franchiseID", "left")
 
 
-def join_transaction_customer(transactions: DataFrame, customers: DataFrame) -> DataFrame:
-    return transactions.join(customers, "customerID", "left")
+def join_transaction_customer(transactions: DataFrame, customers: DataFrame, hot: Iterable = ()) -> DataFrame:
+    """Sales with their customers; sales without one, and those of ``hot`` customers, spread over tasks."""
+    return key_first(lookup(transactions, customers, "customerID", hot), "customerID")
+
+
+def join_transaction_franchise(sales: DataFrame, profile: DataFrame, hot: Iterable = ()) -> DataFrame:
+    """Sales with their store's profile; sales without a store, and those of ``hot`` stores, spread over tasks."""
+    return key_first(lookup(sales, profile, "franchiseID", hot), "franchiseID")
 
 
-def join_transaction_franchise(sales: DataFrame, profile: DataFrame) -> DataFrame:
-    return sales.join(profile, "franchiseID", "left")
+def key_first(df: DataFrame, key: str) -> DataFrame:
+    return df.select(key, *[c for c in df.columns if c != key])
 
 
 def collect_per_key(df: DataFrame, key: str, value: str, out: str) -> DataFrame:

@@ -22,23 +22,31 @@ def customer_email_duplicates(customers: DataFrame) -> DataFrame:
 def smallest_linked_id(edges: DataFrame, node: str, via: str) -> DataFrame:
     """Per ``node``, the smallest node reachable through shared ``via`` values, as ``label``.
 
-    Label propagation: every node starts with its own id, each round a ``via`` value takes the
-    smallest label of its nodes and each node the smallest label of its values, until nothing
-    changes (the rounds needed grow with the diameter of the largest group). ``edges`` holds
-    distinct pairs without nulls. Labels are checkpointed every round so lineage does not grow.
+    Pointer jumping: every node points at a smaller node of its group, at first itself. Each round it
+    takes the smallest target that its neighbours' targets point at, hands that on to its own target, and
+    skips one step ahead. So chains shrink by half, and the rounds needed grow with the
+    logarithm of a group's size, not with its length. ``edges`` holds distinct pairs without nulls. Pointers
+    are checkpointed every round so lineage does not grow.
     """
     shared = (edges.groupBy(via).agg(F.count(F.lit(1)).alias("_n"))
               .where(F.col("_n") >= 2).select(via))
     edges = edges.join(shared, via).checkpoint()
-    labels = edges.select(node, F.col(node).alias("label")).distinct()
+    # label: the node pointed at; ahead: the one that it points at in turn.
+    pointers = edges.select(node, F.col(node).alias("label"), F.col(node).alias("ahead")).distinct()
     while True:
-        smallest = edges.join(labels, node).groupBy(via).agg(F.min("label").alias("label"))
-        following = (edges.join(smallest, via).groupBy(node).agg(F.min("label").alias("label"))).checkpoint()
-        changed = (following.join(labels.withColumnRenamed("label", "_old"), node)
-                   .where(F.col("label") != F.col("_old")).limit(1).count())
-        labels = following
+        offered = edges.join(pointers, node).groupBy(via).agg(F.min("ahead").alias("offer"))
+        nearest = edges.join(offered, via).groupBy(node).agg(F.min("offer").alias("offer"))
+        offers = pointers.join(nearest, node).select(F.explode(F.array(
+            F.struct(F.col(node), F.col("offer").alias("label")),
+            F.struct(F.col("label").alias(node), F.col("offer").alias("label")))).alias("_o")).select("_o.*")
+        labels = offers.groupBy(node).agg(F.min("label").alias("label"))
+        ahead = labels.select(F.col(node).alias("label"), F.col("label").alias("ahead"))
+        following = labels.join(ahead, "label").select(node, "label", "ahead").checkpoint()
+        changed = (following.join(pointers.select(node, F.col("ahead").alias("_old")), node)
+                   .where(F.col("ahead") != F.col("_old")).limit(1).count())
+        pointers = following
         if not changed:
-            return labels
+            return pointers.select(node, F.col("ahead").alias("label"))
 
 
 def card_identity_clusters(sales: DataFrame) -> DataFrame:

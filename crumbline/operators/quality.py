@@ -6,14 +6,15 @@ no report gathers a table or a key group into a single task.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
+from types import MappingProxyType
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from crumbline.functions.columns import FALSE_WORDS, TRUE_WORDS, flag_word
-from crumbline.operators.cleaning import drop_copies, drop_null_keys
+from crumbline.operators.cleaning import drop_copies, drop_null_keys, lookup
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -107,12 +108,14 @@ def unknown_suppliers(view: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- relations
 def join_fanout(txn: DataFrame, customers: DataFrame, franchises: DataFrame, suppliers: DataFrame,
-                reviews: DataFrame, chunks: DataFrame) -> DataFrame:
+                reviews: DataFrame, chunks: DataFrame,
+                hot: Mapping[str, Iterable] = MappingProxyType({})) -> DataFrame:
     """transactionID and the rows the plain left joins would give it, where more than one.
 
     Counted from per-key row counts, so the joins are never materialised:
     P(f) = sum over franchise rows of max(1, suppliers) x max(1, reviews) x max(1, chunks),
-    and each sale row contributes max(1, customer rows) x P(franchise).
+    and each sale row contributes max(1, customer rows) x P(franchise). Sales of the ``hot``
+    ``customerID`` and ``franchiseID`` values are spread over many tasks.
     """
     n_sup = suppliers.groupBy("supplierID").agg(F.count(F.lit(1)).alias("_s"))
     n_rev = reviews.where(F.col("franchiseID").isNotNull()).groupBy("franchiseID").agg(
@@ -132,8 +135,8 @@ def join_fanout(txn: DataFrame, customers: DataFrame, franchises: DataFrame, sup
     rows = (txn.where(F.col("transactionID").isNotNull())
             .groupBy("transactionID", "customerID", "franchiseID")
             .agg(F.count(F.lit(1)).alias("_copies")))
-    weighted = (rows.join(n_cust, "customerID", "left")
-                .join(per_franchise, "franchiseID", "left")
+    weighted = (rows.transform(lookup, n_cust, "customerID", hot.get("customerID", ()))
+                .transform(lookup, per_franchise, "franchiseID", hot.get("franchiseID", ()))
                 .select("transactionID",
                         (F.col("_copies") * F.greatest(F.coalesce("_k", F.lit(0)), one)
                          * F.coalesce("_p", one)).alias("_rows")))
@@ -142,17 +145,17 @@ def join_fanout(txn: DataFrame, customers: DataFrame, franchises: DataFrame, sup
 
 
 def orphan_report(relation: str, child: DataFrame, ref: str, parent: DataFrame, key: str) -> DataFrame:
-    """One row: child rows, null references, orphan references and distinct orphan keys."""
-    parent_keys = parent.where(F.col(key).isNotNull()).select(F.col(key).alias("_pk")).distinct()
-    flagged = (child.select(F.col(ref).alias("_ref"))
-               .join(parent_keys, F.col("_ref") == F.col("_pk"), "left")
-               .select("_ref", (F.col("_ref").isNotNull() & F.col("_pk").isNull()).alias("_orphan")))
+    """One row, from the child rows counted per reference: child rows, null references, orphan references and distinct orphan keys."""
+    parent_keys = parent.where(F.col(key).isNotNull()).select(F.col(key).alias("_ref"), F.col(key).alias("_pk")).distinct()
+    references = child.groupBy(F.col(ref).alias("_ref")).agg(F.count(F.lit(1)).alias("_n"))
+    flagged = (references.join(parent_keys, "_ref", "left")
+               .select("_n", "_ref", (F.col("_ref").isNotNull() & F.col("_pk").isNull()).alias("_orphan")))
     return flagged.agg(
         F.lit(relation).alias("relation"),
-        F.count(F.lit(1)).alias("child_rows"),
-        F.count_if(F.col("_ref").isNull()).alias("null_refs"),
-        F.count_if("_orphan").alias("orphan_refs"),
-        F.count_distinct(F.when(F.col("_orphan"), F.col("_ref"))).alias("distinct_orphan_keys"))
+        *[F.coalesce(F.sum(n), F.lit(0)).alias(name) for name, n in (
+            ("child_rows", F.col("_n")), ("null_refs", F.when(F.col("_ref").isNull(), F.col("_n"))),
+            ("orphan_refs", F.when(F.col("_orphan"), F.col("_n"))))],
+        F.count_if("_orphan").alias("distinct_orphan_keys"))
 
 
 def referential_integrity(entities: Mapping[str, DataFrame]) -> DataFrame:
@@ -188,11 +191,10 @@ def quarantine(txn: DataFrame, customers: DataFrame, franchises: DataFrame) -> D
     rows = drop_copies(txn)
     shared = (rows.where(F.col("transactionID").isNotNull()).groupBy("transactionID")
               .agg(F.count(F.lit(1)).alias("_versions")).where(F.col("_versions") > 1))
-    cust_keys = customers.select(F.col("customerID").alias("_ck")).distinct()
-    fr_keys = franchises.select(F.col("franchiseID").alias("_fk")).distinct()
+    cust_keys = customers.select("customerID", F.col("customerID").alias("_ck")).distinct()
+    fr_keys = franchises.select("franchiseID", F.col("franchiseID").alias("_fk")).distinct()
     checked = (rows.join(shared, "transactionID", "left")
-               .join(cust_keys, F.col("customerID") == F.col("_ck"), "left")
-               .join(fr_keys, F.col("franchiseID") == F.col("_fk"), "left"))
+               .transform(lookup, cust_keys, "customerID").transform(lookup, fr_keys, "franchiseID"))
     mismatch = (F.col("unitprice").isNotNull() & F.col("totalprice").isNotNull()
                 & F.col("quantity").isNotNull()
                 & (F.abs(F.col("totalprice") - F.col("quantity") * F.col("unitprice")) > F.lit(0.005)))

@@ -8,9 +8,10 @@ counts; the choice is made by an ordering computed from the rows' values:
 * its low bits hash the columns the report keeps, so the choice is repeatable.
 
 A report therefore reads only its own columns plus the total, and the pick is one
-``min_by`` per kept column over a single long: a hash aggregate with partial aggregation,
-which collapses copies map-side even when one id repeats many times. ``min_by`` keeps the
-first of equal orderings in every column alike, so all kept values come from one row.
+``min_by`` per kept column over a single long, with partial aggregation, which collapses
+copies map-side even when one id repeats many times. It is a hash aggregate as long as the kept
+columns have a fixed width; text columns make Spark sort. ``min_by`` keeps the first of equal
+orderings in every column alike, so all kept values come from one row.
 """
 
 from __future__ import annotations

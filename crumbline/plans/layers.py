@@ -26,7 +26,7 @@ from crumbline.model import BLOCK, BRONZE, ENTITIES, GOLD, KPI_SUMS, QUALITY_LAY
 from crumbline.operators import quality
 from crumbline.operators.enrich import wide_sales_table
 from crumbline.operators.kpis import GOLD_TABLES, gold_kpis, kpi_sums
-from crumbline.operators.cleaning import stamp_ingestion
+from crumbline.operators.cleaning import frequent_keys, stamp_ingestion
 from crumbline.operators.silver import CLEANERS
 from crumbline.session import use_utc
 from crumbline.sources.files import read_source, read_sources
@@ -90,8 +90,8 @@ def gathered(sales: DataFrame, blocks: int) -> DataFrame:
 
 
 def silver_quality_reports(entities: dict[str, DataFrame], raw: dict[str, DataFrame],
-                           wide: DataFrame) -> dict[str, DataFrame]:
-    """The quality reports of the silver job, by name."""
+                           wide: DataFrame, hot: dict[str, list]) -> dict[str, DataFrame]:
+    """The quality reports of the silver job, by name; ``hot`` holds the frequent keys of the sales."""
     keys = {e.source: e.key for e in ENTITIES}
     return {
         "conflicting_transaction_versions": quality.conflicting_versions(raw["sales_transactions"]),
@@ -99,7 +99,7 @@ def silver_quality_reports(entities: dict[str, DataFrame], raw: dict[str, DataFr
         "join_fanout": quality.join_fanout(
             entities["sales_transactions"], entities["sales_customers"], entities["sales_franchises"],
             entities["sales_suppliers"], entities["media_customer_reviews"],
-            entities["media_gold_reviews_chunked"]),
+            entities["media_gold_reviews_chunked"], hot),
         "price_mismatch_count": quality.price_mismatches(wide),
         "unknown_supplier_count": quality.unknown_suppliers(wide),
         "null_profile": quality.null_profile(raw),
@@ -120,11 +120,12 @@ def run_silver(lake: Lakehouse, raw: dict[str, DataFrame], write_reports: bool =
         else:
             df = clean(raw[entity.source])
         stored[entity.source] = lake.write(df, SILVER, entity.silver).drop(BLOCK)
-    wide = gathered(with_block(wide_sales_table(stored), ids_per_block), blocks)
+    hot = frequent_keys(stored[TRANSACTIONS.source], ["customerID", "franchiseID"])
+    wide = gathered(with_block(wide_sales_table(stored, hot=hot), ids_per_block), blocks)
     wide = lake.write(wide, SILVER, WIDE_TABLE).drop(BLOCK)
     result = {entity.silver: stored[entity.source] for entity in ENTITIES}
     result[WIDE_TABLE] = wide
-    reports = silver_quality_reports(stored, raw, wide) if write_reports else {}
+    reports = silver_quality_reports(stored, raw, wide, hot) if write_reports else {}
     for name, report in reports.items():
         try:
             lake.write(report, QUALITY, name)

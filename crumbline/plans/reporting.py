@@ -7,7 +7,10 @@ lookups and defaults), compute the KPI and store it as its gold table.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from crumbline.model import GOLD, SILVER, WIDE_TABLE
 from crumbline.operators import kpis
@@ -39,6 +42,21 @@ def kpi_view(spark: SparkSession, source_dir: str, columns: list[str]) -> DataFr
     return sales_view(_sales(spark, source_dir), columns, lookups)
 
 
+def kpi_by_text(spark: SparkSession, source_dir: str, text: str, columns: list[str],
+                kpi: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """A KPI per value of a text column, which is a 64-bit code until the few groups get their texts back.
+
+    Spark can choose a sale's row by hashing only if all kept values have a fixed width; with
+    texts it would sort all sales.
+    """
+    sales, filled = _sales(spark, source_dir), F.coalesce(text, F.lit("Unknown"))
+    view = sales_view(sales.withColumn(text, F.xxhash64(filled)), ["transactionID", text, *columns])
+    texts = (sales.where(F.col("transactionID").isNotNull()).select(filled.alias(text)).distinct()
+             .select(F.xxhash64(text).alias("_code"), text))
+    groups = kpi(view)
+    return groups.withColumnRenamed(text, "_code").join(texts, "_code").select(*groups.columns)
+
+
 def _store(spark: SparkSession, df: DataFrame, table: str, keep_schema: bool = False) -> DataFrame:
     return Lakehouse(spark).write(df, GOLD, table, keep_schema=keep_schema)
 
@@ -99,8 +117,12 @@ def customer_spending(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def payment_method_usage(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sales per payment method string; stored as gold payment_method."""
-    view = kpi_view(spark, source_dir, ["transactionID", "paymentMethod"])
-    return _store(spark, kpis.payment_method_usage(view), "payment_method")
+    return _store(spark, payments_by_method(spark, source_dir), "payment_method")
+
+
+def payments_by_method(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales per payment method string (not stored)."""
+    return kpi_by_text(spark, source_dir, "paymentMethod", [], kpis.payment_method_usage)
 
 
 def avg_order_value(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -111,14 +133,13 @@ def avg_order_value(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def product_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sales per product string; stored as gold product_orders."""
-    view = kpi_view(spark, source_dir, ["transactionID", "product"])
-    return _store(spark, kpis.product_orders(view), "product_orders")
+    return _store(spark, kpi_by_text(spark, source_dir, "product", [], kpis.product_orders), "product_orders")
 
 
 def product_performance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Units and revenue per product string; stored as gold product_performance."""
-    view = kpi_view(spark, source_dir, ["transactionID", "product", "quantity", "total_price"])
-    return _store(spark, kpis.product_performance(view), "product_performance")
+    table = kpi_by_text(spark, source_dir, "product", ["quantity", "total_price"], kpis.product_performance)
+    return _store(spark, table, "product_performance")
 
 
 def total_orders(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -141,8 +162,7 @@ def customer_spend_ranked(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def payment_method_ranked(spark: SparkSession, source_dir: str) -> DataFrame:
     """Payment usage with each method's rank (ties share a rank)."""
-    view = kpi_view(spark, source_dir, ["transactionID", "paymentMethod"])
-    return kpis.payment_method_ranked(kpis.payment_method_usage(view))
+    return kpis.payment_method_ranked(payments_by_method(spark, source_dir))
 
 
 def franchises_by_revenue(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from crumbline.functions.fill import auto_fill_nulls, fill_nulls
 from crumbline.model import BRONZE, CHUNKS, ENTITIES, GOLD, SUPPLIERS, TRANSACTIONS
 from crumbline.operators import enrich, kpis, quality
 from crumbline.operators.cleaning import (
-    cast_columns, drop_copies, drop_null_keys, prefix_columns, rename_columns,
+    cast_columns, drop_copies, drop_null_keys, frequent_keys, prefix_columns, rename_columns,
     stamp_ingestion,
 )
 from crumbline.operators.sales import one_sale_per_id
@@ -163,7 +163,8 @@ def join_franchise_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
 def join_transaction_customer(spark: SparkSession, source_dir: str) -> DataFrame:
     """Silver sales with their customer rows."""
     ents = silver_entities(read_sources(spark, source_dir))
-    return enrich.join_transaction_customer(ents["sales_transactions"], ents["sales_customers"])
+    hot = frequent_keys(_txn(spark, source_dir), ["customerID"])
+    return enrich.join_transaction_customer(ents["sales_transactions"], ents["sales_customers"], hot["customerID"])
 
 
 def join_transaction_franchise(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -171,7 +172,8 @@ def join_transaction_franchise(spark: SparkSession, source_dir: str) -> DataFram
     ents = silver_entities(read_sources(spark, source_dir))
     profile = enrich.franchise_profile(ents["sales_franchises"], ents["sales_suppliers"],
                                        ents["media_customer_reviews"], ents["media_gold_reviews_chunked"])
-    return enrich.join_transaction_franchise(ents["sales_transactions"], profile)
+    hot = frequent_keys(_txn(spark, source_dir), ["franchiseID"])
+    return enrich.join_transaction_franchise(ents["sales_transactions"], profile, hot["franchiseID"])
 
 
 def customers_by_spend(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -182,8 +184,7 @@ def customers_by_spend(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def payments_by_usage(spark: SparkSession, source_dir: str) -> DataFrame:
     """Payment method usage sorted most used first, ties by method."""
-    view = reporting.kpi_view(spark, source_dir, ["transactionID", "paymentMethod"])
-    return kpis.payments_by_usage(kpis.payment_method_usage(view))
+    return kpis.payments_by_usage(reporting.payments_by_method(spark, source_dir))
 
 
 def flatten_newlines_step(spark: SparkSession, source_dir: str) -> DataFrame:
