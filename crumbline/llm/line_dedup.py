@@ -21,12 +21,12 @@ def line_key(line: Column) -> Column:
     return F.struct(F.xxhash64(bare).alias("a"), F.xxhash64(F.lit(1), bare).alias("b"))
 
 
-def document_lines(docs: DataFrame, key: str, text: str, site: str) -> DataFrame:
-    """Distinct non-blank lines of each document: ``doc, site, line`` (the line's hash).
+def document_lines(docs: DataFrame, key: str, text: str, site: str, min_chars: int = 1) -> DataFrame:
+    """Distinct lines of ``min_chars`` characters or more of each document: ``doc, site, line`` (the line's hash).
 
     A null site counts as one site of its own.
     """
-    lines = F.filter(F.split(F.col(text), "\n", -1), lambda s: F.trim(F.translate(s, "\t\r", "  ")) != "")
+    lines = F.filter(F.split(F.col(text), "\n", -1), lambda s: F.length(F.trim(F.translate(s, "\t\r", "  "))) >= min_chars)
     return docs.select(
         F.col(key).alias("doc"), F.coalesce(F.xxhash64(F.col(site)), F.lit(0)).alias("site"),
         F.explode(F.array_distinct(F.transform(lines, line_key))).alias("line"))
@@ -51,16 +51,19 @@ def widespread_lines(lines: DataFrame, min_sites: int, lg_k: int = 8, margin: fl
 
 
 def drop_widespread_lines(docs: DataFrame, min_sites: int = 10, key: str = "doc_id", text: str = "text",
-                          site: str = "source", keep_emptied: bool = True) -> DataFrame:
+                          site: str = "source", keep_emptied: bool = True, min_chars: int = 10) -> DataFrame:
     """``docs`` with every line that occurs on ``min_sites`` sites or more left only where it came first.
 
     The document with the smallest key keeps its copy, so no content is lost altogether.
-    Lines compare without surrounding blanks; blank lines stay. All columns are returned, in
-    order, with ``text`` rewritten; null and empty texts, and rows with a null key, are
-    returned unchanged. A table without rows gives one without rows. Without ``keep_emptied``,
+    Lines compare without surrounding blanks. Those of under ``min_chars`` characters stay: ordinary
+    short lines reach many sites by chance. All columns are returned, in order, with ``text``
+    rewritten, whatever their names; null and empty texts, and rows with a null key, are
+    returned unchanged. Rows that share a key lose the lines that any of them has to lose. A table
+    without rows gives one without rows. Without ``keep_emptied``,
     documents that lose all their words go, such as further copies of a text found on many sites.
     """
-    lines = document_lines(docs.where(F.col(key).isNotNull()), key, text, site)
+    # Hashing lines is most of the work, so it is done once; the hashes are small.
+    lines = stored(document_lines(docs.where(F.col(key).isNotNull()), key, text, site, min_chars))
     wide = stored(widespread_lines(lines, min_sites))
     hits = (lines.select("doc", "line").join(wide, "line").where(F.col("doc") > F.col("keeper"))
             .groupBy("doc").agg(F.collect_set("line").alias("drop")))
