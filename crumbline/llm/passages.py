@@ -18,9 +18,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crumbline.llm.hashing import Words, mix, range_hashes, text_chunks, words
+from crumbline.llm.hashing import NOT_SPACE, Words, mix, range_hashes, text_chunks, words
 from crumbline.llm.packing import cells, fragment_of, packed, repeats, unpacked
-from crumbline.llm.tables import numbered, partitions, read_table, stored
+from crumbline.llm.tables import numbered, partitions, read_table
 
 CHUNK = 4 << 20
 PLACES = "fragment int, docs binary, places binary"
@@ -134,60 +134,47 @@ def earliest(keys: np.ndarray, second: np.ndarray, docs: np.ndarray, places: np.
     return first, order[(docs[order] != docs[of]) | (places[order] != places[of])]
 
 
-def seen_before(docs: DataFrame, window: int) -> tuple[DataFrame, DataFrame]:
-    """Second level: every document's words, and the windows that began earlier elsewhere.
-
-    The first table has ``doc, n_words, text, places``: places where windows are known to have
-    begun earlier, null for documents without windows that may repeat. The second has further
-    such ``doc, places``.
-    """
+def seen_before(docs: DataFrame, window: int) -> DataFrame:
+    """Second level: places where windows begin that began earlier elsewhere: ``doc, places``."""
     fragments = partitions(docs.sparkSession)
     candidates = repeated_runs(docs, window).withColumnRenamed("places", "runs")
-    joined = docs.join(candidates.hint("shuffle_hash"), "doc", "left")
+    joined = docs.join(candidates.hint("shuffle_hash"), "doc")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, chunk in text_chunks(batches, limit=CHUNK):
             found = words(chunk)
-            ids, sizes = rows.column("doc").to_numpy(), np.diff(found.first)
             marked = np.zeros(len(found.hashes) + 1, bool)
             for i, runs in enumerate(rows.column("runs").to_pylist()):
-                if runs:
-                    marked[np.frombuffer(runs, np.int32) + found.first[i]] = True
+                marked[np.frombuffer(runs, np.int32) + found.first[i]] = True
             starts, at, _ = anchors(found, window)
             starts = starts[marked[at]]
-            keys, text = range_hashes(found.hashes, starts, starts + window), found.text[starts]
+            text = found.text[starts]
+            ids, places = rows.column("doc").to_numpy()[text], starts - found.first[text]
+            keys = np.maximum(range_hashes(found.hashes, starts, starts + window), np.uint64(1))
             second = (range_hashes(found.hashes, starts, starts + window, lane=1) >> np.uint64(32)).astype(np.uint32)
-            places = starts - found.first[text]
-            first, later = earliest(keys, second, ids[text], places)
-            later = np.sort(later)
-            late = cells(places[later].astype(np.int32), np.arange(len(later)),
-                         np.searchsorted(text[later], np.arange(len(chunk))))
-            open_ = pa.array(np.bincount(text, minlength=len(chunk)) > 0)
-            none = pa.nulls(len(chunk), pa.binary())
-            yield pa.RecordBatch.from_arrays([
-                rows.column("doc"), pa.array(sizes, pa.int64()), rows.column("text").cast(pa.binary()),
-                pc.if_else(open_, late, pa.scalar(None, pa.binary())),
-                pa.nulls(len(chunk), pa.int32()), none, none, none, none], names)
-            dealt = packed(fragment_of(keys[first], fragments), {
-                "keys": keys[first], "second": second[first], "docs": ids[text[first]], "at": places[first].astype(np.int32)})
-            n = dealt.num_rows
-            yield pa.RecordBatch.from_arrays([
-                pa.nulls(n, pa.int64()), pa.nulls(n, pa.int64()), pa.nulls(n, pa.binary()), pa.nulls(n, pa.binary()),
-                *dealt.columns], names)
-
-    names = ["doc", "n_words", "text", "places", "fragment", "keys", "second", "docs", "at"]
-    both = stored(joined.mapInArrow(read, "doc long, n_words long, text binary, places binary, "
-                                          "fragment int, keys binary, second binary, docs binary, at binary"))
+            first, later = earliest(keys, second, ids, places)
+            keys[later] = 0  # known to come later, whatever other chunks hold
+            sent = np.concatenate([first, later])
+            deal = np.where(keys[sent] == 0, mix(ids[sent].astype(np.uint64)), keys[sent])
+            yield packed(fragment_of(deal, fragments), {
+                "keys": keys[sent], "second": second[sent], "docs": ids[sent], "at": places[sent].astype(np.int32)})
 
     def compare(_key: tuple, table: pa.Table) -> pa.Table:
         keys, second, ids, at = (unpacked(table, c, t) for c, t in (
             ("keys", np.uint64), ("second", np.uint32), ("docs", np.int64), ("at", np.int32)))
-        _, late = earliest(keys, second, ids, at)
+        known, open_ = np.flatnonzero(keys == 0), np.flatnonzero(keys)
+        late = np.append(known, open_[earliest(keys[open_], second[open_], ids[open_], at[open_])[1]])
         return to_documents(ids[late], at[late], fragments)
 
-    later = (both.where(F.col("fragment").isNotNull()).select("fragment", "keys", "second", "docs", "at")
-             .groupBy("fragment").applyInArrow(compare, PLACES))
-    return both.where(F.col("fragment").isNull()).select("doc", "n_words", "text", "places"), by_document(later)
+    return by_document(joined.mapInArrow(read, "fragment int, keys binary, second binary, docs binary, at binary")
+                       .groupBy("fragment").applyInArrow(compare, PLACES))
+
+
+def word_counts(texts: list[bytes]) -> np.ndarray:
+    """Number of words of each text."""
+    inside = NOT_SPACE[np.frombuffer(b"\n" + b"\n".join(texts) + b"\n", np.uint8)]
+    starts = np.flatnonzero(inside[1:] & ~inside[:-1]) + 1
+    return np.diff(np.searchsorted(starts, np.cumsum([1] + [len(t) + 1 for t in texts])))
 
 
 def remove_seen_passages(docs: DataFrame, window: int = 20, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -198,31 +185,27 @@ def remove_seen_passages(docs: DataFrame, window: int = 20, key: str = "doc_id",
     a document with a smaller key, or before in the same one. Windows are judged on the texts
     as given. Null texts have no words and stay null. Rows with a null key have no place in the order and are left out. Rows
     that share a key are documents of their own, one after the other in a fixed order, and each has its row in the result.
+    An empty table gives an empty one; other columns are not looked at.
     """
     every, renumbered = numbered(docs.select(key, text), key, text)
     every = every.where(F.col("doc").isNotNull())
     rows = every.select("doc", F.col("row")[text].alias("text"))
-    texts, later = seen_before(rows, window)
-    later = later.withColumnRenamed("places", "more")
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            removed, kept = [], []
-            columns = (batch.column(c).to_pylist() for c in ("n_words", "text", "places", "more"))
-            for size, text_, places, more in zip(*columns):
-                gone = covered(size, np.frombuffer(places + (more or b""), np.int32), window)
-                removed.append(int(gone.sum()))
-                kept.append(without(text_, gone))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc"), batch.column("n_words"), pa.array(removed, pa.int64()), pa.array(kept, pa.binary())],
+        for rows, chunk in text_chunks(batches):
+            sizes, removed, kept = word_counts(chunk), np.zeros(len(chunk), np.int64), chunk
+            for i, places in enumerate(rows.column("places").to_pylist()):
+                if places:
+                    gone = covered(sizes[i], np.frombuffer(places, np.int32), window)
+                    removed[i], kept[i] = gone.sum(), without(chunk[i], gone)
+            yield pa.RecordBatch.from_arrays([
+                rows.column("doc"), pa.array(sizes, pa.int64()), pa.array(removed),
+                pc.if_else(rows.column("text").is_valid(), pa.array(kept, pa.binary()), pa.scalar(None, pa.binary()))],
                 ["doc", "n_words", "n_removed", "kept"])
 
-    whole = texts.where(F.col("places").isNull()).select(
-        "doc", "n_words", F.lit(0).cast("long").alias("n_removed"), F.col("text").alias("kept"))
-    cut = (texts.where(F.col("places").isNotNull())
-           .join(later.hint("shuffle_hash"), "doc", "left")
-           .mapInArrow(finish, "doc long, n_words long, n_removed long, kept binary"))
-    left = whole.unionByName(cut)
+    # Both joins deal the texts by document, so Spark shuffles them once.
+    left = (rows.join(seen_before(rows, window).hint("shuffle_hash"), "doc", "left")
+            .mapInArrow(finish, "doc long, n_words long, n_removed long, kept binary"))
     if renumbered:
         left = left.join(every.select("doc", F.col("row")[key].cast("long").alias("key")), "doc").drop("doc").withColumnRenamed("key", "doc")
     return left.select(F.col("doc").alias(key), "n_words", "n_removed", F.col("kept").cast("string").alias("kept"))
