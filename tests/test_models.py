@@ -44,3 +44,19 @@ def test_sales_of_stores_without_reviews_have_an_empty_list(spark):
     chunks = spark.createDataFrame([(10,), (10,)], "franchiseID long")
     got = enrich.sale_review_arrays(sales, customers, stores, suppliers, reviews, chunks).collect()
     assert {r.transactionID: r.reviews for r in got} == {1: ["fine", "fine", "good", "good"], 2: [], 3: []}
+
+
+def test_topics_name_the_most_frequent_word_of_each_bucket(spark):
+    """With four buckets for all words, most share one; the word that stands for it is the most frequent."""
+    texts = ["bread bread bread crust", "bread oven loaf", "coffee coffee latte", "coffee bread cup", None]
+    reviews = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "franchiseID long, review string")
+    chunks = spark.createDataFrame([], "franchiseID long, chunked_text string")
+    got = models.review_topic_clusters(reviews, chunks, topics=2, buckets=4).collect()
+    assert sorted(r.franchiseID for r in got) == [0, 1, 2, 3]
+    assert all("bread" in r.top_terms and len(r.top_terms) <= 4 for r in got)
+
+
+def test_churn_without_dated_sales_has_no_rows(spark):
+    sales = spark.createDataFrame([(1, 1, 1, None, "Rye", 1, 8.0)], SALES)
+    customers = spark.createDataFrame([(1,)], "customerID long")
+    assert models.customer_churn_scores(sales, customers).count() == 0
