@@ -241,6 +241,7 @@ def links_within(gathered: DataFrame, percent: int) -> DataFrame:
         a, b = np.flatnonzero(own == i), np.flatnonzero(own == j)
         common = overlaps([sets[x] for x in a], [sets[x] for x in b]) if len(a) and len(b) else np.zeros((len(a), len(b)))
         linked = np.zeros((len(ids), len(ids)), bool)
+        common = common.astype(np.int64)  # 32-bit floats would round the products of long texts
         linked[np.ix_(a, b)] = 100 * common >= percent * (n[a][:, None] + n[b][None, :] - common)
         linked |= linked.T
         out, left = [], np.ones(len(ids), bool)
@@ -280,7 +281,7 @@ def near_copy_groups(docs: DataFrame, size: int = 5, percent: int = 75, key: str
     reachable by links. A text with fewer words has them all as its one n-gram; a null text
     or one without words has none and links with nothing. Documents with equal sets are compared
     as one. Rows with a null key are left out; rows that share a key are documents of their own,
-    and each has its row in the result.
+    and each has its row in the result. An empty table gives an empty one; other columns are not looked at.
     """
     rows, renumbered = numbered(docs.select(key, text), key, text)
     rows = rows.where(F.col("doc").isNotNull())

@@ -288,3 +288,15 @@ def test_empty_tables_give_empty_results(spark, docs):
         passages.remove_seen_passages(none), near_copies.near_copy_groups(none), neighbours.nearest(vectors, vectors),
         toxicity.score_toxicity(none, none, none.select("doc_id", F.lit(1).alias("toxic")))]
     assert [r.count() for r in results] == [0] * len(results)
+
+
+def test_texts_that_share_exactly_three_quarters_of_very_many_ngrams_link(spark):
+    """750,009 of 1,000,012 n-grams: 32-bit floats would round the product below the limit."""
+    common, first, second = 750_009, 875_010, 875_011
+    a = np.arange(1, first + 1, dtype=np.uint64)
+    b = np.arange(first - common + 1, first - common + 1 + second, dtype=np.uint64)
+    one_less = b + np.uint64(1)
+    schema = "gathering long, doc long, n long, hashes binary"
+    rows = [(1, 1, len(a), a.tobytes()), (1, 2, len(b), b.tobytes()), (2, 3, len(a), a.tobytes()), (2, 4, len(b), one_less.tobytes())]
+    links = near_copies.links_within(spark.createDataFrame(rows, schema), 75).collect()
+    assert {(r.a, r.b) for r in links if r.a != r.b} == {(1, 2)}
