@@ -115,14 +115,14 @@ class BytePairs:
         n, bits = len(pieces), size.bit_length() - 1
         lengths = np.fromiter(map(len, pieces), np.int64, n)
         byte_ids = np.array([self.ranks[bytes([b])] for b in range(256)])
-        token = np.full((n, size + 1), -1, np.int64)
+        token = np.full((n, size + 1), -1, np.int32)
         token[np.arange(size + 1) < lengths[:, None]] = byte_ids[np.frombuffer(b"".join(pieces), np.uint8)]
-        after = np.tile(np.arange(1, size + 2), (n, 1))
-        before = np.tile(np.arange(-1, size), (n, 1))
+        after = np.tile(np.arange(1, size + 2, dtype=np.int32), (n, 1))
+        before = np.tile(np.arange(-1, size, dtype=np.int32), (n, 1))
         tree = np.full((n, 2 * size), NONE)
 
         def pair(row: np.ndarray, at: np.ndarray) -> np.ndarray:
-            left, right = token[row, at], token[row, after[row, at]]
+            left, right = token[row, at].astype(np.int64), token[row, after[row, at]]
             found = self.pairs.find(((left + 1 << 32) + right + 1).astype(np.uint64))
             return (self.formed[found] << bits) + at
 
@@ -203,7 +203,7 @@ def encode_bytes(docs: DataFrame, vocabulary: BytePairs, text: str = "text", int
     @F.arrow_udf("array<int>")
     def encoded(texts: pa.Array) -> pa.Array:
         batch = pa.RecordBatch.from_arrays([texts], ["text"])
-        ids = [shared.value.encode([t.decode() for t in chunk]) for _, chunk in text_chunks([batch], limit=1 << 22)]
+        ids = [shared.value.encode([t.decode() for t in chunk]) for _, chunk in text_chunks([batch])]
         return blank_nulls(pa.concat_arrays([*ids, pa.array([], pa.list_(pa.int32()))]), texts)
 
     return docs.withColumn(into, encoded(F.col(text).cast("string")))
