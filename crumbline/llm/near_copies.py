@@ -22,7 +22,7 @@ from crumbline.llm.hashing import LOWER, NOT_SPACE, mix, range_hashes, text_chun
 from crumbline.llm.packing import cells, fragment_of, packed, repeats, unpacked
 from crumbline.llm.tables import numbered, partitions, read_table, stored
 
-CHUNK = 4 << 20
+CHUNK = 1 << 20
 #: Documents compared in one task at a time, and n-grams counted in one matrix product.
 BLOCK, WIDTH = 256, 4096
 HALF = np.uint64(1 << 63)
