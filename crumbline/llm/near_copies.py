@@ -2,10 +2,11 @@
 
 The global order of n-gram hashes is cut into fragments. Each fragment counts on its own how
 much a document shares with others, and the counts are summed per document: one that shares
-too little over half of the order can't have a near copy, and most end there. The few left are gathered by their rarest
-n-grams, at least one of which near copies must share. Inside a gathering, overlaps are again
-counted fragment by fragment and summed per pair; only links that join something new are kept,
-never all pairs.
+too little over half of the order can't have a near copy, and most end there. Near copies share at least
+one of their rarest n-grams, so documents that do are candidates. Each is paired with the likeliest original
+among them; fragments count what a pair has in common, and the counts are summed per pair. That
+decides most groups. Only documents that share rare n-grams with another group than their own are then
+compared with all of those groups, in blocks that keep only links joining something new, never all pairs.
 """
 
 from __future__ import annotations
@@ -20,9 +21,11 @@ from pyspark.sql import functions as F
 from crumbline.llm.components import connected_components
 from crumbline.llm.hashing import LOWER, NOT_SPACE, mix, range_hashes, text_chunks, words
 from crumbline.llm.packing import cells, fragment_of, packed, repeats, unpacked
-from crumbline.llm.tables import numbered, partitions, read_table, stored
+from crumbline.llm.tables import broadcast_if_small, numbered, partitions, read_table, stored
 
 CHUNK = 1 << 20
+#: Least number of fragments that pairs are counted in, and the n-grams of one text that a fragment holds on average at most.
+FRAGMENTS, FRAGMENT_NGRAMS = 4, 100_000
 #: Documents compared in one task at a time, and n-grams counted in one matrix product.
 BLOCK, WIDTH = 256, 4096
 HALF = np.uint64(1 << 63)
@@ -153,18 +156,20 @@ def ngram_frequencies(chunks: DataFrame) -> DataFrame:
             .groupBy("fragment").applyInArrow(total, "chunk long, keys binary, counts binary"))
 
 
-def gatherings(chunks: DataFrame, percent: int) -> DataFrame:
-    """Links ``a, b`` that gather all documents sharing one of their rarest n-grams.
+def rare_ngrams(chunks: DataFrame, percent: int) -> DataFrame:
+    """``doc, common, rare``: the rarest n-grams of each document that others have too, packed.
+
+    ``common`` is the mean number of documents that have its n-grams. It is highest for the text that others are edits of.
 
     Near copies have at least one in common among the rarest ``100 - percent`` % (and one more) of either.
     """
-    fragments = partitions(chunks.sparkSession)
     counts = ngram_frequencies(chunks).groupBy("chunk").agg(
         F.collect_list("keys").alias("keys"), F.collect_list("counts").alias("counts"))
 
     def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
+            for i in range(batch.num_rows):
+                row = batch.slice(i, 1).to_pylist()[0]
                 ids, n = np.frombuffer(row["docs"], np.int64), np.frombuffer(row["n"], np.int64)
                 hashes = np.frombuffer(row["hashes"], np.uint64)
                 keys = np.frombuffer(b"".join(row["keys"] or []), np.uint64)
@@ -175,6 +180,7 @@ def gatherings(chunks: DataFrame, percent: int) -> DataFrame:
                 known = keys[place] == hashes if len(keys) else np.zeros(len(hashes), bool)
                 text = np.repeat(np.arange(len(ids)), n)[known]
                 shared, often = hashes[known], times[place[known]]
+                common = (np.bincount(text, often - 1.0, len(ids)) / np.maximum(n, 1) + 1).astype(np.float32)
                 order = np.lexsort((shared, often, text))
                 text, shared = text[order], shared[order]
                 held = np.bincount(text, minlength=len(ids))
@@ -182,25 +188,89 @@ def gatherings(chunks: DataFrame, percent: int) -> DataFrame:
                 # N-grams found nowhere else are the rarest of all and link nothing.
                 early = nth < (n * (100 - percent) // 100 + 1 - (n - held))[text]
                 text, shared = text[early], shared[early]
-                order, begins, copies = repeats(shared)
-                lead = np.repeat(ids[text[order[begins]]], copies)
-                follow = ids[text[order]]
-                pairs = np.unique(np.stack([lead[lead != follow], follow[lead != follow]]), axis=1)
-                keys = np.concatenate([np.maximum(shared[order[begins]], np.uint64(1)), np.zeros(pairs.shape[1], np.uint64)])
-                a = np.concatenate([ids[text[order[begins]]], pairs[0]])
-                deal = np.where(keys == 0, mix(a.astype(np.uint64)), keys)
-                yield packed(fragment_of(deal, fragments), {"keys": keys, "a": a, "b": np.concatenate([a[:len(begins)], pairs[1]])})
+                at = np.searchsorted(text, np.arange(len(ids)))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(ids), pa.array(common), cells(shared, np.arange(len(shared)), at)], ["doc", "common", "rare"])
+
+    return chunks.join(counts, "chunk", "left").mapInArrow(rarest, "doc long, common float, rare binary")
+
+
+def leading(keys: np.ndarray, docs: np.ndarray, common: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Like ``repeats``, with the most common document first under each key, of equal ones the smallest."""
+    ranked = np.lexsort((docs, -common))
+    order, begins, times = repeats(keys[ranked])
+    return ranked[order], begins, times
+
+
+def star_pairs(rare: DataFrame) -> DataFrame:
+    """Pairs ``a, b`` that connect all documents sharing a rare n-gram: as many as documents, not all pairs.
+
+    The others are paired with the document that has the most common n-grams, the likeliest original of all.
+    """
+    fragments = partitions(rare.sparkSession)
+
+    def lead(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, chunk in text_chunks(batches, "rare", CHUNK):
+            shared = np.frombuffer(b"".join(chunk), np.uint64)
+            doc = np.repeat(np.arange(len(chunk)), [len(x) // 8 for x in chunk])
+            ids, common = (rows.column(c).to_numpy()[doc] for c in ("doc", "common"))
+            order, begins, copies = leading(shared, ids, common)
+            first, follow = ids[order[begins]], ids[order]
+            leads = np.repeat(first, copies)
+            pairs = np.unique(np.stack([leads, follow])[:, leads != follow], axis=1)
+            # Pairs found here travel with key 0; of each n-gram, one document meets those of other chunks.
+            keys = np.concatenate([np.maximum(shared[order[begins]], np.uint64(1)), np.zeros(pairs.shape[1], np.uint64)])
+            a = np.concatenate([first, pairs[0]])
+            yield packed(fragment_of(np.where(keys == 0, mix(a.astype(np.uint64)), keys), fragments),
+                         {"keys": keys, "a": a, "b": np.concatenate([first, pairs[1]]),
+                          "common": np.concatenate([common[order[begins]], np.zeros(pairs.shape[1], np.float32)])})
 
     def link(_key: tuple, table: pa.Table) -> pa.Table:
-        keys, a, b = (unpacked(table, c, t) for c, t in (("keys", np.uint64), ("a", np.int64), ("b", np.int64)))
-        order, begins, times = repeats(keys)
-        lead = np.where(keys[order] == 0, a[order], np.repeat(a[order[begins]], times))
-        pairs = np.unique(np.stack([lead, b[order]]), axis=1)
+        keys, a, b, common = (unpacked(table, c, t) for c, t in (
+            ("keys", np.uint64), ("a", np.int64), ("b", np.int64), ("common", np.float32)))
+        order, begins, times = leading(keys, a, common)
+        leads = np.where(keys[order] == 0, a[order], np.repeat(a[order[begins]], times))
+        pairs = np.unique(np.stack([leads, b[order]]), axis=1)
         pairs = pairs[:, pairs[0] != pairs[1]]
         return pa.table({"a": pa.array(pairs[0], pa.int64()), "b": pa.array(pairs[1], pa.int64())})
 
-    return (chunks.join(counts, "chunk", "left").mapInArrow(rarest, "fragment int, keys binary, a binary, b binary")
-            .groupBy("fragment").applyInArrow(link, "a long, b long"))
+    return (rare.mapInArrow(lead, "fragment int, keys binary, a binary, b binary, common binary")
+            .groupBy("fragment").applyInArrow(link, "a long, b long")
+            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+
+
+def near_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Those of the distinct ``pairs`` (``a, b``) whose sets have a similarity of at least ``percent`` %.
+
+    The order of all n-grams is cut into fragments. Each fragment of a pair is counted on its own, wherever
+    Spark puts it, and the counts are summed per pair. The longest set decides the number of fragments, so a
+    row stays small however long the texts are.
+    """
+    longest = sets.agg(F.max("n")).first()[0] or 0
+    fragments = max(FRAGMENTS, -(-longest // FRAGMENT_NGRAMS))
+
+    def parts(side: str) -> DataFrame:
+        def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for rows, chunk in text_chunks(batches, "hashes", CHUNK):
+                hashes = np.frombuffer(b"".join(chunk), np.uint64)
+                n = np.array([len(x) // 8 for x in chunk])
+                part = np.repeat(np.arange(len(chunk)), n) * fragments + fragment_of(hashes, fragments)
+                begins = np.flatnonzero(np.append(True, part[1:] != part[:-1])) if len(part) else part
+                row = part[begins] // fragments
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(rows.column("doc").to_numpy()[row]), pa.array(n[row]), pa.array(part[begins] % fragments, pa.int32()),
+                     pa.ListArray.from_arrays(pa.array(np.append(begins, len(part)), pa.int32()), pa.array(hashes.view(np.int64)))],
+                    [side, f"n_{side}", "fragment", f"grams_{side}"])
+
+        used = broadcast_if_small(stored(pairs.select(F.col(side).alias("doc")).distinct()))
+        return (sets.select("doc", "hashes").join(used, "doc", "left_semi")
+                .mapInArrow(cut, f"{side} long, n_{side} long, fragment int, grams_{side} array<long>"))
+
+    common = F.sum(F.size(F.array_intersect("grams_a", "grams_b"))).alias("common")
+    return (pairs.join(parts("b"), "b").join(parts("a"), ["a", "fragment"])
+            .where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
+            .groupBy("a", "b", "n_a", "n_b").agg(common)
+            .where(100 * F.col("common") >= percent * (F.col("n_a") + F.col("n_b") - F.col("common"))).select("a", "b"))
 
 
 def overlaps(first: list[np.ndarray], second: list[np.ndarray]) -> np.ndarray:
@@ -256,6 +326,23 @@ def links_within(gathered: DataFrame, percent: int) -> DataFrame:
     return dealt.groupBy("gathering", "i", "j").applyInArrow(compare, "a long, b long")
 
 
+def undecided(stars: DataFrame, groups: DataFrame) -> DataFrame:
+    """``doc, gathering``: documents that may have near copies outside of their group (``node, component``).
+
+    Documents that share a rare n-gram are connected by ``stars``. So whoever shares one with another
+    group belongs to a group that some star pair leaves; such groups are gathered.
+    """
+    def group(side: str) -> DataFrame:
+        return groups.select(F.col("node").alias(side), F.col("component").alias(f"of_{side}"))
+
+    pairs = stored(stars.join(group("a"), "a", "left").join(group("b"), "b", "left").select(
+        "a", "b", F.coalesce("of_a", "a").alias("of_a"), F.coalesce("of_b", "b").alias("of_b")))
+    gathered = connected_components(pairs.select(F.col("of_a").alias("a"), F.col("of_b").alias("b")))
+    docs = pairs.select(F.explode(F.array(F.struct(F.col("a").alias("doc"), F.col("of_a").alias("node")),
+                                          F.struct(F.col("b").alias("doc"), F.col("of_b").alias("node")))).alias("x"))
+    return docs.select("x.*").distinct().join(gathered, "node").select("doc", F.col("component").alias("gathering"))
+
+
 def linked_groups(rows: DataFrame, size: int, percent: int) -> DataFrame:
     """``doc, n, component`` for ``doc, text``, where each ``doc`` is there once: the smallest one that links reach."""
     counts = stored(share_counts(rows, size, percent))
@@ -264,10 +351,11 @@ def linked_groups(rows: DataFrame, size: int, percent: int) -> DataFrame:
     classes = stored(sets.groupBy("a", "b").agg(F.min("doc").alias("leader")))
     members = sets.select("doc", "a", "b").join(classes, ["a", "b"]).select("doc", "leader")
     leaders = sets.join(classes.select(F.col("leader").alias("doc")), "doc")
-    gathered = connected_components(gatherings(stored(set_chunks(leaders)), percent))
-    within = leaders.select("doc", "n", "hashes").join(
-        gathered.select(F.col("node").alias("doc"), F.col("component").alias("gathering")), "doc")
-    groups = connected_components(links_within(within, percent))
+    stars = stored(star_pairs(stored(rare_ngrams(stored(set_chunks(leaders)), percent))))
+    near = stored(near_pairs(stars, leaders, percent))
+    gathered = undecided(stars, connected_components(near))
+    within = leaders.select("doc", "n", "hashes").join(gathered, "doc")
+    groups = connected_components(near.unionByName(links_within(within, percent)))
     joined = members.join(groups, F.col("leader") == F.col("node"), "left").select(
         "doc", F.coalesce("component", "leader").alias("component"))
     return counts.join(joined, "doc", "left").select("doc", "n", F.coalesce("component", "doc").alias("component"))

@@ -300,3 +300,14 @@ def test_texts_that_share_exactly_three_quarters_of_very_many_ngrams_link(spark)
     rows = [(1, 1, len(a), a.tobytes()), (1, 2, len(b), b.tobytes()), (2, 3, len(a), a.tobytes()), (2, 4, len(b), one_less.tobytes())]
     links = near_copies.links_within(spark.createDataFrame(rows, schema), 75).collect()
     assert {(r.a, r.b) for r in links if r.a != r.b} == {(1, 2)}
+
+
+def test_pairs_are_counted_by_fragment_up_to_the_exact_limit(spark):
+    """Of a million n-grams, one set shares exactly 75 %, another one n-gram less."""
+    step = np.uint64(2 ** 64 // 1_100_000)
+    grams = np.arange(1_000_000, dtype=np.uint64) * step
+    whole, at_limit, below = grams, grams[:750_000], grams[:749_999]
+    rows = [(i, len(x), bytearray(x.tobytes())) for i, x in enumerate((whole, at_limit, below))]
+    sets = spark.createDataFrame(rows, "doc long, n long, hashes binary")
+    pairs = spark.createDataFrame([(0, 1), (0, 2), (1, 2)], "a long, b long")
+    assert sorted(tuple(r) for r in near_copies.near_pairs(pairs, sets, 75).collect()) == [(0, 1), (1, 2)]
