@@ -129,6 +129,19 @@ def set_chunks(sets: DataFrame) -> DataFrame:
     return sets.select("doc", "n", "hashes").mapInArrow(pack, "chunk long, docs binary, n binary, hashes binary")
 
 
+def chunk_sets(chunks: DataFrame) -> DataFrame:
+    """``doc, n, hashes``: the sets that ``set_chunks`` packed, one document per row again."""
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                ids, n, hashes = (np.frombuffer(batch.column(c)[i].as_py(), t)
+                                  for c, t in (("docs", np.int64), ("n", np.int64), ("hashes", np.uint64)))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(ids), pa.array(n), cells(hashes, np.arange(len(hashes)), np.cumsum(n) - n)], ["doc", "n", "hashes"])
+
+    return chunks.select("docs", "n", "hashes").mapInArrow(unpack, "doc long, n long, hashes binary")
+
+
 def ngram_frequencies(chunks: DataFrame) -> DataFrame:
     """In how many documents the n-grams of each chunk occur, where in more than one: ``chunk, keys, counts``."""
     fragments = partitions(chunks.sparkSession)
@@ -239,14 +252,13 @@ def star_pairs(rare: DataFrame) -> DataFrame:
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
 
-def near_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def near_pairs(pairs: DataFrame, sets: DataFrame, percent: int, longest: int) -> DataFrame:
     """Those of the distinct ``pairs`` (``a, b``) whose sets have a similarity of at least ``percent`` %.
 
     The order of all n-grams is cut into fragments. Each fragment of a pair is counted on its own, wherever
-    Spark puts it, and the counts are summed per pair. The longest set decides the number of fragments, so a
-    row stays small however long the texts are.
+    Spark puts it, and the counts are summed per pair. The size of the ``longest`` set decides the number of
+    fragments, so a row stays small however long the texts are.
     """
-    longest = sets.agg(F.max("n")).first()[0] or 0
     fragments = max(FRAGMENTS, -(-longest // FRAGMENT_NGRAMS))
 
     def parts(side: str) -> DataFrame:
@@ -350,11 +362,12 @@ def linked_groups(rows: DataFrame, size: int, percent: int) -> DataFrame:
     sets = stored(document_sets(rows.join(open_.hint("shuffle_hash"), "doc"), size))
     classes = stored(sets.groupBy("a", "b").agg(F.min("doc").alias("leader")))
     members = sets.select("doc", "a", "b").join(classes, ["a", "b"]).select("doc", "leader")
-    leaders = sets.join(classes.select(F.col("leader").alias("doc")), "doc")
-    stars = stored(star_pairs(stored(rare_ngrams(stored(set_chunks(leaders)), percent))))
-    near = stored(near_pairs(stars, leaders, percent))
+    chunks = stored(set_chunks(sets.join(classes.select(F.col("leader").alias("doc")), "doc")))
+    leaders = chunk_sets(chunks)
+    stars = stored(star_pairs(stored(rare_ngrams(chunks, percent))))
+    near = stored(near_pairs(stars, leaders, percent, sets.agg(F.max("n")).first()[0] or 0))
     gathered = undecided(stars, connected_components(near))
-    within = leaders.select("doc", "n", "hashes").join(gathered, "doc")
+    within = leaders.join(gathered, "doc")
     groups = connected_components(near.unionByName(links_within(within, percent)))
     joined = members.join(groups, F.col("leader") == F.col("node"), "left").select(
         "doc", F.coalesce("component", "leader").alias("component"))

@@ -310,4 +310,4 @@ def test_pairs_are_counted_by_fragment_up_to_the_exact_limit(spark):
     rows = [(i, len(x), bytearray(x.tobytes())) for i, x in enumerate((whole, at_limit, below))]
     sets = spark.createDataFrame(rows, "doc long, n long, hashes binary")
     pairs = spark.createDataFrame([(0, 1), (0, 2), (1, 2)], "a long, b long")
-    assert sorted(tuple(r) for r in near_copies.near_pairs(pairs, sets, 75).collect()) == [(0, 1), (1, 2)]
+    assert sorted(tuple(r) for r in near_copies.near_pairs(pairs, sets, 75, len(whole)).collect()) == [(0, 1), (1, 2)]
