@@ -2,13 +2,10 @@
 
 from __future__ import annotations
 
-import posixpath
-import uuid
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crumbline.session import checkpoint_root
+from crumbline.session import stored
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -34,18 +31,6 @@ def broadcast_if_small(df: DataFrame, rows: int = 1_000_000) -> DataFrame:
     return F.broadcast(df) if df.count() <= rows else df
 
 
-def stored(df: DataFrame) -> DataFrame:
-    """``df`` written to the shared checkpoint folder as Parquet and read back.
-
-    Cuts the lineage, so that later jobs neither recompute the rows nor depend on the
-    executors that made them.
-    """
-    spark = df.sparkSession
-    path = posixpath.join(checkpoint_root(spark), f"table-{uuid.uuid4().hex}")
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def numbered(docs: DataFrame, key: str, text: str) -> tuple[DataFrame, bool]:
     """``doc, row``: every row of ``docs`` with a number of its own, and whether that differs from its key.
 
