@@ -21,6 +21,12 @@ def counted_sales(spark, n=300):
     return spark.createDataFrame(spark.sparkContext.parallelize(range(n), 2).map(sale), SALES), computed
 
 
+def test_segments_compute_the_sales_once(spark):
+    sales, computed = counted_sales(spark)
+    assert models.customer_kmeans_segments(sales).count() == 30
+    assert computed.value == 300
+
+
 def test_churn_scores_compute_the_sales_once(spark):
     sales, computed = counted_sales(spark)
     assert models.customer_churn_scores(sales, spark.createDataFrame([(1,)], "customerID long")).count() == 30
