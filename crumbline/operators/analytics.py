@@ -359,19 +359,25 @@ def franchise_sales_anomalies(sales: DataFrame, days: int = 28, limit: float = 3
             .drop("_off"))
 
 
-def repaired_sales(txn: DataFrame) -> DataFrame:
+def repaired_sales(txn: DataFrame, priced: DataFrame | None = None) -> DataFrame:
     """Cleaned sales with missing prices and totals filled, and ``repair`` naming what was filled.
 
     A missing price comes from total and quantity, else from the store's last price of the product
-    by then; a missing total from price and quantity. Present values never change.
+    by then; a missing total from price and quantity. Present values never change. ``priced`` may give
+    the same sales with their copies, which spares removing these again to find prices.
     """
     keys = ["franchiseID", "_product", "dateTime"]
     quantity = F.col("quantity")
     own = cents_to_money(half_up_quotient(cents("totalprice") * F.signum(quantity).cast("long"), F.abs(quantity)))
     rows = txn.withColumns({"_product": product_key("product"), "_price": F.coalesce("unitprice", own)})
-    placed = rows.where(F.col("franchiseID").isNotNull() & F.col("dateTime").isNotNull())
-    last = latest_value(placed.where(F.col("unitprice").isNotNull()), placed.where(F.col("_price").isNull()),
+    placed = F.col("franchiseID").isNotNull() & F.col("dateTime").isNotNull()
+    open_ = placed & F.col("_price").isNull()
+    known = (txn if priced is None else priced).withColumn("_product", product_key("product"))
+    last = latest_value(known.where(placed & F.col("unitprice").isNotNull()), rows.where(open_),
                         ["franchiseID", "_product"], "dateTime", "unitprice")
+    # Only sales without a price of their own meet the last known ones; the others aren't moved.
+    looked_up = (rows.where(open_).join(last.withColumnRenamed("unitprice", "_last_price"), keys, "left")
+                 .unionByName(rows.where(~open_), allowMissingColumns=True))
     price = F.coalesce("_price", "_last_price")
     total = F.coalesce("totalprice", cents_to_money(cents(price) * quantity))
     new_price = F.col("unitprice").isNull() & price.isNotNull()
@@ -379,9 +385,8 @@ def repaired_sales(txn: DataFrame) -> DataFrame:
     repair = (F.when(new_price & new_total, "both").when(new_price, "unitprice")
               .when(new_total, "totalprice").otherwise("none"))
     filled = {"unitprice": price, "totalprice": total}
-    return (rows.join(last.withColumnRenamed("unitprice", "_last_price"), keys, "left")
-            .select(*[filled[c].alias(c) if c in filled else F.col(c) for c in SALE_COLUMNS],
-                    repair.alias("repair")))
+    return looked_up.select(*[filled[c].alias(c) if c in filled else F.col(c) for c in SALE_COLUMNS],
+                            repair.alias("repair"))
 
 
 FASTEST_KMH = 900

@@ -45,17 +45,19 @@ def latest_value(known: DataFrame, wanted: DataFrame, groups: Sequence[str], ts:
     ``known`` holds the same columns and ``value``; at equal times the highest value counts. No
     column may be null. Rows with nothing known yet get null. Each group is scanned day by day.
     """
-    g = list(groups)
-    events = (known.select(*g, ts, value, F.lit(False).alias("_wanted"))
-              .unionByName(wanted.select(*g, ts, F.lit(True).alias("_wanted")), allowMissingColumns=True)
-              .groupBy(*g, ts).agg(F.max(value).alias(value), F.max("_wanted").alias("_wanted"))
-              .withColumn("_day", F.to_date(ts)))
-    days = (events.where(F.col(value).isNotNull()).groupBy(*g, "_day")
-            .agg(F.max_by(value, ts).alias("_last")))
-    asked = events.where("_wanted").select(*g, "_day").distinct()
-    days = days.join(asked, [*g, "_day"], "full")
+    g, day = list(groups), F.to_date(ts).alias("_day")
+    wanted = wanted.select(*g, day, ts).distinct()
+    asked = wanted.select(*g, "_day").distinct()
+    known = known.select(*g, day, ts, value)
+    days = (known.groupBy(*g, "_day").agg(F.max_by(value, F.struct(ts, value)).alias("_last"))
+            .join(asked, [*g, "_day"], "full"))
     earlier = Window.partitionBy(*g).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
     days = days.select(*g, "_day", F.last("_last", ignorenulls=True).over(earlier).alias("_before"))
+    # One shuffle brings each day's prices and questions together, for the grouping, the scan and the join.
+    events = (known.withColumn("_wanted", F.lit(False))
+              .unionByName(wanted.withColumn("_wanted", F.lit(True)), allowMissingColumns=True)
+              .repartition(*g, "_day").groupBy(*g, "_day", ts)
+              .agg(F.max(value).alias(value), F.max("_wanted").alias("_wanted")))
     so_far = (Window.partitionBy(*g, "_day").orderBy(ts)
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return (events.withColumn("_now", F.last(value, ignorenulls=True).over(so_far)).where("_wanted")

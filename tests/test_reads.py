@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from crumbline.operators import models
+from crumbline.operators import analytics, models
 
 SALES = "transactionID long, customerID long, franchiseID long, dateTime timestamp, product string, quantity long, totalprice double"
 START = dt.datetime(2024, 1, 1, 12)
@@ -44,3 +44,12 @@ def test_recommendations_never_gather_the_buyers_of_a_product(spark):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
     assert computed.value == 300
+
+
+def test_prices_to_look_up_may_come_with_copies(spark):
+    """Made-up sales: the second has no price and takes the last one known by then, however often its sale is there."""
+    rows = [(1, 1, 1, START, "Rye", 2, 3.0, 6.0, "cash", 1), (2, 1, 1, START + dt.timedelta(days=2), "Rye", 2, None, None, "cash", 1)]
+    sales = spark.createDataFrame(rows, "transactionID long, customerID long, franchiseID long, dateTime timestamp, product string, "
+                                        "quantity long, unitprice double, totalprice double, paymentMethod string, cardNumber long")
+    got = analytics.repaired_sales(sales, sales.union(sales)).orderBy("transactionID").collect()
+    assert [(r.unitprice, r.totalprice, r.repair) for r in got] == [(3.0, 6.0, "none"), (3.0, 6.0, "both")]
