@@ -99,20 +99,17 @@ def prior_max(df: DataFrame, order: str, value: str, out: str, buckets: int | No
 
 def sessions(df: DataFrame, key: str, ts: str, tiebreak: str, gap_seconds: int) -> DataFrame:
     """Add ``session_no``: per ``key``, a new session when ``ts`` is more than the gap after
-    the previous row (a gap of exactly the limit continues the session)."""
-    hour = F.date_trunc("hour", F.col(ts))
-    rows = previous_value(df, [key], [ts, tiebreak], hour, ts, "_prev_ts")
-    rows = rows.withColumn("_start", (F.col("_prev_ts").isNull()
-                                      | ((F.unix_micros(ts) - F.unix_micros("_prev_ts"))
-                                         > gap_seconds * 1_000_000)).cast("long"))
-    rows = rows.withColumn("_chunk", hour)
-    within = (Window.partitionBy(key, "_chunk").orderBy(ts, tiebreak)
-              .rowsBetween(Window.unboundedPreceding, 0))
-    rows = rows.withColumn("_inner", F.sum("_start").over(within))
-    per_chunk = rows.groupBy(key, "_chunk").agg(F.sum("_start").alias("_n"))
-    earlier = Window.partitionBy(key).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    per_chunk = per_chunk.select(key, "_chunk", F.coalesce(F.sum("_n").over(earlier), F.lit(0))
-                                 .alias("_offset"))
-    return (rows.join(per_chunk, [key, "_chunk"])
-            .withColumn("session_no", F.col("_offset") + F.col("_inner"))
-            .drop("_prev_ts", "_start", "_chunk", "_inner", "_offset"))
+    the previous row (a gap of exactly the limit continues the session).
+
+    Rows of one key within a slot of the gap's length always share a session. So only the slots are
+    put in order, one row each, and the rows take their slot's number. ``tiebreak`` orders rows of
+    equal time, which share a session too.
+    """
+    gap, time = gap_seconds * 1_000_000, F.unix_micros(ts)
+    rows = df.withColumn("_slot", time - F.pmod(time, F.lit(max(gap, 1))))
+    slots = rows.groupBy(key, "_slot").agg(F.min(ts).alias("_from"), F.max(ts).alias("_to"))
+    order = Window.partitionBy(key).orderBy("_slot")
+    before = F.lag("_to").over(order)
+    slots = slots.withColumn("_start", (before.isNull() | (F.unix_micros("_from") - F.unix_micros(before) > gap)).cast("long"))
+    numbers = slots.select(key, "_slot", F.sum("_start").over(order).alias("session_no"))
+    return rows.join(numbers, [key, "_slot"]).drop("_slot")

@@ -53,3 +53,9 @@ def test_prices_to_look_up_may_come_with_copies(spark):
                                         "quantity long, unitprice double, totalprice double, paymentMethod string, cardNumber long")
     got = analytics.repaired_sales(sales, sales.union(sales)).orderBy("transactionID").collect()
     assert [(r.unitprice, r.totalprice, r.repair) for r in got] == [(3.0, 6.0, "none"), (3.0, 6.0, "both")]
+
+
+def test_sessions_compute_the_sales_twice(spark):
+    sales, computed = counted_sales(spark)
+    assert sum(r.sales for r in analytics.customer_sessions(sales).collect()) == 300
+    assert computed.value <= 600
