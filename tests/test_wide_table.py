@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import random
+import tempfile
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -55,3 +59,25 @@ def test_one_row_per_sale_and_no_nulls(spark):
                 if f.dataType.simpleString() in ("string", "bigint", "int", "double", "boolean", "timestamp")]
     nulls = wide.select(*[F.sum(F.col(c).isNull().cast("int")).alias(c) for c in fillable]).first()
     assert all(v == 0 for v in nulls), {c: v for c, v in nulls.asDict().items() if v}
+
+
+def test_stored_reviews_take_the_space_of_their_texts_not_of_all_repeats(spark):
+    """Made-up stores with a long random text each: together more than Parquet's dictionary holds."""
+    letters, stores, sales = random.Random(1), 64, 3200
+    texts = [(s, "".join(letters.choices("abcdefghijklmnop", k=40_000))) for s in range(stores)]
+    ents = [spark.createDataFrame([(i, 1, i % stores) for i in range(sales)], "transactionID long, customerID long, franchiseID long"),
+            spark.createDataFrame([(1,)], "customerID long"),
+            spark.createDataFrame([(s, 5) for s in range(stores)], "franchiseID long, supplierID long"),
+            spark.createDataFrame([(5,)], "supplierID long"),
+            spark.createDataFrame(texts, "franchiseID long, review string"),
+            spark.createDataFrame([], "franchiseID long")]
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    try:
+        enrich.sale_review_arrays(*ents).write.parquet(f"{folder}/reviews")
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    back = spark.read.parquet(f"{folder}/reviews")
+    assert back.where(F.size("reviews") == 1).count() == sales
+    assert sum(f.stat().st_size for f in Path(folder).rglob("*.parquet")) < sales * 40_000 / 4
