@@ -61,21 +61,33 @@ def test_one_row_per_sale_and_no_nulls(spark):
     assert all(v == 0 for v in nulls), {c: v for c, v in nulls.asDict().items() if v}
 
 
-def test_stored_reviews_take_the_space_of_their_texts_not_of_all_repeats(spark):
+def _arrays(ents):
+    return enrich.sale_review_arrays(*ents.values())
+
+
+def _view(ents):
+    return enrich.wide_sales_table(ents).select("transactionID", "franchise_name", "reviews")
+
+
+@pytest.mark.parametrize("build", [_arrays, _view])
+def test_stored_reviews_take_the_space_of_their_texts_not_of_all_repeats(spark, build):
     """Made-up stores with a long random text each: together more than Parquet's dictionary holds."""
     letters, stores, sales = random.Random(1), 64, 3200
     texts = [(s, "".join(letters.choices("abcdefghijklmnop", k=40_000))) for s in range(stores)]
-    ents = [spark.createDataFrame([(i, 1, i % stores) for i in range(sales)], "transactionID long, customerID long, franchiseID long"),
-            spark.createDataFrame([(1,)], "customerID long"),
-            spark.createDataFrame([(s, 5) for s in range(stores)], "franchiseID long, supplierID long"),
-            spark.createDataFrame([(5,)], "supplierID long"),
-            spark.createDataFrame(texts, "franchiseID long, review string"),
-            spark.createDataFrame([], "franchiseID long")]
+    ents = {
+        "sales_transactions": spark.range(sales).selectExpr(
+            "id AS transactionID", "1L AS customerID", f"id % {stores} AS franchiseID", "1D AS totalprice", "timestamp'2024-01-01' AS dateTime"),
+        "sales_customers": spark.createDataFrame([(1, "Oslo")], "customerID long, city string"),
+        "sales_franchises": spark.createDataFrame([(s, 5, "Rye") for s in range(stores)], "franchiseID long, supplierID long, franchise_name string"),
+        "sales_suppliers": spark.createDataFrame([(5, "Mill")], "supplierID long, supplier_name string"),
+        "media_customer_reviews": spark.createDataFrame(texts, "franchiseID long, review string"),
+        "media_gold_reviews_chunked": spark.createDataFrame([], "franchiseID long, chunked_text string"),
+    }
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     partitions = spark.conf.get("spark.sql.shuffle.partitions")
     spark.conf.set("spark.sql.shuffle.partitions", "64")
     try:
-        enrich.sale_review_arrays(*ents).write.parquet(f"{folder}/reviews")
+        build(ents).write.parquet(f"{folder}/reviews")
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", partitions)
     back = spark.read.parquet(f"{folder}/reviews")
