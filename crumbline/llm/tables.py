@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crumbline.session import stored
+from crumbline.session import broadcast_if_small, stored
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -23,14 +23,6 @@ def partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def broadcast_if_small(df: DataFrame, rows: int = 1_000_000) -> DataFrame:
-    """``df`` with a broadcast hint if it has at most ``rows`` rows; beyond that joins shuffle it.
-
-    For stored tables of a few numbers a row, which are cheap to count.
-    """
-    return F.broadcast(df) if df.count() <= rows else df
-
-
 def numbered(docs: DataFrame, key: str, text: str) -> tuple[DataFrame, bool]:
     """``doc, row``: every row of ``docs`` with a number of its own, and whether that differs from its key.
 

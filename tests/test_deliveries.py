@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import random
 import tempfile
 from collections import defaultdict
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -94,3 +96,25 @@ def test_refresh_of_an_empty_feed_leaves_empty_tables(spark, sources):
 def test_block_names_hold_their_size(spark):
     rows = with_block(spark.createDataFrame([(0,), (999,), (1000,), (-1,)], "transactionID long"), 1000).collect()
     assert [r[BLOCK] for r in rows] == ["1000_0", "1000_0", "1000_1", "1000_-1"]
+
+
+def test_long_reviews_are_neither_moved_nor_stored_for_every_sale(spark, sources):
+    """Made-up reviews, one long random text per store: together more than Parquet's dictionary holds."""
+    letters = random.Random(1)
+    stores = [r[0] for r in sources["sales_transactions"].where("franchiseID IS NOT NULL").select("franchiseID").distinct().collect()]
+    texts = [(n, s, "".join(letters.choices("abcdefghijklmnop", k=2_000_000 // len(stores)))) for n, s in enumerate(stores)]
+    reviews = spark.createDataFrame(texts, "new_id int, franchiseID long, review string").withColumn("review_date", F.lit("2024-01-01").cast("timestamp"))
+    made_up = sources | {"media_customer_reviews": reviews.select(*sources["media_customer_reviews"].columns),
+                         "media_gold_reviews_chunked": sources["media_gold_reviews_chunked"].where("false")}
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    lake = Lakehouse(spark, root, schemas={layer: f"long_{layer}" for layer in LAYERS})
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    try:
+        refresh(lake, made_up, write_reports=False, ids_per_block=4000)
+        wide = lake.read(SILVER, WIDE_TABLE)
+        text = wide.select(F.sum(F.length(F.concat_ws("", "reviews")))).first()[0]
+        size = sum(f.stat().st_size for f in Path(lake.location(SILVER, WIDE_TABLE).removeprefix("file:")).rglob("*.parquet"))
+        assert wide.select(BLOCK).distinct().count() == 2 and size < text / 4, (size, text)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
