@@ -15,7 +15,7 @@ from conftest import data_dir
 from crumbline.model import BLOCK, GOLD, KPI_SUMS, SILVER, WIDE_TABLE
 from crumbline.operators import kpis
 from crumbline.plans.layers import refresh, with_block
-from crumbline.plans.upkeep import take_delivery
+from crumbline.plans.upkeep import erase_inactive_customers, take_delivery
 from crumbline.sources.files import read_sources
 from crumbline.sources.lakehouse import Lakehouse
 
@@ -112,9 +112,12 @@ def test_long_reviews_are_neither_moved_nor_stored_for_every_sale(spark, sources
     spark.conf.set("spark.sql.shuffle.partitions", "64")
     try:
         refresh(lake, made_up, write_reports=False, ids_per_block=4000)
-        wide = lake.read(SILVER, WIDE_TABLE)
-        text = wide.select(F.sum(F.length(F.concat_ws("", "reviews")))).first()[0]
-        size = sum(f.stat().st_size for f in Path(lake.location(SILVER, WIDE_TABLE).removeprefix("file:")).rglob("*.parquet"))
-        assert wide.select(BLOCK).distinct().count() == 2 and size < text / 4, (size, text)
+        for erased in (False, True):
+            if erased:
+                erase_inactive_customers(lake)
+            wide = lake.read(SILVER, WIDE_TABLE)
+            text = wide.select(F.sum(F.length(F.concat_ws("", "reviews")))).first()[0]
+            size = sum(f.stat().st_size for f in Path(lake.location(SILVER, WIDE_TABLE).removeprefix("file:")).rglob("*.parquet"))
+            assert wide.select(BLOCK).distinct().count() == 2 and size < text / 4, (erased, size, text)
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", partitions)
