@@ -93,3 +93,25 @@ def test_stored_reviews_take_the_space_of_their_texts_not_of_all_repeats(spark,
     back = spark.read.parquet(f"{folder}/reviews")
     assert back.where(F.size("reviews") == 1).count() == sales
     assert sum(f.stat().st_size for f in Path(folder).rglob("*.parquet")) < sales * 40_000 / 4
+
+
+def test_sales_with_profiles_take_the_space_of_the_profiles_texts(spark):
+    """Made-up profiles with a long random text each, as above."""
+    letters, stores, sales = random.Random(1), 64, 3200
+    profile = spark.createDataFrame([(s, "".join(letters.choices("abcdefghijklmnop", k=40_000))) for s in range(stores)],
+                                    "franchiseID long, review string")
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    profile.write.parquet(f"{folder}/profiles")  # Spark knows the size of stored tables and broadcasts small ones
+    profile = spark.read.parquet(f"{folder}/profiles")
+    settings = {"spark.sql.shuffle.partitions": "64", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        rows = spark.range(sales).selectExpr("id AS transactionID", f"id % {stores} AS franchiseID")
+        enrich.join_transaction_franchise(rows, profile).write.parquet(f"{folder}/sales")
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert spark.read.parquet(f"{folder}/sales").where("length(review) = 40000").count() == sales
+    assert sum(f.stat().st_size for f in Path(folder).rglob("*.parquet")) < sales * 40_000 / 4
