@@ -14,7 +14,7 @@ from compare import diff, rows_of_spark
 from conftest import data_dir
 from crumbline.model import BLOCK, GOLD, KPI_SUMS, SILVER, WIDE_TABLE
 from crumbline.operators import kpis
-from crumbline.plans.layers import refresh, with_block
+from crumbline.plans.layers import refresh, run_silver, with_block
 from crumbline.plans.upkeep import erase_inactive_customers, take_delivery
 from crumbline.sources.files import read_sources
 from crumbline.sources.lakehouse import Lakehouse
@@ -121,3 +121,13 @@ def test_long_reviews_are_neither_moved_nor_stored_for_every_sale(spark, sources
             assert wide.select(BLOCK).distinct().count() == 2 and size < text / 4, (erased, size, text)
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", partitions)
+
+
+def test_blocks_are_brought_together_before_reviews_are_attached(spark, sources, monkeypatch):
+    written = {}
+    monkeypatch.setattr(Lakehouse, "write", lambda self, df, layer, table: written.setdefault(table, df))
+    run_silver(Lakehouse(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp")), sources, write_reports=False, ids_per_block=1000)
+    plan = written[WIDE_TABLE]._jdf.queryExecution().optimizedPlan().toString()
+    finished = plan[:plan.index("Join")]  # what happens to rows that have their reviews
+    assert "Repartition" not in finished and "Rebalance" not in finished
+    assert "floor" in plan[plan.index("RepartitionByExpression"):].splitlines()[0].lower()
