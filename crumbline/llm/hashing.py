@@ -125,11 +125,12 @@ def words(texts: list[bytes], letters: np.ndarray = NOT_SPACE, fold: np.ndarray
 
 
 def text_chunks(batches: Iterator[pa.RecordBatch], column: str = "text",
-                limit: int = 1 << 20) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
+                limit: int = 1 << 18) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
     """Cut batches into slices of about ``limit`` bytes of text, with the texts as UTF-8.
 
     Null texts come as empty. A longer text makes a slice of its own, so memory follows
-    the longest text and not the batch.
+    the longest text and not the batch. Numpy needs up to two hundred times the bytes of a slice,
+    and Python workers keep much of what they once needed: larger slices are no faster.
     """
     for batch in batches:
         texts = [t or b"" for t in batch.column(column).cast(pa.binary()).to_pylist()]

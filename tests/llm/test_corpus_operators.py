@@ -9,8 +9,10 @@ import hashlib
 import math
 import os
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ import corpus_pipeline
 from crumbline.llm import (fingerprints, language, line_dedup, mixing, near_copies, neighbours, passages, pieces,
                            sharding, toxicity)
 from crumbline.llm.components import connected_components
+from crumbline.llm.hashing import text_chunks
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, doc string, row string"
 
@@ -183,6 +186,19 @@ def test_code_lengths_do_not_depend_on_neighbours():
     assert np.allclose(alone[0], beside[1])
 
 
+def test_coding_a_large_batch_takes_little_memory():
+    rng = random.Random(4)
+    model = language.LanguageModel.train({"a": [prose(rng, 500).encode()], "b": [prose(rng, 500, "mnopqrst").encode()]})
+    batch = pa.RecordBatch.from_pydict({"text": [prose(rng, 400) for _ in range(1500)]})
+    tracemalloc.start()
+    try:
+        coded = sum(len(model.code_lengths(chunk)[0]) for _, chunk in text_chunks([batch]))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert coded == 1500 and peak < 40_000_000
+
+
 def test_mix_meets_the_repeat_limit_and_loses_nothing(spark):
     rows = [(i, "w " * (1 + i % 5), "big" if i < 900 else "small" if i < 990 else None) for i in range(1000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
